@@ -28,13 +28,16 @@ def fit_and_predict(estimator: Estimator, training: TrainingSet, rows: DataFrame
     """Train an MLlib regressor on the inputs that a forest gets, and add its predictions."""
     if training.size == 0:
         return rows.withColumn(PREDICTION, F.lit(0.0))
-    model = estimator.fit(training.rows.select("label", array_to_vector(F.col("inputs")).alias("features")))
+    features = array_to_vector(F.col("inputs")).alias("features")
+    model = estimator.fit(training.rows.select("label", features))
     inputs = array_to_vector(training.encoding.numbers(training.features))
     scored = model.transform(training.encoding.with_codes(rows).withColumn("features", inputs))
     return scored.select(*rows.columns, F.col("prediction").alias(PREDICTION))
 
 
-def fit_lasso(rows: DataFrame, inputs: Sequence[str], label: str, penalty: float = 1.0) -> DataFrame:
+def fit_lasso(
+    rows: DataFrame, inputs: Sequence[str], label: str, penalty: float = 1.0
+) -> DataFrame:
     """A linear model with an L1 penalty on standardised inputs, over the rows that have them all.
 
     One row per ``term`` with its ``coefficient``. Every row repeats ``fitted_rows`` and the

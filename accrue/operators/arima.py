@@ -7,6 +7,7 @@ chosen as in Hyndman and Khandakar (2008): d by KPSS tests, then p, q and the co
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -144,10 +145,11 @@ def forecast(models: DataFrame, dates: Column, confidence_level: float = 0.9) ->
     """
     ahead, weights = F.col("days_ahead"), F.col("_weights")
     cycle_day = F.try_mod(ahead - 1, F.size("cycle"))
-    # The last smoothed values lean on days not yet seen, and smoothing hid some of the noise.
-    spread = _error_growth(weights, F.col("ma"), ahead + F.col("smoothing_reach"))
-    variance = F.col("sigma2") * spread + F.col("smoothing_variance")
-    margin = NormalDist().inv_cdf((1 + confidence_level) / 2) * F.sqrt(variance)
+    # The last smoothed values lean on days not yet seen, which lengthens the horizon. The noise
+    # that smoothing hid stems from the same shocks as the model's error, so their deviations add.
+    growth = _error_growth(weights, F.col("ma"), ahead + F.col("smoothing_reach"))
+    deviation = F.sqrt(F.col("sigma2") * growth) + F.sqrt("smoothing_variance")
+    margin = NormalDist().inv_cdf((1 + confidence_level) / 2) * deviation
     level = _project(weights, F.col("_pending"), F.col("intercept"), ahead)
     return (
         models.withColumn("_weights", _undifferenced_weights(F.col("ar"), F.col("d")))
@@ -185,7 +187,7 @@ def _gather(days: DataFrame, options: ForecastOptions, series: Series) -> DataFr
     )
 
 
-def _repeat(change, array: Column, times: Column) -> Column:
+def _repeat(change: Callable[[Column], Column], array: Column, times: Column) -> Column:
     once = change(array)
     return F.when(times == 0, array).when(times == 1, once).otherwise(let(once, change))
 

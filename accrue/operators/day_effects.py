@@ -7,6 +7,7 @@ per day leave the cluster, so the number of series is not limited.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
@@ -18,17 +19,18 @@ from accrue.functions.statistics import array_sum
 from accrue.operators.series import TVV, Series
 from accrue.runtime import snapshot
 
+Condense = Callable[[Column], Column]
+
 
 def day_effects(points: DataFrame, series: Series = TVV, tolerance: float = 1e-11) -> DataFrame:
     """Per ``date``: its ``points`` and its ``effect``.
 
     Days that a chain of series connects can be compared, and their effects average 0.
     """
-    value = F.col(series.value)
     panel = snapshot(
         points.groupBy(*series.keys)
-        .agg(F.collect_list(F.struct("date", value.alias("value"))).alias("days"), F.avg(value).alias("mean"))
-        .drop(*series.keys)
+        .agg(F.collect_set(F.struct("date", F.col(series.value).alias("value"))).alias("days"))
+        .select("days", (array_sum(F.col("days.value")) / F.size("days")).alias("mean"))
     )
     by_day = snapshot(
         panel.select(F.inline("days"), "mean")
@@ -41,7 +43,8 @@ def day_effects(points: DataFrame, series: Series = TVV, tolerance: float = 1e-1
 
     days = _DayVectors(panel, [row.date for row in known])
     counts = days.vector([(row.date, row.points) for row in known])
-    effects = _solve(days, days.vector([(row.date, row.excess) for row in known]), counts, tolerance)
+    excess = days.vector([(row.date, row.excess) for row in known])
+    effects = _solve(days, excess, counts, tolerance)
     groups = _linked_groups(days)
     effects -= (np.bincount(groups, effects) / np.maximum(np.bincount(groups), 1))[groups]
     return by_day.select("date", "points", days.look_up(effects, F.col("date")).alias("effect"))
@@ -64,15 +67,19 @@ class _DayVectors:
     def look_up(self, vector: np.ndarray, day: Column) -> Column:
         return array_literal(vector.tolist(), "double")[F.datediff(day, F.lit(self.first))]
 
-    def sweep(self, vector: np.ndarray, of_series, of_day) -> list[tuple[date, float]]:
+    def sweep(
+        self, vector: np.ndarray, of_series: Condense, of_day: Condense
+    ) -> list[tuple[date, float]]:
         """Condense the vector over each series' days, then those results over each day's series."""
         numbers = F.transform("dates", lambda day: self.look_up(vector, day))
         condensed = self.calendars.withColumn("number", of_series(numbers))
         spread = condensed.select(F.explode("dates").alias("date"), "number")
-        return spread.groupBy("date").agg(of_day("number")).collect()
+        return spread.groupBy("date").agg(of_day(F.col("number"))).collect()
 
 
-def _solve(days: _DayVectors, excess: np.ndarray, counts: np.ndarray, tolerance: float) -> np.ndarray:
+def _solve(
+    days: _DayVectors, excess: np.ndarray, counts: np.ndarray, tolerance: float
+) -> np.ndarray:
     """The effects whose excess over each series' mean effect matches the values', day by day."""
     scale = 1 / np.maximum(counts, 1)
     effects, residual = np.zeros(days.size), excess

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from accrue.operators.ordering import number_rows
 from accrue.operators.selection import AUDIENCE, REVENUE
-from accrue.runtime import snapshot
+from accrue.runtime import snapshot, together
 from accrue.sources.schemas import PUBLISHER
 from accrue.sources.warehouse import Warehouse
 
@@ -39,9 +39,13 @@ class FeatureEncoding:
         levels = rows.groupBy(PUBLISHER).agg(F.avg(label).cast("float").alias("level"))
         ranked = number_rows(levels, [], ["level", PUBLISHER], "rank")
         code = (F.col("rank") - 1).alias("publisher_code")
-        codes = snapshot(ranked.select(PUBLISHER, code))
-        means = [F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in NUMERIC_FEATURES]
-        return cls(codes, codes.count(), rows.agg(*means).first().asDict())
+        averages = [F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in NUMERIC_FEATURES]
+        codes, means = together(
+            rows.sparkSession,
+            lambda: snapshot(ranked.select(PUBLISHER, code)),
+            lambda: rows.agg(*averages).first().asDict(),
+        )
+        return cls(codes, codes.count(), means)
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add ``publisher_code``. All unknown publishers share the code after the last one."""

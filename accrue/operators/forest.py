@@ -17,9 +17,9 @@ from accrue.operators.encoding import FeatureEncoding
 from accrue.operators.reshaping import aggregate_each
 from accrue.operators.selection import REVENUE
 from accrue.operators.training import DEFAULT_SEED, TrainingSet
-from accrue.operators.tree_growth import BROADCAST_NODES, TASK_ROWS, broadcast_trees, grow_trees
+from accrue.operators.tree_growth import BROADCAST_NODES, broadcast_trees, grow_trees
 from accrue.operators.tree_tasks import LEAF, GrowthRules, Trees, as_matrix
-from accrue.runtime import snapshot
+from accrue.runtime import TASK_ROWS, snapshot
 from accrue.sources.warehouse import Warehouse
 
 PREDICTION = f"predicted_{REVENUE}"
@@ -170,7 +170,7 @@ class Forest:
 
     @cached_property
     def _portions(self) -> tuple[int, list[tuple[int, int]]]:
-        """The number of trees, and the first and last tree of each portion that fits a broadcast."""
+        """The number of trees, and the first and last tree of each portion to broadcast."""
         sizes = sorted(self.nodes.groupBy("tree").count().collect())
         portions, room = [], 0
         for tree, size in sizes:

@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accrue.runtime import snapshot
+from accrue.runtime import TASK_ROWS, snapshot
 
 Order = Sequence[Column | str]
 
+MOST_LARGE_GROUPS = 10_000
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, amounts: dict[str, Column]
@@ -70,11 +72,47 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """The distinct rows, each with the ``value`` of the one before it in its group, as ``name``.
+
+    Rows that are equal in ``keys`` and ``order`` must be copies. Only groups of more than
+    ``task_rows`` rows pay for slicing; the others take a single shuffle.
+    """
+    # A group beyond the limit holds too small a share of all rows to hold up its stage.
+    large = snapshot(
+        rows.groupBy(*keys)
+        .count()
+        .where(F.col("count") > task_rows)
+        .orderBy(F.desc("count"))
+        .limit(MOST_LARGE_GROUPS)
+        .select(*keys)
+    )
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    place = F.struct(*order)
+    small_groups = (
+        rows.join(F.broadcast(large), list(keys), "left_anti")
+        .withColumns({name: F.lag(value).over(in_order), "_after": F.lag(place).over(in_order)})
+        .where(~place.eqNullSafe(F.col("_after")))
+        .select(*rows.columns, name)
+    )
+    if large.isEmpty():
+        return small_groups
+    large_groups = rows.join(F.broadcast(large), list(keys), "left_semi").distinct()
+    return small_groups.unionByName(_previous_across_slices(large_groups, keys, order, value, name))
+
+
+def _previous_across_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add the ``value`` of the row before, by ascending ``order``; null on a group's first row."""
     sliced = _sliced(rows, keys, order)
-    # Only a slice's last row can precede a row of another slice: the next one that has rows.
+    # Only a slice's last row can precede a row of another slice: the next one that has rows. There
+    # is one slice per shuffle partition, which bounds this window and the broadcast below.
     handed_on = (
         sliced.groupBy("_slice")
         .agg(F.max(F.struct(*keys, *order, value)).alias("last"))
@@ -87,7 +125,6 @@ def with_previous(
     within = Window.partitionBy("_slice", *keys).orderBy(*order)
     is_first = F.row_number().over(within) == 1
     previous = F.when(is_first, F.col(name)).otherwise(F.lag(value).over(within))
-    # There is one slice per shuffle partition, which bounds the window and the broadcast above.
     joined = sliced.join(F.broadcast(handed_on), ["_slice", *keys], "left")
     return joined.select(*rows.columns, previous.alias(name))
 

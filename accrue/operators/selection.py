@@ -73,8 +73,12 @@ def publisher_days(
 
 
 def tvv_points(metrics: DataFrame, period: Period) -> DataFrame:
-    """The TVV of each paid day: what forecasters learn from."""
-    return publisher_days(metrics, period, is_paid()).select(*PUBLISHER_DAY, "tvv")
+    """The TVV of each paid day: what forecasters learn from.
+
+    Spark skips this ``distinct``, and its shuffle, under aggregates that copies cannot change.
+    """
+    paid = with_measures(metrics.where(period.holds() & is_paid()))
+    return paid.select(*PUBLISHER_DAY, "tvv").distinct()
 
 
 def tvv_outcomes(metrics: DataFrame, period: Period) -> DataFrame:

@@ -35,6 +35,9 @@ class Series:
     def whole(self) -> WindowSpec:
         return self.by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+    def so_far(self) -> WindowSpec:
+        return self.by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     def by_date(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("date")
 
@@ -99,11 +102,12 @@ def clean_spikes(
         f"_near{offset + radius}": F.lead(value, offset).over(by_date)
         for offset in range(-radius, radius + 1)
     }
-    count = F.count(value).over(by_date.rowsBetween(-radius, radius)).cast("int")
+    count = sum(F.isnotnull(name).cast("int") for name in neighbours)
     mad = row_median([F.abs(F.col(name) - median) for name in neighbours], known)
     limit = F.greatest(sigmas * MAD_TO_SIGMA * mad, min_change * F.abs(median))
     return (
-        points.withColumns({**neighbours, "_known": count})
+        points.withColumns(neighbours)
+        .withColumn("_known", count)
         .withColumn("local_median", row_median([F.col(name) for name in neighbours], known))
         .withColumn("is_outlier", F.abs(value - median) > limit)
         .withColumn(series.value, F.when(F.col("is_outlier"), median).otherwise(value))
@@ -121,31 +125,31 @@ def adjust_steps(
     within ``width`` points is larger, the earliest winning ties. Adds ``is_step``, ``step_size``.
     """
     value, by_date, whole = F.col(series.value), series.by_date(), series.whole()
-    before, onward = by_date.rowsBetween(-width, -1), by_date.rowsBetween(0, width - 1)
-    shift = F.when(
-        F.count(value).over(before) + F.count(value).over(onward) == 2 * width,
-        F.avg(value).over(onward) - F.avg(value).over(before) - width * F.col("_drift"),
-    )
+
+    def near(column: Column, first: int, last: int) -> list[Column]:
+        return [F.lead(column, offset).over(by_date) for offset in range(first, last + 1)]
+
+    rise = sum(near(value, 0, width - 1)) - sum(near(value, -width, -1))
+    shift = F.col("_rise") / width - width * F.col("_drift")
     noise = F.percentile(F.abs(F.col("_change") - F.col("_drift")), 0.5).over(whole)
     size = F.abs("_shift")
-    earlier_peak = F.coalesce(F.max(size).over(before), F.lit(0.0))
+    earlier_peak = F.coalesce(F.max(size).over(by_date.rowsBetween(-width, -1)), F.lit(0.0))
     later_peak = F.coalesce(F.max(size).over(by_date.rowsBetween(1, width)), F.lit(0.0))
     is_step = (
-        (size > F.greatest(threshold * F.col("_noise"), F.lit(SMALLEST_STEP)))
+        (size > F.greatest(threshold * noise, F.lit(SMALLEST_STEP)))
         & (size > earlier_peak * (1 + TIE_TOLERANCE))
         & (size * (1 + TIE_TOLERANCE) >= later_peak)
     )
     # Spark evaluates a frame that runs to the end of the series in quadratic time; this is linear.
     step = F.coalesce("step_size", F.lit(0.0))
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
-    later_steps = F.sum(step).over(whole) - F.sum(step).over(so_far)
+    later_steps = F.sum(step).over(whole) - F.sum(step).over(series.so_far())
     return (
-        points.withColumn("_change", value - F.lag(value).over(by_date))
+        points.withColumns({"_change": value - F.lag(value).over(by_date), "_rise": rise})
         .withColumn("_drift", F.percentile("_change", 0.5).over(whole))
-        .withColumns({"_shift": shift, "_noise": noise})
+        .withColumn("_shift", shift)
         .withColumn("step_size", F.when(is_step, F.col("_shift")))
         .withColumns({"is_step": F.col("step_size").isNotNull(), series.value: value + later_steps})
-        .drop("_change", "_drift", "_shift", "_noise")
+        .drop("_change", "_rise", "_drift", "_shift")
     )
 
 
@@ -157,23 +161,28 @@ def seasonal_adjust(days: DataFrame, period: int = QUARTER_DAYS, series: Series
     """
     if period % 2 == 0:
         raise ValueError(f"a centred trend needs an odd period, not {period}")
-    value, whole = F.col(series.value), series.whole()
-    cycle = series.by_date().rowsBetween(-(period // 2), period // 2)
+    value, by_date, whole = F.col(series.value), series.by_date(), series.whole()
+    # The trend comes from two running totals, as a sliding frame would add up a cycle per row.
+    # Totals are taken above the first value, which keeps a constant series exactly constant.
+    above, running, half = value - F.col("_first"), F.col("_running"), period // 2
+    cycle_total = F.lead(running, half).over(by_date) - F.lag(running - above, half).over(by_date)
     same_phase = Window.partitionBy(*series.keys, F.col("_day") % period)
     mean_effect = F.avg(F.when(F.col("_day") <= period, F.col("_effect"))).over(whole)
     effect = F.when(F.col("is_seasonal"), F.col("_effect") - mean_effect).otherwise(0.0)
     return (
         days.withColumns(
             {
-                "trend": F.when(F.count(value).over(cycle) == period, F.avg(value).over(cycle)),
                 "is_seasonal": F.count(value).over(whole) >= 2 * period,
-                "_day": F.row_number().over(series.by_date()),
+                "_day": F.row_number().over(by_date),
+                "_first": F.first(value).over(whole),
             }
         )
+        .withColumn("_running", F.sum(above).over(series.so_far()))
+        .withColumn("trend", F.col("_first") + cycle_total / period)
         .withColumn("_effect", F.avg(value - F.col("trend")).over(same_phase))
         .withColumn("seasonal_effect", effect)
         .withColumn(series.value, value - F.col("seasonal_effect"))
-        .drop("_day", "_effect")
+        .drop("_day", "_first", "_running", "_effect")
     )
 
 
@@ -194,7 +203,7 @@ def smooth_trend(days: DataFrame, window: int = 3, series: Series = TVV) -> Data
 
 def values_in_order(value: Column) -> Column:
     """Aggregate: a series' values as an array in date order, with one element per day at most."""
-    return F.sort_array(F.collect_list(F.struct("date", value.alias("value")))).value
+    return F.sort_array(F.collect_set(F.struct("date", value.alias("value")))).value
 
 
 def _spread_over_gaps(rows: DataFrame, series: Series) -> DataFrame:

@@ -97,7 +97,8 @@ def exponential_smoothing(
     tied = F.filter(runs, lambda one: one.squares <= F.array_min(runs.squares) + TIED_SQUARED_ERROR)
     return (
         points.groupBy(*series.keys)
-        .agg(F.count("*").alias("points"), values_in_order(F.col(series.value)).alias("values"))
+        .agg(values_in_order(F.col(series.value)).alias("values"))
+        .withColumn("points", F.size(values).cast("long"))
         .withColumn("runs", F.transform(array_literal(list(weights), "double"), run))
         .withColumn("best", F.array_max(tied))
         .select(

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from accrue.functions.literals import array_literal
 from accrue.functions.statistics import total
-from accrue.operators.encoding import FEATURES, FeatureEncoding
+from accrue.operators.encoding import FEATURES, NUMERIC_FEATURES, FeatureEncoding
 from accrue.operators.selection import REVENUE
-from accrue.runtime import snapshot
-from accrue.sources.schemas import PUBLISHER_DAY
+from accrue.operators.tree_tasks import BIN_BITS
+from accrue.runtime import snapshot, together
+from accrue.sources.schemas import PUBLISHER, PUBLISHER_DAY
 
 DEFAULT_SEED = 42
 TRAINING_FRACTION = 0.8
-MAX_BINS = 256
+MAX_BINS = 2**BIN_BITS
+CELLS_PER_DOUBLING = 64
 DOUBLE_BITS = 53
 
 
@@ -64,24 +66,34 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, label: str = REVENUE) -> TrainingSet:
-        rows = snapshot(rows.select(*FEATURES, label))
-        encoding = FeatureEncoding.fit(rows, label)
-        encoded = snapshot(
-            encoding.with_codes(rows).select(
+        """Prepare feature rows. They are read several times, so they should be stored ones."""
+
+        def encode() -> tuple[DataFrame, FeatureEncoding]:
+            encoding = FeatureEncoding.fit(rows, label)
+            encoded = encoding.with_codes(rows).select(
                 F.xxhash64(*PUBLISHER_DAY).alias("row_key"),
                 F.col(label).alias("label"),
                 encoding.numbers().alias("inputs"),
             )
+            return snapshot(encoded), encoding
+
+        (encoded, encoding), cuts, (size, mean_label, magnitude) = together(
+            rows.sparkSession,
+            encode,
+            lambda: _cuts(rows.select(F.unix_date("date").alias("date"), *NUMERIC_FEATURES)),
+            lambda: rows.agg(F.count("*"), F.avg(label), total(F.abs(label))).first(),
         )
-        size, mean_label, magnitude, lowest = encoded.agg(
-            F.count("*"),
-            F.avg("label"),
-            total(F.abs("label")),
-            F.array(*[F.min(F.col("inputs")[at]) for at in range(len(FEATURES))]),
-        ).first()
+        cuts[PUBLISHER] = _code_cuts(encoding.known_publishers)
         _, exponent = math.frexp(magnitude * len(FEATURES))
-        unit = math.ldexp(1.0, exponent + 1 - DOUBLE_BITS)
-        return cls(encoded, encoding, FEATURES, _cuts(encoded, lowest), size, mean_label, unit)
+        return cls(
+            rows=encoded,
+            encoding=encoding,
+            features=FEATURES,
+            cuts=tuple(cuts.get(feature, []) for feature in FEATURES),
+            size=size,
+            mean_label=mean_label,
+            label_unit=math.ldexp(1.0, exponent + 1 - DOUBLE_BITS),
+        )
 
     def without(self, *dropped: str) -> TrainingSet:
         """The same rows with fewer features."""
@@ -94,26 +106,33 @@ class TrainingSet:
         )
 
 
-def _cuts(encoded: DataFrame, lowest: list[float]) -> tuple[list[float], ...]:
-    """Fewer than ``MAX_BINS`` boundaries per feature.
+def _cuts(numbers: DataFrame) -> dict[str, list[float]]:
+    """Fewer than ``MAX_BINS`` boundaries for each column that has values.
 
     Values are first counted in cells about 1% wide, of which the range of a double allows only so
     many. Unlike a quantile sketch, these counts do not depend on the partitioning. Cells weigh the
     root of their count, which leaves bins for the long tail where most of the revenue is.
     """
-    above_lowest = F.col("value") - array_literal(lowest, "double")[F.col("feature")]
-    in_order = Window.partitionBy("feature").orderBy("top")
+    lowest = numbers.agg(*map(F.min, numbers.columns)).first()
+    above_lowest = F.col("value") - array_literal(list(lowest), "double")[F.col("column")]
+    in_order = Window.partitionBy("column").orderBy("top")
     weight_before = F.sum("weight").over(in_order) - F.col("weight")
-    all_weight = F.sum("weight").over(Window.partitionBy("feature"))
+    all_weight = F.sum("weight").over(Window.partitionBy("column"))
     tops = (
-        encoded.select(F.posexplode("inputs").alias("feature", "value"))
-        .groupBy("feature", F.floor(F.log2(above_lowest) * 64))
+        numbers.select(F.posexplode(F.array(*numbers.columns)).alias("column", "value"))
+        .dropna()
+        .groupBy("column", F.floor(F.log2(above_lowest) * CELLS_PER_DOUBLING))
         .agg(F.max("value").alias("top"), F.ceil(F.sqrt(F.count("*"))).alias("weight"))
         .withColumn("bin", F.floor(weight_before * MAX_BINS / all_weight))
-        .groupBy("feature", "bin")
+        .groupBy("column", "bin")
         .agg(F.max("top").alias("top"))
-        .groupBy("feature")
+        .groupBy("column")
         .agg(F.sort_array(F.collect_list("top")))
     )
-    by_feature = dict(tops.collect())
-    return tuple(by_feature.get(at, [])[:-1] for at in range(len(lowest)))
+    return {numbers.columns[at]: bin_tops[:-1] for at, bin_tops in tops.collect()}
+
+
+def _code_cuts(publishers: int) -> list[float]:
+    """Boundaries between publisher codes, closer together towards those that earn most."""
+    shares = (1 - (1 - at / MAX_BINS) ** 2 for at in range(1, MAX_BINS))
+    return sorted({float(math.floor(share * publishers)) for share in shares})

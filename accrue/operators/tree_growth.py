@@ -1,7 +1,7 @@
 """Grow regression trees under L1, L2 and minimum-gain penalties, on any number of rows.
 
-Splits minimise the penalised squared error of Chen and Guestrin (2016), which MLlib's forests do not
-offer. The work is divided as in PLANET (Panda, Herbach, Basu and Bayardo, 2009):
+Splits minimise the penalised squared error of Chen and Guestrin (2016), which MLlib's forests do
+not offer. The work is divided as in PLANET (Panda, Herbach, Basu and Bayardo, 2009):
 
 1. While a node has more rows than a task should hold, the rows stay where they are. Tasks count
    them into histograms, Spark adds these up, and window functions find each node's best split. This
@@ -35,10 +35,9 @@ from accrue.operators.tree_tasks import (
     histograms,
     in_bag,
 )
-from accrue.runtime import ship_with_tasks, snapshot
+from accrue.runtime import TASK_ROWS, ship_with_tasks, snapshot
 
-# A task needs about 500 bytes per row, and a broadcast 40 bytes per node.
-TASK_ROWS = 250_000
+# The most nodes in one broadcast, at 40 bytes each.
 BROADCAST_NODES = 2**22
 
 _CELL = "tree long, node long, draw long, feature long, bin long, rows long, total double"
@@ -65,13 +64,13 @@ def grow_trees(
         crowns = _grow_crowns(training, range(count)[first : first + at_once], rules, task_rows)
         parts.append(crowns.where(~F.col("is_open")).drop("is_open"))
         parts.append(_grow_branches(training, crowns, rules, task_rows))
-    cuts = array_literal(list(training.cuts), "array<double>")
+    cuts = F.get(array_literal(list(training.cuts), "array<double>"), F.col("feature").cast("int"))
     rows, total = F.col("rows"), F.col("total")
     return stacked(parts).select(
         F.col("tree").cast("int"),
         F.col("node").cast("int"),
         F.col("feature").cast("int"),
-        F.get(F.get(cuts, F.col("feature").cast("int")), F.col("bin").cast("int")).alias("threshold"),
+        F.get(cuts, F.col("bin").cast("int")).alias("threshold"),
         (F.signum(total) * _shrunk(total, rules) / (rows + rules.l2)).alias("value"),
         "gain",
     )
@@ -83,7 +82,9 @@ def broadcast_trees(nodes: DataFrame) -> Broadcast:
     return nodes.sparkSession.sparkContext.broadcast(tuple(Trees.of(table)))
 
 
-def _grow_crowns(training: TrainingSet, trees: range, rules: GrowthRules, task_rows: int) -> DataFrame:
+def _grow_crowns(
+    training: TrainingSet, trees: range, rules: GrowthRules, task_rows: int
+) -> DataFrame:
     """Split nodes until none with over ``task_rows`` rows ``is_open`` to further splitting."""
     crowns = training.rows.sparkSession.range(trees.start, trees.stop, numPartitions=1).select(
         F.col("id").alias("tree"),
@@ -182,7 +183,7 @@ def _visit_leaves(
     visit: Visit,
     schema: str,
 ) -> DataFrame:
-    """One pass over the rows, which hands ``visit`` those that reach a wanted leaf of each crown."""
+    """One pass over the rows, which hands ``visit`` those that reach a crown's wanted leaves."""
     shipped = broadcast_trees(crowns.withColumns({"threshold": F.col("bin"), "value": is_wanted}))
     cuts, unit = training.cuts, training.label_unit
 

@@ -48,7 +48,7 @@ class Trees(NamedTuple):
         first_child = 2 * (np.cumsum(is_split) - 1) + np.cumsum(node == 1)
         left = np.where(is_split, first_child, np.arange(len(node)))
         threshold = np.where(is_split, threshold, np.inf)
-        return cls(tree, node, np.maximum(feature, 0), threshold, value, left)
+        return cls(tree, node, np.maximum(feature, 0, dtype=np.intp), threshold, value, left)
 
     def spans(self) -> list[slice]:
         """The positions of each tree's nodes."""
@@ -75,7 +75,7 @@ def in_bag(row_keys: np.ndarray, tree: int, rules: GrowthRules) -> np.ndarray:
 
 def drawn_features(nodes: np.ndarray, tree: int, features: int, rules: GrowthRules) -> np.ndarray:
     """For each node, the features that it may split on, in the order in which they win ties."""
-    draws = _draws(nodes.astype(np.int64)[:, None] * features + np.arange(features), tree, rules.seed)
+    draws = _draws(nodes[:, None] * features + np.arange(features), tree, rules.seed)
     return np.argsort(draws, axis=1)[:, : rules.features_per_node]
 
 
@@ -87,21 +87,23 @@ def histograms(
     ``slots`` holds each row's node as a position in ``drawn``. Returns the cells that have rows, in
     order: their position in the flattened ``drawn``, their bin, row count and label total.
     """
-    width = drawn.shape[1]
-    picked = bins.ravel()[drawn[slots].T + np.arange(len(bins)) * bins.shape[1]]
-    cells = ((slots * width + np.arange(width)[:, None]) << BIN_BITS) | picked
-    if drawn.size << BIN_BITS <= 4 * cells.size:
+    (count, width), row = drawn.shape, np.arange(len(bins))
+    cells = drawn.T.take(slots, axis=1)
+    cells += row * bins.shape[1]
+    np.add(bins.take(cells), slots * (width << BIN_BITS), out=cells)
+    cells += np.arange(width)[:, None] << BIN_BITS
+    if count << BIN_BITS <= 4 * len(bins):
         rows = np.bincount(cells.ravel())
         filled = np.flatnonzero(rows > 0)
         rows, totals = rows[filled], np.bincount(cells.ravel(), np.tile(labels, width))[filled]
     else:
         # Most cells of small nodes are empty, and sorting is faster than visiting them all.
-        row_bits = len(labels).bit_length()
-        packed = np.sort((cells << row_bits | np.arange(len(labels))).ravel())
+        row_bits = len(bins).bit_length()
+        packed = np.sort(cells << row_bits | row, axis=None)
         cells = packed >> row_bits
-        ends = np.flatnonzero(np.append(cells[1:] != cells[:-1], True))
-        running = np.cumsum(labels[packed & ((1 << row_bits) - 1)])[ends]
-        filled, rows, totals = cells[ends], np.diff(ends, prepend=-1), np.diff(running, prepend=0)
+        starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+        filled, rows = cells[starts], np.diff(starts, append=len(cells))
+        totals = np.add.reduceat(labels[packed & ((1 << row_bits) - 1)], starts)
     return filled >> BIN_BITS, filled & ((1 << BIN_BITS) - 1), rows, totals
 
 
@@ -124,7 +126,7 @@ def grow_branch(
             going_on = np.flatnonzero(is_split[slots])
             bins, labels, slots = bins.take(going_on, axis=0), labels[going_on], slots[going_on]
         goes_right = bins[np.arange(len(slots)), feature[slots]] > cut[slots]
-        slots = 2 * (np.cumsum(is_split) - 1)[slots] + goes_right
+        slots = (2 * np.cumsum(is_split) - 2)[slots] + goes_right
         nodes = (2 * nodes[is_split, None] + [0, 1]).ravel()
     return [np.concatenate(column) for column in zip(*levels)]
 
@@ -168,7 +170,8 @@ def _best_splits(
 
 def _draws(keys: np.ndarray, tree: int, seed: int) -> np.ndarray:
     """A uniform draw in [0, 1) for each key, by the SplitMix64 mixing function."""
-    mixed = keys.astype(np.uint64) + np.uint64(((seed << 32) + tree + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    stream = ((seed << 32) + tree + 1) * 0x9E3779B97F4A7C15 % 2**64
+    mixed = keys.astype(np.uint64) + np.uint64(stream)
     mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
     mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
     return ((mixed ^ (mixed >> 31)) >> 11) / 2.0**53

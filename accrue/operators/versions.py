@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accrue.runtime import snapshot
 from accrue.sources.warehouse import Warehouse
 
 VERSION = ["reported_at", "update_id"]
@@ -36,7 +35,8 @@ def latest(versions: DataFrame, keys: Sequence[str], **merged: Column) -> DataFr
     """The winning version for each key. ``merged`` columns aggregate over all versions instead."""
     payload = [name for name in versions.columns if name not in (*keys, *VERSION, *merged)]
     aggregates = [column.alias(name) for name, column in merged.items()]
-    winners = versions.groupBy(*keys).agg(F.max(F.struct(*VERSION, *payload)).alias("won"), *aggregates)
+    winner = F.max(F.struct(*VERSION, *payload)).alias("won")
+    winners = versions.groupBy(*keys).agg(winner, *aggregates)
     return winners.select(*keys, "won.*", *merged).select(*versions.columns)
 
 
@@ -63,7 +63,8 @@ def merge_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def apply_updates(extract: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A source table as it stands after a feed. ``update_id`` is null on rows that were kept."""
-    return merge_versions(extract_versions(extract).unionByName(update_versions(updates, keys)), keys)
+    versions = extract_versions(extract).unionByName(update_versions(updates, keys))
+    return merge_versions(versions, keys)
 
 
 def days_of(rows: DataFrame, column: str = "date") -> list[date]:
@@ -80,14 +81,14 @@ def upsert(
 ) -> list[date]:
     """Merge ``changes`` into a table kept by date, rewriting only their days. Returns those days.
 
-    ``merge`` reduces rows to one per key. If repeated rows do not change its result, neither does
-    repeating an upsert, which is what lets a job resume after a stop.
+    ``merge`` reduces rows with the columns of ``changes`` to one per key, and may derive further
+    columns. If repeated rows do not change its result, neither does repeating an upsert, which is
+    what lets a job resume after a stop.
     """
-    changes = snapshot(merge(changes))
     days = days_of(changes)
     if warehouse.exists(name):
-        changes = merge(warehouse.read(name, days).unionByName(changes))
-    warehouse.replace_days(name, changes, days, properties)
+        changes = changes.union(warehouse.read(name, days).select(*changes.columns))
+    warehouse.replace_days(name, merge(changes), days, properties)
     return days
 
 

@@ -40,7 +40,7 @@ def feature_correlation(
 def publisher_feature_correlation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The same within each publisher, where differences in size cannot explain a correlation."""
+    """Each feature's correlation with revenue within a publisher, where size cannot explain it."""
     days = usable_days(read_metrics(spark, source_dir), calendar.training)
     return _correlations(days, NUMERIC_FEATURES, by=[PUBLISHER], min_pairs=3)
 

@@ -27,7 +27,8 @@ def tvv_stationarity(
     return (
         tvv_points(read_metrics(spark, source_dir), calendar.settled)
         .groupBy(PUBLISHER)
-        .agg(F.count("*").alias("points"), values_in_order(F.col("tvv")).alias("values"))
+        .agg(values_in_order(F.col("tvv")).alias("values"))
+        .withColumn("points", F.size(values).cast("long"))
         .withColumns({"kpss_level": kpss(values), "kpss_diff": kpss(differences(values))})
         .withColumn("d", differencing_order(F.col("kpss_level"), F.col("kpss_diff")))
         .drop("values")

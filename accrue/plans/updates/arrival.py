@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accrue.functions.literals import day_is_among
 from accrue.functions.measures import retained_revenue
 from accrue.functions.statistics import total
 from accrue.operators.ordering import with_previous
 from accrue.operators.reshaping import aggregate_each
 from accrue.operators.selection import positive
-from accrue.operators.versions import VERSION, extract_versions, keyed, update_versions
+from accrue.operators.versions import VERSION, days_of, extract_versions, keyed, update_versions
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
 from accrue.sources.schemas import METRIC_UPDATES, PUBLISHER, PUBLISHER_DAY
 from accrue.sources.tables import read_metrics, read_table
@@ -75,29 +76,15 @@ def revenue_completion_curve(
 
 
 def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each update by which a positive gross revenue was ``raised``, ``lowered`` or ``withdrawn``."""
-    updates = read_table(spark, source_dir, METRIC_UPDATES)
-    versions = (
-        extract_versions(read_metrics(spark, source_dir))
-        .unionByName(update_versions(updates, PUBLISHER_DAY))
-        .select(*PUBLISHER_DAY, *VERSION, "revenue_cad")
-    )
-    # Only versions from a day's first positive revenue on can matter, and only if there are two.
-    # That leaves out most of the feed and nearly all of the extract before they are put in order.
-    version = F.struct(*VERSION)
-    first_paid = F.min(F.when(positive("revenue_cad"), version))
-    revised = (
-        versions.groupBy(*PUBLISHER_DAY)
-        .agg(first_paid.alias("first_paid"), F.max(version).alias("last"))
-        .where(F.col("first_paid") < F.col("last"))
-    )
+    """Each update that changed a positive gross revenue: ``raised``, ``lowered``, ``withdrawn``."""
+    updates = update_versions(read_table(spark, source_dir, METRIC_UPDATES), PUBLISHER_DAY)
+    metrics = read_metrics(spark, source_dir).where(day_is_among(days_of(updates)))
     old, new = F.col("old_revenue_cad"), F.col("revenue_cad")
     kind = F.when(new > old, "raised").when(new > 0, "lowered").otherwise("withdrawn")
     return (
-        versions.join(revised, PUBLISHER_DAY)
-        .where(version >= F.col("first_paid"))
-        .select(*versions.columns)
-        .distinct()
+        extract_versions(metrics)
+        .unionByName(updates)
+        .select(*PUBLISHER_DAY, *VERSION, "revenue_cad")
         .transform(with_previous, PUBLISHER_DAY, VERSION, "revenue_cad", "old_revenue_cad")
         .where((old > 0) & ~new.eqNullSafe(old))
         .select("update_id", *PUBLISHER_DAY, old, new.alias("new_revenue_cad"), kind.alias("kind"))

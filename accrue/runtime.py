@@ -17,6 +17,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The most rows of one group that a single task is asked to work on.
+TASK_ROWS = 250_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,9 +49,12 @@ def snapshot(rows: DataFrame) -> DataFrame:
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Mapping[Key, Item], at_once: int = 6
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Mapping[Key, Item],
+    at_once: int = 6,
 ) -> dict[Key, Result]:
-    """Apply ``work`` to each value, with the Spark jobs of up to ``at_once`` of them overlapping."""
+    """Apply ``work`` to each value, with the Spark jobs of up to ``at_once`` overlapping."""
     # Every call gets its own copy of the caller's job group and scheduler pool.
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=at_once) as pool:

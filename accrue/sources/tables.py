@@ -61,7 +61,7 @@ def check_columns(source: Source, found: T.StructType) -> None:
 def read_table(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
     """The declared columns of ``<source_dir>/<name>.parquet``, which is a file or a folder."""
     path = _checked_path(spark, source_dir, source)
-    return spark.read.schema(source.schema).parquet(path)
+    return spark.read.schema(source.schema).parquet(path).select(*source.columns)
 
 
 def read_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,13 +76,17 @@ def read_feed(
     if not Files(spark, path).is_folder(path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{source_dir}/{{{source.name}.parquet}}"
-    reader = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # By default, Spark would skip a file that is a week older than the newest it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(source.schema).options(**options)
+    return reader.parquet(path).select(*source.columns)
 
 
 def _checked_path(spark: SparkSession, source_dir: str, source: Source) -> str:
-    # Under a declared schema alone, Parquet would read a missing column as nulls.
     path = f"{source_dir}/{source.name}.parquet"
+    if not Files(spark, path).exists(path):
+        raise FileNotFoundError(f"the source table {path} does not exist")
+    # Under a declared schema alone, Parquet would read a missing column as nulls.
     check_columns(source, spark.read.parquet(path).schema)
     return path
 

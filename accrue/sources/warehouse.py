@@ -107,6 +107,10 @@ class Warehouse:
         quoted, path = ".".join(map(_quoted, view.split("."))), f"{self.root}/{name}/{folder}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.{_quoted(path)}")
 
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that make up the table now, for readers outside this library."""
+        return [f"{self.root}/{name}/{folder}" for folder in self._required(name).folders]
+
     def superseded(self, name: str) -> list[str]:
         """Folders that were once part of the table and no longer are, for a retention job."""
         ever = {

@@ -8,11 +8,14 @@ _PACKAGE = Path(__file__).parent
 _SHARED = _PACKAGE / "shared_relations.sql"
 
 
+def with_shared_relations(statement: str) -> str:
+    return f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{statement}\n)"
+
+
 def sql_statements() -> dict[str, str]:
     """By job name, a statement over the source tables for the default run date."""
-    shared = _SHARED.read_text(encoding="utf-8")
     return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_shared_relations(path.read_text(encoding="utf-8"))
         for path in sorted(_PACKAGE.rglob("*.sql"))
         if path != _SHARED
     }

@@ -43,21 +43,21 @@ def stream_revenue_estimates(
     predicted = F.when(views > 0, rate_to_amount(F.col("last_value"), views))
     revenue = choose_estimate(lacks_revenue(), predicted, retained_revenue(F.col("revenue_cad")))
 
-    def update_estimates(batch: DataFrame) -> None:
-        current = latest(batch, PUBLISHER_DAY).join(rates, PUBLISHER, "left")
-        estimates = join_profile(current, profile).select(
-            *PUBLISHER_DAY,
-            *VERSION,
-            views,
+    def estimate(versions: DataFrame) -> DataFrame:
+        current = latest(versions, PUBLISHER_DAY).join(rates, PUBLISHER, "left")
+        return join_profile(current, profile).select(
+            *versions.columns,
             lacks_revenue().alias("is_estimated"),
             revenue.alias("estimated_revenue_cad"),
             apply_split(revenue, F.col("general_show_split")).alias("estimated_net_proceeds_cad"),
         )
-        upsert(warehouse, ESTIMATES, estimates, lambda rows: latest(rows, PUBLISHER_DAY))
+
+    def update_estimates(batch: DataFrame) -> None:
+        upsert(warehouse, ESTIMATES, batch, estimate)
 
     figures = feed.select(*PUBLISHER_DAY, *VERSION, views, "revenue_cad")
     follow(figures, warehouse, ESTIMATES, update_estimates, every)
-    return warehouse.read(ESTIMATES).drop("reported_at")
+    return warehouse.read(ESTIMATES).drop("reported_at", "revenue_cad")
 
 
 def score_updates(updates: DataFrame, models: DataFrame, forest: Forest) -> DataFrame:

@@ -29,7 +29,7 @@ def stream_proceeds_match(
     """Keep both feeds' latest update for each publisher-day side by side, whichever comes first.
 
     A stream-stream join would pair every update with every other of its day. A union and a maximum
-    per side hold one row instead. Proceeds are converted on reading, so a late rate counts too.
+    per side hold one row instead.
     """
     warehouse = Warehouse(spark, output_dir)
     rates = read_table(spark, source_dir, EXCHANGE_RATES)
@@ -41,25 +41,32 @@ def stream_proceeds_match(
         "date",
         F.struct(*VERSION, "net_proceeds").alias("proceeds"),
     )
+
+    def update_matches(batch: DataFrame) -> None:
+        upsert(warehouse, MATCHES, batch, lambda sides: _match(sides, rates))
+
     both = keyed(metrics.unionByName(proceeds, allowMissingColumns=True), PUBLISHER_DAY)
-    follow(both, warehouse, MATCHES, lambda batch: upsert(warehouse, MATCHES, batch, _pair), every)
+    follow(both, warehouse, MATCHES, update_matches, every)
+    return warehouse.read(MATCHES).drop("metrics", "proceeds")
+
 
+def _match(sides: DataFrame, rates: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull("proceeds"), "metrics_only")
         .when(F.isnull("metrics"), "proceeds_only")
         .otherwise("matched")
     )
-    matches = warehouse.read(MATCHES).withColumn("net_proceeds", F.col("proceeds.net_proceeds"))
-    return convert_proceeds(matches, rates).select(
-        *PUBLISHER_DAY,
-        status.alias("status"),
-        F.col("metrics.update_id").alias("metric_update_id"),
-        F.col("proceeds.update_id").alias("share_update_id"),
-        retained_revenue(F.col("metrics.revenue_cad")).alias(REVENUE),
-        "net_proceeds_cad",
+    return (
+        sides.groupBy(*PUBLISHER_DAY)
+        .agg(F.max("metrics").alias("metrics"), F.max("proceeds").alias("proceeds"))
+        .withColumn("net_proceeds", F.col("proceeds.net_proceeds"))
+        .transform(convert_proceeds, rates)
+        .select(
+            *sides.columns,
+            status.alias("status"),
+            F.col("metrics.update_id").alias("metric_update_id"),
+            F.col("proceeds.update_id").alias("share_update_id"),
+            retained_revenue(F.col("metrics.revenue_cad")).alias(REVENUE),
+            "net_proceeds_cad",
+        )
     )
-
-
-def _pair(rows: DataFrame) -> DataFrame:
-    sides = [F.max(side).alias(side) for side in ("metrics", "proceeds")]
-    return rows.groupBy(*PUBLISHER_DAY).agg(*sides)

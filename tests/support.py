@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pandas as pd
@@ -28,6 +31,25 @@ SOURCES = (
 )
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_before_call(monkeypatch, module: ModuleType, name: str, call: int = 1) -> Iterator[None]:
+    """Make the given call of a module's function raise ``Stopped``."""
+    function, calls = getattr(module, name), itertools.count(1)
+
+    def counted(*arguments):
+        if next(calls) == call:
+            raise Stopped
+        return function(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(module, name, counted)
+        yield
+
+
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
