@@ -38,7 +38,7 @@ def rate_to_amount(rate: Column, views: Column, per: int = VIEWS_PER_UNIT) -> Co
 
 def audience_share(selected: Sequence[str], buckets: Sequence[str], scale: int = 4) -> Column:
     """The ``selected`` buckets' share of all ``buckets``, with halves rounded away from zero."""
-    # Scaling before dividing keeps halves exact, and spares each row the decimal that round builds.
+    # Scaling before dividing keeps halves exact without the cost of a decimal in every row.
     scaled = F.try_divide(_total(selected) * 10**scale, _total(buckets))
     return (scaled + F.signum(scaled) / 2).try_cast("long") / 10**scale
 

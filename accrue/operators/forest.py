@@ -94,6 +94,10 @@ class Forest:
         nodes = grow_trees(training, settings.num_parallel_tree, rules, task_rows)
         return cls(snapshot(nodes), training.encoding, training.features, settings)
 
+    def inputs(self) -> Column:
+        """The array of encoded features, for rows that have their ``publisher_code``."""
+        return self.encoding.numbers(self.features)
+
     def predict(
         self, rows: DataFrame, output: str = PREDICTION, only: Column | None = None
     ) -> DataFrame:
@@ -101,8 +105,7 @@ class Forest:
 
         Rows that do not meet ``only`` are spared the work and get null.
         """
-        inputs = self.encoding.numbers(self.features)
-        inputs = inputs if only is None else F.when(only, inputs)
+        inputs = self.inputs() if only is None else F.when(only, self.inputs())
         scored = self.predict_from(self.encoding.with_codes(rows), inputs, output)
         return scored.select(*rows.columns, output)
 

@@ -12,12 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accrue.operators.skew import hot_keys
 from accrue.runtime import TASK_ROWS, snapshot
 
 Order = Sequence[Column | str]
 
-MOST_LARGE_GROUPS = 10_000
-
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, amounts: dict[str, Column]
@@ -84,15 +83,7 @@ def with_previous(
     Rows that are equal in ``keys`` and ``order`` must be copies. Only groups of more than
     ``task_rows`` rows pay for slicing; the others take a single shuffle.
     """
-    # A group beyond the limit holds too small a share of all rows to hold up its stage.
-    large = snapshot(
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > task_rows)
-        .orderBy(F.desc("count"))
-        .limit(MOST_LARGE_GROUPS)
-        .select(*keys)
-    )
+    large = snapshot(hot_keys(rows, keys, task_rows).select(*keys))
     in_order = Window.partitionBy(*keys).orderBy(*order)
     place = F.struct(*order)
     small_groups = (

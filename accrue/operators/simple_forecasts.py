@@ -112,7 +112,8 @@ def exponential_smoothing(
 
 
 def _last_point(series: Series) -> list[Column]:
-    return [F.max("date").alias("last_date"), F.max_by(series.value, "date").alias("last_value")]
+    last = F.max(F.struct("date", series.value))
+    return [last.date.alias("last_date"), last[series.value].alias("last_value")]
 
 
 def _on_dates(models: DataFrame, dates: Column) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accrue.functions.statistics import correlation, differences, differencing_order, kpss
+from accrue.functions.statistics import correlation, differences, differencing_order, kpss, varies
 from accrue.operators.day_effects import day_effects
 from accrue.operators.reshaping import aggregate_each
 from accrue.operators.selection import positive, publisher_days, tvv_points
@@ -56,6 +56,10 @@ def tvv_trend_profile(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The level, spread and daily slope of each publisher's points by calendar quarter."""
+
+    def movement(figure: Column) -> Column:
+        return F.when(varies(F.col("tvv")), figure).when(F.count("*") > 1, 0.0)
+
     return (
         tvv_points(read_metrics(spark, source_dir), calendar.settled)
         .groupBy(PUBLISHER, F.trunc("date", "quarter").alias("quarter_start"))
@@ -63,8 +67,8 @@ def tvv_trend_profile(
             F.count("*").alias("points"),
             F.avg("tvv").alias("mean_tvv"),
             F.median("tvv").alias("median_tvv"),
-            F.stddev_samp("tvv").alias("stddev_tvv"),
-            F.regr_slope("tvv", F.unix_date("date")).alias("slope_per_day"),
+            movement(F.stddev_samp("tvv")).alias("stddev_tvv"),
+            movement(F.regr_slope("tvv", F.unix_date("date"))).alias("slope_per_day"),
         )
     )
 

@@ -1,4 +1,8 @@
-"""Read source tables and feeds from a folder of Parquet, with their declared schemas."""
+"""Read source tables and feeds with their declared schemas.
+
+A ``source_dir`` is a folder that holds ``<name>.parquet`` for each source, as a file or a folder.
+In the form ``catalog:<database>`` it names tables of the session's catalog instead.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +21,8 @@ from accrue.sources.schemas import (
     Source,
 )
 
+CATALOG_PREFIX = "catalog:"
+
 
 class SchemaError(ValueError):
     """A source lacks a declared column or holds it in another type."""
@@ -59,7 +65,9 @@ def check_columns(source: Source, found: T.StructType) -> None:
 
 
 def read_table(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
-    """The declared columns of ``<source_dir>/<name>.parquet``, which is a file or a folder."""
+    """A source's declared columns. Raises ``SchemaError`` if one is missing or mistyped."""
+    if str(source_dir).startswith(CATALOG_PREFIX):
+        return _conformed(spark.read.table(_table_name(source_dir, source)), source)
     path = _checked_path(spark, source_dir, source)
     return spark.read.schema(source.schema).parquet(path).select(*source.columns)
 
@@ -72,6 +80,8 @@ def read_feed(
     spark: SparkSession, source_dir: str, source: Source, files_per_batch: int = 1000
 ) -> DataFrame:
     """The same rows as ``read_table``, as a stream that picks up files when they appear."""
+    if str(source_dir).startswith(CATALOG_PREFIX):
+        return _conformed(spark.readStream.table(_table_name(source_dir, source)), source)
     path = _checked_path(spark, source_dir, source)
     if not Files(spark, path).is_folder(path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
@@ -82,6 +92,18 @@ def read_feed(
     return reader.parquet(path).select(*source.columns)
 
 
+def _table_name(source_dir: str, source: Source) -> str:
+    return f"{source_dir.removeprefix(CATALOG_PREFIX)}.{source.name}"
+
+
+def _conformed(table: DataFrame, source: Source) -> DataFrame:
+    check_columns(source, table.schema)
+    instants = [field.name for field in table.schema if field.dataType == T.TimestampType()]
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    in_utc = {name: F.timestamp_add("MICROSECOND", F.unix_micros(name), epoch) for name in instants}
+    return table.withColumns(in_utc).select(*source.columns)
+
+
 def _checked_path(spark: SparkSession, source_dir: str, source: Source) -> str:
     path = f"{source_dir}/{source.name}.parquet"
     if not Files(spark, path).exists(path):

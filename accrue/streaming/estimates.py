@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from accrue.functions.blending import choose_estimate
 from accrue.functions.measures import apply_split, rate_to_amount, retained_revenue
 from accrue.operators.arima import forecast
-from accrue.operators.forest import PREDICTION, PRODUCTION_NAME, Forest
+from accrue.operators.forest import PRODUCTION_NAME, Forest
 from accrue.operators.lookups import join_profile
 from accrue.operators.selection import has_audience, lacks_revenue, tvv_points, with_measures
 from accrue.operators.simple_forecasts import last_points
+from accrue.operators.skew import salted_join
 from accrue.operators.versions import VERSION, keyed, latest, upsert
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
 from accrue.plans.forecasts.production import TVV_MODELS
@@ -63,14 +64,17 @@ def stream_revenue_estimates(
 def score_updates(updates: DataFrame, models: DataFrame, forest: Forest) -> DataFrame:
     """Add ``forecast_tvv`` and ``predicted_revenue_cad`` to the updates of modelled publishers.
 
-    A publisher-day is forecast once, however many updates it has.
+    A publisher-day is forecast and encoded once, and its updates are spread over as many tasks as
+    their number calls for.
     """
     wanted = updates.groupBy(PUBLISHER).agg(F.collect_set("date").alias("dates"))
-    forecasts = forecast(models.join(wanted, PUBLISHER), F.col("dates")).select(
-        *PUBLISHER_DAY, F.col("forecast_value").alias("tvv")
+    coded = forest.encoding.with_codes(models.join(wanted, PUBLISHER))
+    forecasts = forecast(coded, F.col("dates")).select(
+        *PUBLISHER_DAY, "publisher_code", F.col("forecast_value").alias("tvv")
     )
-    scored = forest.predict(with_measures(updates).drop("tvv").join(forecasts, PUBLISHER_DAY))
-    return scored.withColumnsRenamed({"tvv": "forecast_tvv", PREDICTION: "predicted_revenue_cad"})
+    inputs = salted_join(with_measures(updates).drop("tvv"), forecasts, PUBLISHER_DAY, "update_id")
+    scored = forest.predict_from(inputs, forest.inputs(), "predicted_revenue_cad")
+    return scored.withColumnRenamed("tvv", "forecast_tvv").drop("publisher_code")
 
 
 def stream_forest_scoring(
@@ -85,7 +89,7 @@ def stream_forest_scoring(
     The models are fitted first only if ``output_dir`` does not hold them yet.
     """
     warehouse = Warehouse(spark, output_dir)
-    feed = read_feed(spark, source_dir, METRIC_UPDATES)
+    feed = keyed(read_feed(spark, source_dir, METRIC_UPDATES), PUBLISHER_DAY)
     if not (warehouse.exists(TVV_MODELS) and warehouse.exists(PRODUCTION_NAME)):
         store_production_models(read_metrics(spark, source_dir), calendar, warehouse)
     models, forest = load_production_models(warehouse)

@@ -2,9 +2,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from accrue.operators.alternatives import fit_and_predict
 from accrue.operators.encoding import FEATURES
+from accrue.operators.evaluation import evaluate
 from accrue.operators.forest import PREDICTION, Forest, ForestSettings
 from accrue.operators.selection import REVENUE, feature_rows
 from accrue.operators.training import TrainingSet, train_test_split
@@ -88,6 +91,18 @@ def test_a_forest_too_large_for_one_broadcast_predicts_the_same(rows, forest):
     assert_same_rows(portioned.predict(rows), forest.predict(rows))
 
 
+def test_the_forest_is_as_accurate_as_the_one_in_mllib(rows):
+    learning, testing = train_test_split(rows)
+    training = TrainingSet.of(learning)
+    settings = ForestSettings(num_parallel_tree=20, max_tree_depth=7)
+    rival = RandomForestRegressor(
+        numTrees=20, maxDepth=7, maxBins=64, subsamplingRate=0.9, featureSubsetStrategy="5", seed=1
+    )
+    own = evaluate(Forest.fit(training, settings).predict(testing), training).first()
+    other = evaluate(fit_and_predict(rival, training, testing), training).first()
+    assert own.mean_absolute_error < 1.15 * other.mean_absolute_error
+
+
 def test_each_tree_gets_its_own_share_of_the_rows():
     rules = GrowthRules(1, 5, subsample=0.7, features_per_node=5, l1=0, l2=0, min_gain=0)
     first, second = (set(in_bag(np.arange(-5000, 5000), tree, rules)) for tree in (0, 1))

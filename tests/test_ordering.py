@@ -42,7 +42,7 @@ def test_medians_are_exact(rows):
         np.testing.assert_allclose(found, expected)
 
 
-@pytest.mark.parametrize("task_rows", [0, 100, 10_000])
+@pytest.mark.parametrize("task_rows", [1, 100, 10_000])
 def test_previous_values_ignore_copies_and_how_groups_are_divided(rows, task_rows):
     found = with_previous(rows.union(rows), ["key"], ["at"], "value", "before", task_rows)
     expected = table(rows, "at").groupby("key").value.shift()
