@@ -125,11 +125,8 @@ def adjust_steps(
     within ``width`` points is larger, the earliest winning ties. Adds ``is_step``, ``step_size``.
     """
     value, by_date, whole = F.col(series.value), series.by_date(), series.whole()
-
-    def near(column: Column, first: int, last: int) -> list[Column]:
-        return [F.lead(column, offset).over(by_date) for offset in range(first, last + 1)]
-
-    rise = sum(near(value, 0, width - 1)) - sum(near(value, -width, -1))
+    near = [F.lead(value, offset).over(by_date) for offset in range(-width, width)]
+    rise = sum(near[width:]) - sum(near[:width])
     shift = F.col("_rise") / width - width * F.col("_drift")
     noise = F.percentile(F.abs(F.col("_change") - F.col("_drift")), 0.5).over(whole)
     size = F.abs("_shift")

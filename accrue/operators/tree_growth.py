@@ -40,11 +40,13 @@ from accrue.runtime import TASK_ROWS, ship_with_tasks, snapshot
 # The most nodes in one broadcast, at 40 bytes each.
 BROADCAST_NODES = 2**22
 
+# ``draw`` is a feature's place among those drawn for the node, and ``total`` the sum of the labels.
 _CELL = "tree long, node long, draw long, feature long, bin long, rows long, total double"
 _NODE = "tree long, node long, feature long, bin long, gain double, rows long, total double"
 _PARCEL = "tree long, node long, bins binary, labels binary"
 
-# What to do with one tree's rows in one batch: (tree, nodes, slots, bins, labels) -> columns.
+# Turns one tree's rows of one batch into output columns. It gets the tree, the nodes that the rows
+# reach, each row's node as a position among these, and the rows' bins and labels.
 Visit = Callable[[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray], list]
 
 
@@ -117,27 +119,24 @@ def _split_nodes(cells: DataFrame, rules: GrowthRules, children_open: bool) -> D
     left = F.col("left_rows"), F.col("left_total")
     right = rows - left[0], total - left[1]
     after = F.when(right[0] > 0, _score(*left, rules) + _score(*right, rules))
+    sums = {
+        "left_rows": F.sum(rows).over(by_bin),
+        "left_total": F.sum(total).over(by_bin),
+        "rows": F.sum(rows).over(whole),
+        "total": F.sum(total).over(whole),
+    }
+    # Where bins are empty, the cut goes midway to the next one that has rows.
+    midway = F.shiftright(F.col("bin") + F.lead("bin").over(by_bin) - 1, 1)
+    by_merit = Window.partitionBy("tree", "node").orderBy(F.desc("after"), "draw", "bin")
     best = (
         cells.groupBy("tree", "node", "draw", "feature", "bin")
         .agg(F.sum(rows).alias("rows"), F.sum(total).alias("total"))
-        .withColumns(
-            {
-                "left_rows": F.sum(rows).over(by_bin),
-                "left_total": F.sum(total).over(by_bin),
-                "rows": F.sum(rows).over(whole),
-                "total": F.sum(total).over(whole),
-                "bin": F.shiftright(F.col("bin") + F.lead("bin").over(by_bin) - 1, 1),
-            }
-        )
+        .withColumns({**sums, "bin": midway})
         .withColumn("after", after)
-        .withColumn(
-            "rank",
-            F.row_number().over(
-                Window.partitionBy("tree", "node").orderBy(F.desc("after"), "draw", "bin")
-            ),
-        )
+        .withColumn("rank", F.row_number().over(by_merit))
         .where(F.col("rank") == 1)
     )
+
     before = _score(rows, total, rules)
     gain = (F.col("after") - before) / 2
     split = F.struct(
@@ -184,6 +183,7 @@ def _visit_leaves(
     schema: str,
 ) -> DataFrame:
     """One pass over the rows, which hands ``visit`` those that reach a crown's wanted leaves."""
+    # As trees over bins whose leaves say whether they are wanted, crowns route like any forest.
     shipped = broadcast_trees(crowns.withColumns({"threshold": F.col("bin"), "value": is_wanted}))
     cuts, unit = training.cuts, training.label_unit
 

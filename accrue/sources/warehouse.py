@@ -43,14 +43,22 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
+        self._seen: dict[str, int] = {}
 
     def exists(self, name: str) -> bool:
-        return self._latest(name) is not None
+        return self.version(name) > 0
 
     def version(self, name: str) -> int:
         """How often the table has been written."""
-        commit = self._latest(name)
-        return commit.number if commit else 0
+        # A stream asks at every batch, so its many commits are listed only once.
+        if name not in self._seen:
+            files = self._files.names(f"{self.root}/{name}/_commits")
+            self._seen[name] = sum(file.endswith(".json") for file in files)
+        number = self._seen[name]
+        while self._files.exists(self._commit_file(name, number + 1)):
+            number += 1
+        self._seen[name] = number
+        return number
 
     def days(self, name: str) -> list[date]:
         """The days that have rows, of a table that is kept by day."""
@@ -113,9 +121,8 @@ class Warehouse:
 
     def superseded(self, name: str) -> list[str]:
         """Folders that were once part of the table and no longer are, for a retention job."""
-        ever = {
-            folder for file in self._commit_files(name) for folder in self._commit(file).folders
-        }
+        numbers = range(1, self.version(name))
+        ever = {folder for number in numbers for folder in self._commit(name, number).folders}
         stale = ever - set(self._required(name).folders)
         return [f"{self.root}/{name}/{folder}" for folder in sorted(stale)]
 
@@ -153,19 +160,17 @@ class Warehouse:
         self._record(name, _Commit(number, schema, kept + written, properties or {}))
 
     def _record(self, name: str, commit: _Commit) -> None:
-        path = f"{self.root}/{name}/_commits/{commit.number:010d}.json"
-        self._files.create_text(path, json.dumps(asdict(commit)))
+        self._files.create_text(self._commit_file(name, commit.number), json.dumps(asdict(commit)))
 
-    def _commit_files(self, name: str) -> list[str]:
-        folder = f"{self.root}/{name}/_commits"
-        return [f"{folder}/{file}" for file in self._files.names(folder) if file.endswith(".json")]
+    def _commit_file(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/_commits/{number:010d}.json"
 
-    def _commit(self, file: str) -> _Commit:
-        return _Commit(**json.loads(self._files.read_text(file)))
+    def _commit(self, name: str, number: int) -> _Commit:
+        return _Commit(**json.loads(self._files.read_text(self._commit_file(name, number))))
 
     def _latest(self, name: str) -> _Commit | None:
-        files = self._commit_files(name)
-        return self._commit(files[-1]) if files else None
+        number = self.version(name)
+        return self._commit(name, number) if number else None
 
     def _required(self, name: str) -> _Commit:
         commit = self._latest(name)

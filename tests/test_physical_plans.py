@@ -5,6 +5,11 @@ import re
 import pytest
 
 from accrue.catalog import jobs
+from accrue.operators.report import build_report
+from accrue.periods import DEFAULT_CALENDAR
+from accrue.plans.forests.finalists import load_production_models, store_production_models
+from accrue.sources.tables import ReportSources
+from accrue.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -43,6 +48,14 @@ def test_jobs_shuffle_little_and_never_into_one_task(plan_of, name):
         assert slow not in plan
 
 
+def test_the_report_shuffles_nothing_after_scoring(spark, odd_dir, capsys):
+    sources, warehouse = ReportSources.read(spark, odd_dir), Warehouse(spark)
+    store_production_models(sources.metrics, DEFAULT_CALENDAR, warehouse)
+    build_report(sources, *load_production_models(warehouse), DEFAULT_CALENDAR).explain()
+    after_scoring, before_scoring = capsys.readouterr().out.split("ArrowEvalPython")
+    assert "Exchange" not in after_scoring and "Exchange" in before_scoring
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("tvv_series_preparation")
     assert "GreaterThanOrEqual(date,2024-07-15), LessThanOrEqual(date,2024-11-11)" in plan

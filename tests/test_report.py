@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from accrue.operators.forest import PREDICTION
+from accrue.periods import Period
 from accrue.plans.reports.revenue import revenue_report
 from accrue.statements import with_shared_relations
 from tests.odd_data import odd_tables
@@ -88,6 +89,12 @@ def test_provisional_revenue_never_changes_a_prediction(spark, odd_dir, tmp_path
     assert_same_rows(after, before)
 
 
+def test_a_report_of_recent_days_is_part_of_the_whole_one(spark, sample_dir, result):
+    recent = revenue_report(spark, sample_dir, period=Period(first=day(-9)))
+    whole = result("revenue_report")
+    pd.testing.assert_frame_equal(recent.toArrow().to_pandas(), whole[whole.date >= day(-9)])
+
+
 def test_the_rollup_totals_and_ranks_the_report(result, query):
     days = result("revenue_report").merge(query(REPORT_INPUTS)[[*PUBLISHER_DAY, "is_estimated"]])
     months = (

@@ -37,6 +37,14 @@ def test_the_full_search_tries_every_value_and_no_setting_twice():
         assert {getattr(settings, name) for settings in trials.values()} == set(values)
 
 
+def test_equal_work_draws_fewer_large_forests_than_a_uniform_search():
+    weighted, uniform = (
+        sum(settings.num_parallel_tree for settings in search.sample_trials().values())
+        for search in (Search(), Search(equal_work=False))
+    )
+    assert 2 * weighted < uniform
+
+
 def test_the_lower_trial_id_wins_a_tie(spark):
     trials = frame(
         spark,

@@ -24,6 +24,13 @@ def test_a_reader_keeps_its_rows_when_the_table_is_replaced(spark, warehouse):
     assert warehouse.version("t") == 2 and warehouse.properties("t") == {}
 
 
+def test_a_reader_sees_what_another_process_has_written_since(spark, warehouse):
+    assert not warehouse.exists("t")
+    for value in (1, 2):
+        Warehouse(spark, warehouse.root).replace("t", frame(spark, value=[value]))
+    assert values(warehouse.read("t")) == [2]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("t", frame(spark, value=[1]))
     breaks = F.when(F.col("id") == 99, F.raise_error("stopped")).otherwise(F.col("id"))
