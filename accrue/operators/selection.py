@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accrue.functions.measures import audience_share, retained_revenue, unit_rate
+from accrue.operators.series import by_series
 from accrue.periods import ALL_DAYS, Period
 from accrue.sources.schemas import AGE_COLUMNS, MATURE_AGE_COLUMNS, PUBLISHER, PUBLISHER_DAY
 
@@ -81,6 +82,11 @@ def tvv_points(metrics: DataFrame, period: Period) -> DataFrame:
     return paid.select(*PUBLISHER_DAY, "tvv").distinct()
 
 
+def tvv_series(metrics: DataFrame, period: Period) -> DataFrame:
+    """The same points, partitioned by publisher for the windows that follow."""
+    return by_series(tvv_points(metrics, period))
+
+
 def tvv_outcomes(metrics: DataFrame, period: Period) -> DataFrame:
     """``actual_tvv`` wherever it is defined, zero and negative too: what forecasts are held to."""
     days = publisher_days(metrics, period, F.col("revenue_cad").isNotNull())

@@ -57,6 +57,17 @@ class Series:
 TVV = Series()
 
 
+def by_series(rows: DataFrame, series: Series = TVV) -> DataFrame:
+    """The distinct rows, partitioned by series, for one shuffle instead of two.
+
+    Each task first folds its rows into a set per series, so copies never reach the shuffle. Apart
+    from copies there must be one row per series and day, which bounds the sets by the calendar.
+    """
+    others = [name for name in rows.columns if name not in series.keys]
+    sets = rows.groupBy(*series.keys).agg(F.collect_set(F.struct(*others)).alias("_days"))
+    return sets.select(*series.keys, F.inline("_days"))
+
+
 def cap_history(points: DataFrame, days: int, series: Series = TVV) -> DataFrame:
     """Keep the ``days`` calendar days that end at each series' last row."""
     age = F.datediff(F.max("date").over(series.whole()), "date")

@@ -13,6 +13,8 @@ from accrue.functions.statistics import varies
 from accrue.operators.series import TVV, Series, values_in_order
 
 MIN_AUTOREGRESSION_PAIRS = 10
+# A slope of 1 does not settle, even where float noise leaves it a last digit short.
+SETTLING_SLOPE = 1 - 1e-12
 SMOOTHING_WEIGHTS = tuple(step / 20 for step in range(1, 21))
 TIED_SQUARED_ERROR = 1e-9
 
@@ -53,7 +55,7 @@ def autoregression(points: DataFrame, dates: Column, series: Series = TVV) -> Da
     """
     value, earlier = F.col(series.value), F.col("earlier")
     slope = F.when(varies(earlier), F.try_divide(F.covar_pop(value, earlier), F.var_pop(earlier)))
-    is_usable = (F.count(earlier) >= MIN_AUTOREGRESSION_PAIRS) & (F.abs(slope) < 1)
+    is_usable = (F.count(earlier) >= MIN_AUTOREGRESSION_PAIRS) & (F.abs(slope) < SETTLING_SLOPE)
     intercept = F.regr_avgy(value, earlier) - slope * F.avg(earlier)
     models = (
         points.withColumn("earlier", series.days_earlier(1))

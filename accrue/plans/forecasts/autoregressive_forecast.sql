@@ -3,7 +3,8 @@ WITH models AS (
            min(y.age) AS last_age,
            arg_max(y.tvv, y.date) AS level,
            count(x.tvv) AS pairs,
-           pairs >= 10 AND min(x.tvv) < max(x.tvv) AND abs(regr_slope(y.tvv, x.tvv)) < 1 AS fits,
+           pairs >= 10 AND min(x.tvv) < max(x.tvv)
+               AND abs(regr_slope(y.tvv, x.tvv)) < 1 - 1e-12 AS fits,
            if(fits, regr_intercept(y.tvv, x.tvv), 0) AS intercept,
            if(fits, regr_slope(y.tvv, x.tvv), 1) AS slope
     FROM model_points y

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from accrue.functions.statistics import mean_absolute_error, root_mean_squared_error
 from accrue.operators.evaluation import forecast_errors
 from accrue.operators.reshaping import aggregate_each
-from accrue.operators.selection import tvv_outcomes, tvv_points
+from accrue.operators.selection import tvv_outcomes, tvv_points, tvv_series
 from accrue.operators.series import TVV
 from accrue.operators.simple_forecasts import last_points
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
@@ -49,7 +49,7 @@ def rolling_baseline_backtest(
                 mean_absolute_error(F.col(name), F.col("tvv")).alias("mae"),
                 root_mean_squared_error(F.col(name), F.col("tvv")).alias("rmse"),
             ]
-    points = tvv_points(read_metrics(spark, source_dir), calendar.settled)
+    points = tvv_series(read_metrics(spark, source_dir), calendar.settled)
     replayed = points.withColumns({"month": F.trunc("date", "month"), **forecasts})
     errors = aggregate_each(replayed, "rule", scores, by=["month"])
     return errors.where(F.col("pairs") > 0).drop("rule")
@@ -68,7 +68,7 @@ def approx_error_bands(
     ]
     sketched = F.percentile_approx("ratio", list(BAND_QUANTILES.values()), accuracy=5000)
     return (
-        tvv_points(read_metrics(spark, source_dir), calendar.settled)
+        tvv_series(read_metrics(spark, source_dir), calendar.settled)
         .select(F.array(*ratios).alias("ratios"))
         .select(F.inline("ratios"))
         .where(F.col("ratio").isNotNull())

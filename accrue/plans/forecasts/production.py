@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from accrue.operators.arima import STANDARD, ForecastOptions, fit_auto_arima, forecast
 from accrue.operators.report import impute_lagged_metric
-from accrue.operators.selection import tvv_points
+from accrue.operators.selection import tvv_points, tvv_series
 from accrue.operators.series import QUARTER_DAYS, TVV, cap_history
 from accrue.operators.simple_forecasts import autoregression, exponential_smoothing, random_walk
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
@@ -23,7 +23,7 @@ def store_tvv_models(
     metrics: DataFrame, calendar: RunCalendar, warehouse: Warehouse, name: str = TVV_MODELS
 ) -> DataFrame:
     """Fit a model for each publisher with a recent point, and replace the stored models."""
-    warehouse.replace(name, fit_auto_arima(tvv_points(metrics, calendar.forecast_history)))
+    warehouse.replace(name, fit_auto_arima(tvv_series(metrics, calendar.forecast_history)))
     return warehouse.read(name)
 
 
@@ -57,7 +57,7 @@ def tvv_imputed_series(
 ) -> DataFrame:
     """Each publisher's whole TVV history as observed, followed by the forecast days."""
     metrics = read_metrics(spark, source_dir)
-    models = fit_auto_arima(tvv_points(metrics, calendar.forecast_history))
+    models = fit_auto_arima(tvv_series(metrics, calendar.forecast_history))
     series = impute_lagged_metric(metrics, models, calendar)
     return series.select(*PUBLISHER_DAY, "tvv", "is_imputed")
 
@@ -67,7 +67,7 @@ def tvv_quarterly_forecast(
 ) -> DataFrame:
     """The lagged days' TVV from models of all history that know the quarterly cycle."""
     is_current = F.bool_or(calendar.forecast_history.holds()).over(TVV.whole())
-    points = tvv_points(read_metrics(spark, source_dir), calendar.settled)
+    points = tvv_series(read_metrics(spark, source_dir), calendar.settled)
     models = fit_auto_arima(
         points.withColumn("is_current", is_current).where("is_current"),
         ForecastOptions(history_days=None, seasonal_period=QUARTER_DAYS),
@@ -85,7 +85,7 @@ def random_walk_forecast(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The last point carried over the lagged days, with 90% intervals."""
-    points = tvv_points(read_metrics(spark, source_dir), calendar.forecast_history)
+    points = tvv_series(read_metrics(spark, source_dir), calendar.forecast_history)
     return random_walk(cap_history(points, STANDARD.history_days), calendar.lagged.days())
 
 
@@ -93,7 +93,7 @@ def autoregressive_forecast(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The lagged days' TVV from a line fitted to each publisher's pairs of consecutive points."""
-    points = tvv_points(read_metrics(spark, source_dir), calendar.forecast_history)
+    points = tvv_series(read_metrics(spark, source_dir), calendar.forecast_history)
     return autoregression(cap_history(points, STANDARD.history_days), calendar.lagged.days())
 
 

@@ -20,7 +20,7 @@ from accrue.operators.evaluation import evaluate, regression_metrics, standing
 from accrue.operators.forest import PREDICTION, PRODUCTION, Forest, ForestSettings
 from accrue.operators.ordering import exact_medians
 from accrue.operators.reshaping import side_by_side, stacked
-from accrue.operators.selection import REVENUE, feature_rows, tvv_points
+from accrue.operators.selection import REVENUE, feature_rows, tvv_series
 from accrue.operators.training import TrainingSet, train_test_split
 from accrue.operators.tuning import CANDIDATES
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
@@ -121,7 +121,7 @@ def imputation_error_propagation(
     metrics, earlier = read_metrics(spark, source_dir), calendar.held_back()
     models, forest = together(
         spark,
-        lambda: snapshot(fit_auto_arima(tvv_points(metrics, earlier.forecast_history))),
+        lambda: snapshot(fit_auto_arima(tvv_series(metrics, earlier.forecast_history))),
         lambda: Forest.fit(TrainingSet.of(snapshot(feature_rows(metrics, earlier.training)))),
     )
     forecasts = forecast(models, earlier.lagged.days()).select(*PUBLISHER_DAY, "forecast_value")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from accrue.functions.measures import guarded_unit_rate
 from accrue.operators.arima import STANDARD, prepare_series
-from accrue.operators.selection import REVENUE, publisher_days, tvv_points
+from accrue.operators.selection import REVENUE, tvv_series, with_measures
 from accrue.operators.series import (
     TVV,
     adjust_steps,
+    by_series,
     cap_history,
     clean_spikes,
     daily_grid,
@@ -31,11 +32,11 @@ def tvv_daily_grid(
 ) -> DataFrame:
     """The calendar days that each model spans, each a ``point``, ``masked`` or ``absent``."""
     tvv = guarded_unit_rate(F.col(REVENUE), F.col("topsnap_views"))
-    days = publisher_days(read_metrics(spark, source_dir), calendar.forecast_history)
+    days = with_measures(read_metrics(spark, source_dir).where(calendar.forecast_history.holds()))
     point_date = F.when(F.col("tvv").isNotNull(), F.col("date"))
     first, last = F.min(point_date).over(TVV.whole()), F.max(point_date).over(TVV.whole())
     spanned = (
-        days.select(*PUBLISHER_DAY, tvv.alias("tvv"))
+        by_series(days.select(*PUBLISHER_DAY, tvv.alias("tvv")))
         .withColumn("is_spanned", F.col("date").between(first, last))
         .where("is_spanned")
     )
@@ -52,14 +53,14 @@ def tvv_gap_interpolation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Every day from a publisher's first point to its last, with gaps filled linearly."""
-    return interpolate_gaps(tvv_points(read_metrics(spark, source_dir), calendar.settled))
+    return interpolate_gaps(tvv_series(read_metrics(spark, source_dir), calendar.settled))
 
 
 def tvv_spike_cleaning(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Every point before and after isolated spikes and dips are replaced by the local level."""
-    points = tvv_points(read_metrics(spark, source_dir), calendar.settled)
+    points = tvv_series(read_metrics(spark, source_dir), calendar.settled)
     return clean_spikes(points.withColumn("observed", F.col("tvv"))).select(
         *PUBLISHER_DAY,
         F.col("observed").alias("tvv"),
@@ -73,7 +74,7 @@ def tvv_step_adjustment(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The lasting level shifts among the cleaned points, and each point at today's level."""
-    cleaned = clean_spikes(tvv_points(read_metrics(spark, source_dir), calendar.settled))
+    cleaned = clean_spikes(tvv_series(read_metrics(spark, source_dir), calendar.settled))
     return adjust_steps(cleaned.withColumn("cleaned_tvv", F.col("tvv"))).select(
         *PUBLISHER_DAY, "cleaned_tvv", "is_step", "step_size", F.col("tvv").alias("adjusted_tvv")
     )
@@ -107,7 +108,7 @@ def tvv_series_preparation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The very series that the production models learn from, next to the raw points."""
-    points = tvv_points(read_metrics(spark, source_dir), calendar.forecast_history)
+    points = tvv_series(read_metrics(spark, source_dir), calendar.forecast_history)
     return (
         prepare_series(points)
         .select(

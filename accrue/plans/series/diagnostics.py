@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from accrue.functions.statistics import correlation, differences, differencing_order, kpss, varies
 from accrue.operators.day_effects import day_effects
 from accrue.operators.reshaping import aggregate_each
-from accrue.operators.selection import positive, publisher_days, tvv_points
-from accrue.operators.series import TVV, values_in_order
+from accrue.operators.selection import positive, tvv_points, tvv_series
+from accrue.operators.series import TVV, by_series, values_in_order
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
-from accrue.sources.schemas import PUBLISHER
+from accrue.sources.schemas import PUBLISHER, PUBLISHER_DAY
 from accrue.sources.tables import read_metrics
 
 AUTOCORRELATION_LAGS = (1, 2, 3, 7, 14, 28, 91)
@@ -39,7 +39,7 @@ def tvv_autocorrelation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Per publisher and lag, the correlation between points exactly that many days apart."""
-    points = tvv_points(read_metrics(spark, source_dir), calendar.settled).withColumns(
+    points = tvv_series(read_metrics(spark, source_dir), calendar.settled).withColumns(
         {f"lag_{lag}": TVV.days_earlier(lag) for lag in AUTOCORRELATION_LAGS}
     )
     by_lag = {
@@ -61,7 +61,7 @@ def tvv_trend_profile(
         return F.when(varies(F.col("tvv")), figure).when(F.count("*") > 1, 0.0)
 
     return (
-        tvv_points(read_metrics(spark, source_dir), calendar.settled)
+        tvv_series(read_metrics(spark, source_dir), calendar.settled)
         .groupBy(PUBLISHER, F.trunc("date", "quarter").alias("quarter_start"))
         .agg(
             F.count("*").alias("points"),
@@ -88,7 +88,7 @@ def approx_tvv_quantiles(
     """Monthly quantiles of all publishers' points, from sketches of bounded size."""
     sketched = F.percentile_approx("tvv", list(TRACKED_QUANTILES.values()), accuracy=2000)
     return (
-        tvv_points(read_metrics(spark, source_dir), calendar.settled)
+        tvv_series(read_metrics(spark, source_dir), calendar.settled)
         .groupBy(F.trunc("date", "month").alias("month"))
         .agg(F.count("*").alias("points"), sketched.alias("quantiles"))
         .withColumns({name: F.col("quantiles")[at] for at, name in enumerate(TRACKED_QUANTILES)})
@@ -103,13 +103,16 @@ def imputation_share(
     limit: float = IMPUTATION_LIMIT,
 ) -> DataFrame:
     """Per publisher, the share of forecast days in its recent series, against a ``limit``."""
-    is_observed = calendar.training.holds() & F.col("revenue_cad").isNotNull()
-    is_point = calendar.forecast_history.holds() & positive("revenue_cad")
-    is_relevant = positive("topsnap_views") & (is_observed | is_point)
+    flags = {
+        "is_observed": calendar.training.holds() & F.col("revenue_cad").isNotNull(),
+        "is_point": calendar.forecast_history.holds() & positive("revenue_cad"),
+    }
+    is_observed, is_point = map(F.col, flags)
+    days = read_metrics(spark, source_dir).where(positive("topsnap_views")).withColumns(flags)
     imputed = F.when(F.bool_or(is_point), calendar.lag_days).otherwise(0)
     share = F.col("imputed_days") / (F.col("observed_days") + F.col("imputed_days"))
     return (
-        publisher_days(read_metrics(spark, source_dir), where=is_relevant)
+        by_series(days.where(is_observed | is_point).select(*PUBLISHER_DAY, *flags))
         .groupBy(PUBLISHER)
         .agg(
             F.count_if(is_observed).alias("observed_days"),

@@ -37,6 +37,7 @@ def like_a_cluster(spark) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2",
     }
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -17,13 +17,16 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 SHUFFLES = {
     "tvv_stationarity": 1,
     "exponential_smoothing_forecast": 1,
-    "tvv_series_preparation": 2,
-    "tvv_quarterly_forecast": 2,
-    "tvv_autocorrelation": 2,
-    "random_walk_forecast": 2,
+    "tvv_daily_grid": 1,
+    "tvv_series_preparation": 1,
+    "tvv_quarterly_forecast": 1,
+    "tvv_autocorrelation": 1,
+    "tvv_trend_profile": 1,
+    "imputation_share": 1,
+    "random_walk_forecast": 1,
     "estimate_replay": 2,
     "revenue_completion_curve": 2,
-    "rolling_baseline_backtest": 3,
+    "rolling_baseline_backtest": 2,
     "lookup_coverage": 3,
     "enriched_actuals": 4,
     "proceeds_reconciliation": 4,
