@@ -17,7 +17,7 @@ from accrue.functions.statistics import (
 )
 from accrue.operators.forest import PREDICTION
 from accrue.operators.ordering import exact_medians, running_totals
-from accrue.operators.reshaping import aggregate_each
+from accrue.operators.reshaping import aggregate_each, with_every
 from accrue.operators.selection import REVENUE
 from accrue.operators.training import TrainingSet
 from accrue.sources.schemas import PUBLISHER_DAY
@@ -77,20 +77,18 @@ def distribution_shift(rows: DataFrame, features: Sequence[str], is_new: Column)
     )
     amounts = {"old_up_to": F.col("old"), "new_up_to": F.col("new")}
     old_share, new_share = (F.try_divide(name, f"{name}_total") for name in amounts)
-
-    def figures(feature: str) -> list[Column]:
-        is_own = F.col("feature") == feature
-        old, new = F.when(is_own, F.col("old")), F.when(is_own, F.col("new"))
-        return [
-            total(old).alias("old_rows"),
-            total(new).alias("new_rows"),
-            F.try_divide(F.sum(old * value), F.sum(old)).alias("old_mean"),
-            F.try_divide(F.sum(new * value), F.sum(new)).alias("new_mean"),
-            F.max(F.when(is_own, F.abs(old_share - new_share))).alias("ks_distance"),
-        ]
-
-    cumulative = running_totals(counts, ["feature"], ["value"], amounts)
-    return aggregate_each(cumulative, "feature", {name: figures(name) for name in features})
+    shifts = (
+        running_totals(counts, ["feature"], ["value"], amounts)
+        .groupBy("feature")
+        .agg(
+            F.sum("old").alias("old_rows"),
+            F.sum("new").alias("new_rows"),
+            F.try_divide(F.sum(F.col("old") * value), F.sum("old")).alias("old_mean"),
+            F.try_divide(F.sum(F.col("new") * value), F.sum("new")).alias("new_mean"),
+            F.max(F.abs(old_share - new_share)).alias("ks_distance"),
+        )
+    )
+    return with_every(shifts, "feature", features, counts=["old_rows", "new_rows"])
 
 
 def regression_metrics(prediction: Column, actual: Column) -> list[Column]:

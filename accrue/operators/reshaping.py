@@ -28,3 +28,26 @@ def aggregate_each(
     """
     each = [F.struct(F.lit(case).alias(name), *figures) for case, figures in cases.items()]
     return rows.groupBy(*by).agg(F.array(*each).alias("cases")).select(*by, F.inline("cases"))
+
+
+def one_row_each(
+    rows: DataFrame, name: str, cases: Mapping[str | int, Column], kept: Sequence[str]
+) -> DataFrame:
+    """Repeat the ``kept`` columns for every case, with the case as ``name`` and its ``value``.
+
+    For many cases, grouping these rows beats ``aggregate_each``, whose generated code would grow
+    too large for the JVM to compile. Partial aggregation undoes the repetition before any shuffle.
+    """
+    each = [
+        F.struct(F.lit(case).alias(name), value.cast("double").alias("value"))
+        for case, value in cases.items()
+    ]
+    return rows.select(*kept, F.array(*each).alias("cases")).select(*kept, F.inline("cases"))
+
+
+def with_every(
+    rows: DataFrame, name: str, cases: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """Add a row for each case that is absent from the column ``name``, with 0 in its ``counts``."""
+    every = rows.sparkSession.range(1).select(F.explode(F.lit(list(cases))).alias(name))
+    return every.join(rows, name, "left").fillna(0, list(counts))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accrue.sources.schemas import PUBLISHER, PUBLISHER_DAY
 from accrue.sources.warehouse import Warehouse
 
 VERSION = ["reported_at", "update_id"]
@@ -67,6 +68,37 @@ def apply_updates(extract: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     return merge_versions(versions, keys)
 
 
+def known_states(
+    versions: DataFrame, values: Sequence[str], first_seen: Column, mornings: int
+) -> DataFrame:
+    """What each publisher-day looked like on a run of ``mornings``, which are numbered from 0.
+
+    ``first_seen`` is the first morning that knows a version. A row holds the ``values`` that were
+    current from morning ``since`` up to, not with, morning ``until``, and the ``final`` ones. Its
+    ``previous`` is the ``since`` of the row before. Versions are reduced to one per morning before
+    the windows, so it does not matter how often a day was updated.
+    """
+    since = F.least(F.greatest(first_seen, F.lit(0)), F.lit(mornings))
+    in_order = Window.partitionBy(*PUBLISHER_DAY).orderBy("since")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        versions.groupBy(*PUBLISHER_DAY, since.alias("since"))
+        .agg(F.max(F.struct(*VERSION, *values)).alias("state"))
+        # Partitioned by publisher alone, the rows also serve windows across its days.
+        .repartition(PUBLISHER)
+        .withColumns(
+            {
+                "previous": F.lag("since").over(in_order),
+                "until": F.lead("since", default=mornings).over(in_order),
+                "final": F.max("state").over(whole),
+                "state": F.max("state").over(in_order),
+            }
+        )
+        .withColumns({name: F.col("state")[name] for name in values})
+        .drop("state")
+    )
+
+
 def days_of(rows: DataFrame, column: str = "date") -> list[date]:
     """The distinct days of some rows, a list that the calendar bounds."""
     return sorted(day for (day,) in rows.select(column).distinct().collect())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from accrue.functions.statistics import correlation
 from accrue.operators.encoding import NUMERIC_FEATURES
 from accrue.operators.evaluation import distribution_shift
-from accrue.operators.reshaping import aggregate_each
+from accrue.operators.reshaping import aggregate_each, one_row_each, with_every
 from accrue.operators.selection import REVENUE, usable_days
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
 from accrue.sources.schemas import AGE_COLUMNS, PUBLISHER
@@ -34,7 +34,8 @@ def feature_correlation(
     """Each candidate feature's correlation with retained revenue, all publishers pooled."""
     days = usable_days(read_metrics(spark, source_dir), calendar.training)
     numbers = days.withColumn("date", F.unix_date("date"))
-    return _correlations(numbers, CANDIDATE_FEATURES, by=[], min_pairs=2)
+    found = _correlations(numbers, CANDIDATE_FEATURES, by=[], min_pairs=2)
+    return with_every(found, "feature", CANDIDATE_FEATURES, counts=["pairs"])
 
 
 def publisher_feature_correlation(
@@ -42,7 +43,7 @@ def publisher_feature_correlation(
 ) -> DataFrame:
     """Each feature's correlation with revenue within a publisher, where size cannot explain it."""
     days = usable_days(read_metrics(spark, source_dir), calendar.training)
-    return _correlations(days, NUMERIC_FEATURES, by=[PUBLISHER], min_pairs=3)
+    return _correlations(days.repartition(PUBLISHER), NUMERIC_FEATURES, by=[PUBLISHER], min_pairs=3)
 
 
 def feature_drift(
@@ -77,11 +78,8 @@ def approx_feature_bins(
 def _correlations(
     days: DataFrame, features: Sequence[str], by: Sequence[str], min_pairs: int
 ) -> DataFrame:
-    figures = {
-        feature: [
-            F.count(feature).alias("pairs"),
-            correlation(F.col(feature), F.col(REVENUE), min_pairs).alias("correlation"),
-        ]
-        for feature in features
-    }
-    return aggregate_each(days, "feature", figures, by)
+    values = one_row_each(days, "feature", {name: F.col(name) for name in features}, [*by, REVENUE])
+    return values.groupBy(*by, "feature").agg(
+        F.count("value").alias("pairs"),
+        correlation(F.col("value"), F.col(REVENUE), min_pairs).alias("correlation"),
+    )

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accrue.functions.statistics import mean_absolute_error, root_mean_squared_error
 from accrue.operators.evaluation import forecast_errors
-from accrue.operators.reshaping import aggregate_each
+from accrue.operators.reshaping import one_row_each
 from accrue.operators.selection import tvv_outcomes, tvv_points, tvv_series
 from accrue.operators.series import TVV
 from accrue.operators.simple_forecasts import last_points
@@ -37,41 +36,31 @@ def rolling_baseline_backtest(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Monthly errors of three simple rules that forecast every point from one to three days out."""
-    forecasts, scores = {}, {}
-    for horizon in range(1, calendar.lag_days + 1):
-        for method, rule in _simple_rules(horizon).items():
-            name = f"{method}_{horizon}"
-            forecasts[name] = rule
-            scores[name] = [
-                F.lit(method).alias("method"),
-                F.lit(horizon).alias("horizon"),
-                F.count(name).alias("pairs"),
-                mean_absolute_error(F.col(name), F.col("tvv")).alias("mae"),
-                root_mean_squared_error(F.col(name), F.col("tvv")).alias("rmse"),
-            ]
-    points = tvv_series(read_metrics(spark, source_dir), calendar.settled)
-    replayed = points.withColumns({"month": F.trunc("date", "month"), **forecasts})
-    errors = aggregate_each(replayed, "rule", scores, by=["month"])
-    return errors.where(F.col("pairs") > 0).drop("rule")
+    forecasts = [
+        F.struct(F.lit(method).alias("method"), F.lit(days).alias("horizon"), rule.alias("value"))
+        for days in range(1, calendar.lag_days + 1)
+        for method, rule in _simple_rules(days).items()
+    ]
+    pairs = (
+        tvv_series(read_metrics(spark, source_dir), calendar.settled)
+        .withColumns({"month": F.trunc("date", "month"), "forecasts": F.array(*forecasts)})
+        .select("month", "tvv", F.inline("forecasts"))
+        .dropna()
+    )
+    return forecast_errors(pairs, ["month", "method", "horizon"], "value", "tvv").drop("mse")
 
 
 def approx_error_bands(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Per horizon, the factors by which 90% of all points differ from the point that far back."""
-    ratios = [
-        F.struct(
-            F.lit(horizon).alias("horizon"),
-            F.try_divide("tvv", TVV.days_earlier(horizon)).alias("ratio"),
-        )
-        for horizon in range(1, calendar.lag_days + 1)
-    ]
-    sketched = F.percentile_approx("ratio", list(BAND_QUANTILES.values()), accuracy=5000)
+    points = tvv_series(read_metrics(spark, source_dir), calendar.settled)
+    horizons = range(1, calendar.lag_days + 1)
+    ratios = {days: F.try_divide("tvv", TVV.days_earlier(days)) for days in horizons}
+    sketched = F.percentile_approx("value", list(BAND_QUANTILES.values()), accuracy=5000)
     return (
-        tvv_series(read_metrics(spark, source_dir), calendar.settled)
-        .select(F.array(*ratios).alias("ratios"))
-        .select(F.inline("ratios"))
-        .where(F.col("ratio").isNotNull())
+        one_row_each(points, "horizon", ratios, [])
+        .dropna()
         .groupBy("horizon")
         .agg(F.count("*").alias("pairs"), sketched.alias("quantiles"))
         .withColumns({name: F.col("quantiles")[at] for at, name in enumerate(BAND_QUANTILES)})

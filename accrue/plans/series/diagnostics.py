@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from accrue.functions.statistics import correlation, differences, differencing_order, kpss, varies
 from accrue.operators.day_effects import day_effects
-from accrue.operators.reshaping import aggregate_each
+from accrue.operators.reshaping import one_row_each
 from accrue.operators.selection import positive, tvv_points, tvv_series
 from accrue.operators.series import TVV, by_series, values_in_order
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
@@ -39,17 +39,16 @@ def tvv_autocorrelation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Per publisher and lag, the correlation between points exactly that many days apart."""
-    points = tvv_series(read_metrics(spark, source_dir), calendar.settled).withColumns(
-        {f"lag_{lag}": TVV.days_earlier(lag) for lag in AUTOCORRELATION_LAGS}
+    points = tvv_series(read_metrics(spark, source_dir), calendar.settled)
+    earlier = {lag: TVV.days_earlier(lag) for lag in AUTOCORRELATION_LAGS}
+    return (
+        one_row_each(points, "lag_days", earlier, [PUBLISHER, "tvv"])
+        .groupBy(PUBLISHER, "lag_days")
+        .agg(
+            F.count("value").alias("pairs"),
+            correlation(F.col("value"), F.col("tvv"), min_pairs=3).alias("correlation"),
+        )
     )
-    by_lag = {
-        lag: [
-            F.count(f"lag_{lag}").alias("pairs"),
-            correlation(F.col(f"lag_{lag}"), F.col("tvv"), min_pairs=3).alias("correlation"),
-        ]
-        for lag in AUTOCORRELATION_LAGS
-    }
-    return aggregate_each(points, "lag_days", by_lag, by=[PUBLISHER])
 
 
 def tvv_trend_profile(

@@ -9,9 +9,15 @@ from accrue.functions.literals import day_is_among
 from accrue.functions.measures import retained_revenue
 from accrue.functions.statistics import total
 from accrue.operators.ordering import with_previous
-from accrue.operators.reshaping import aggregate_each
 from accrue.operators.selection import positive
-from accrue.operators.versions import VERSION, days_of, extract_versions, keyed, update_versions
+from accrue.operators.versions import (
+    VERSION,
+    days_of,
+    extract_versions,
+    keyed,
+    known_states,
+    update_versions,
+)
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
 from accrue.sources.schemas import METRIC_UPDATES, PUBLISHER, PUBLISHER_DAY
 from accrue.sources.tables import read_metrics, read_table
@@ -48,31 +54,24 @@ def revenue_completion_curve(
     max_age_days: int = 14,
 ) -> DataFrame:
     """For each date, the share of its final revenue that was known on each following morning."""
-    revenue, version = retained_revenue(F.col("revenue_cad")), F.struct(*VERSION)
-    arrival_age = F.datediff(F.col("received_at").cast("date"), "date")
-    # Ages are columns until the end, so no update is repeated or reaches a window.
-    known = {age: f"known_{age}" for age in range(1, max_age_days + 1)}
-    days = (
-        _fully_watched(read_table(spark, source_dir, METRIC_UPDATES), calendar)
-        .groupBy(*PUBLISHER_DAY)
+    updates = _fully_watched(read_table(spark, source_dir, METRIC_UPDATES), calendar)
+    # Morning 0 is the one after the date, when it is one day old.
+    first_seen = F.datediff(F.col("received_at").cast("date"), "date")
+    # A day's first state also stands for the mornings before it, on which nothing was known.
+    start = F.when(F.isnull("previous"), 0).otherwise(F.col("since"))
+    known = F.when(F.col("age_days") > F.col("since"), F.col("revenue_cad"))
+    return (
+        known_states(updates, ["revenue_cad"], first_seen, max_age_days)
+        .where(start < F.col("until"))
+        .withColumn("age_days", F.explode(F.sequence(start + 1, "until")))
+        .groupBy("date", "age_days")
         .agg(
-            F.max_by(revenue, version).alias("final"),
-            *[
-                F.max_by(revenue, F.when(arrival_age < age, version)).alias(name)
-                for age, name in known.items()
-            ],
+            F.count_if(known > 0).alias("paid_publishers"),
+            total(retained_revenue(known)).alias("known_revenue_cad"),
+            total(retained_revenue(F.col("final.revenue_cad"))).alias("final_revenue_cad"),
         )
+        .withColumn("completion", F.try_divide("known_revenue_cad", "final_revenue_cad"))
     )
-    by_age = {
-        age: [
-            F.count_if(positive(name)).alias("paid_publishers"),
-            total(F.col(name)).alias("known_revenue_cad"),
-            total(F.col("final")).alias("final_revenue_cad"),
-        ]
-        for age, name in known.items()
-    }
-    curve = aggregate_each(days, "age_days", by_age, by=["date"])
-    return curve.withColumn("completion", F.try_divide("known_revenue_cad", "final_revenue_cad"))
 
 
 def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:

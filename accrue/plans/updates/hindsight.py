@@ -11,7 +11,7 @@ from accrue.operators.forest import PREDICTION
 from accrue.operators.report import lagged_days
 from accrue.operators.reshaping import aggregate_each
 from accrue.operators.selection import has_audience, is_paid, positive
-from accrue.operators.versions import VERSION, extract_versions, keyed, latest
+from accrue.operators.versions import VERSION, keyed, known_states, latest
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
 from accrue.plans.forests.finalists import load_production_models, store_production_models
 from accrue.sources.schemas import METRIC_UPDATES, PUBLISHER, PUBLISHER_DAY
@@ -63,8 +63,12 @@ def estimate_replay(
     Each run estimates its lagged days from the TVV of the publisher's latest paid day before them,
     the ``basis_date``. A state is repeated only for the runs that it can serve, not for all runs.
     """
-    updates = read_table(spark, source_dir, METRIC_UPDATES)
-    states = _known_states(read_metrics(spark, source_dir), updates, calendar, runs)
+    updates = keyed(read_table(spark, source_dir, METRIC_UPDATES), PUBLISHER_DAY)
+    versions = updates.unionByName(read_metrics(spark, source_dir), allowMissingColumns=True)
+    next_run = F.datediff(F.col("received_at").cast("date"), F.lit(calendar.run_date)) + 1
+    first_seen = F.coalesce(next_run, F.lit(0))
+    states = known_states(versions, ["topsnap_views", "revenue_cad"], first_seen, runs)
+
     views, run = F.col("topsnap_views"), F.col("run")
     lagged_from = F.datediff("date", F.lit(calendar.run_date)) + 1
     settled_from = lagged_from + calendar.lag_days
@@ -93,39 +97,6 @@ def estimate_replay(
             views.alias("known_views"),
             F.col("basis.date").alias("basis_date"),
             rate_to_amount(F.col("basis.tvv"), views).alias("estimated_revenue_cad"),
-            retained_revenue(F.col("final_revenue_cad")).alias("final_revenue_cad"),
-        )
-    )
-
-
-def _known_states(
-    metrics: DataFrame, updates: DataFrame, calendar: RunCalendar, runs: int
-) -> DataFrame:
-    """What each publisher-day looked like to the runs from ``since`` up to, not with, ``until``.
-
-    Runs are numbered from 0. Updates are first reduced to one per publisher-day and run, so the
-    windows see at most one row per run, however often a day was updated.
-    """
-    next_run = F.datediff(F.col("received_at").cast("date"), F.lit(calendar.run_date)) + 1
-    since = F.least(F.greatest(next_run, F.lit(0)), F.lit(runs))
-    state = F.struct(*VERSION, "topsnap_views", "revenue_cad").alias("state")
-    extracted = extract_versions(metrics).select(*PUBLISHER_DAY, F.lit(0).alias("since"), state)
-    arrived = keyed(updates, PUBLISHER_DAY).select(*PUBLISHER_DAY, since.alias("since"), state)
-
-    by_run = Window.partitionBy(*PUBLISHER_DAY).orderBy("since")
-    all_runs = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        extracted.unionByName(arrived)
-        .groupBy(*PUBLISHER_DAY, "since")
-        .agg(F.max("state").alias("state"))
-        .repartition(PUBLISHER)
-        .select(
-            *PUBLISHER_DAY,
-            "since",
-            F.lead("since", default=runs).over(by_run).alias("until"),
-            F.max("state").over(by_run).alias("known"),
-            F.max("state").over(all_runs).revenue_cad.alias("final_revenue_cad"),
+            retained_revenue(F.col("final.revenue_cad")).alias("final_revenue_cad"),
         )
-        .select("*", "known.topsnap_views", "known.revenue_cad")
-        .drop("known")
     )
