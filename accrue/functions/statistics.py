@@ -37,15 +37,18 @@ def correlation(x: Column, y: Column, min_pairs: int = 2) -> Column:
 
 
 def mean_absolute_error(estimate: Column, actual: Column) -> Column:
+    """Aggregate over the rows that have both values."""
     return F.avg(F.abs(estimate - actual))
 
 
 def mean_squared_error(estimate: Column, actual: Column) -> Column:
+    """Aggregate over the rows that have both values."""
     error = estimate - actual
     return F.avg(error * error)
 
 
 def root_mean_squared_error(estimate: Column, actual: Column) -> Column:
+    """Aggregate over the rows that have both values."""
     # Equal errors would otherwise leave it a last digit short of their mean absolute error.
     return F.greatest(
         F.sqrt(mean_squared_error(estimate, actual)), mean_absolute_error(estimate, actual)

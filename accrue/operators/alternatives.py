@@ -17,6 +17,7 @@ from accrue.runtime import snapshot
 
 
 def rival_families(seed: int = DEFAULT_SEED) -> dict[str, Estimator]:
+    """Unfitted regressors by the name of their family."""
     return {
         "linear": LinearRegression(regParam=1e-6, solver="normal"),
         "single_tree": DecisionTreeRegressor(maxDepth=10, maxBins=128, seed=seed),

@@ -59,12 +59,14 @@ class _DayVectors:
         self.size = (max(dates) - self.first).days + 1
 
     def vector(self, numbers: list[tuple[date, float]]) -> np.ndarray:
+        """One number per day from the first to the last, with 0 where none is given."""
         vector = np.zeros(self.size)
         for day, number in numbers:
             vector[(day - self.first).days] = number
         return vector
 
     def look_up(self, vector: np.ndarray, day: Column) -> Column:
+        """The vector's number for each row's ``day``."""
         return array_literal(vector.tolist(), "double")[F.datediff(day, F.lit(self.first))]
 
     def sweep(

@@ -61,9 +61,11 @@ class FeatureEncoding:
         return F.coalesce(F.col(feature).cast("double"), F.lit(self.means[feature]))
 
     def numbers(self, features: Sequence[str] = FEATURES) -> Column:
+        """Several features as one array."""
         return F.array(*[self.number(feature) for feature in features])
 
     def save(self, warehouse: Warehouse, name: str) -> None:
+        """Create or replace the encoding of that name."""
         properties = {"known_publishers": self.known_publishers, "means": self.means}
         warehouse.replace(name, self.codes, properties=properties)
 

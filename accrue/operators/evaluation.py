@@ -92,6 +92,7 @@ def distribution_shift(rows: DataFrame, features: Sequence[str], is_new: Column)
 
 
 def regression_metrics(prediction: Column, actual: Column) -> list[Column]:
+    """Named aggregates: MAE, MSE, RMSE and R squared."""
     return [
         mean_absolute_error(prediction, actual).alias("mean_absolute_error"),
         mean_squared_error(prediction, actual).alias("mean_squared_error"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -65,7 +65,7 @@ PRODUCTION_NAME = "model_1"
 PRODUCTION = FINALISTS[PRODUCTION_NAME]
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class Forest:
     """A fitted forest. One that had no rows to learn from predicts 0."""
 
@@ -74,6 +74,7 @@ class Forest:
     features: tuple[str, ...]
     settings: ForestSettings
     broadcast_nodes: int = BROADCAST_NODES
+    _shipped: Broadcast | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def fit(
@@ -82,6 +83,7 @@ class Forest:
         settings: ForestSettings = PRODUCTION,
         task_rows: int = TASK_ROWS,
     ) -> Forest:
+        """Grow the trees, now, into shared scratch space."""
         rules = GrowthRules(
             seed=settings.seed,
             max_depth=settings.max_tree_depth,
@@ -117,7 +119,8 @@ class Forest:
         """
         tree_count, portions = self._portions
         if len(portions) <= 1:
-            return rows.withColumn(output, _leaf_sum(self._whole, inputs) / max(tree_count, 1))
+            self._shipped = self._shipped or broadcast_trees(self.nodes)
+            return rows.withColumn(output, _leaf_sum(self._shipped, inputs) / max(tree_count, 1))
         rows = rows.withColumn(output, F.lit(0.0))
         for first, last in portions:
             shipped = broadcast_trees(self.nodes.where(F.col("tree").between(first, last)))
@@ -126,9 +129,10 @@ class Forest:
         return rows.withColumn(output, F.col(output) / tree_count)
 
     def release(self) -> None:
-        """Free the executors of the forest. Predictions not computed by now must be asked anew."""
-        if (shipped := self.__dict__.pop("_whole", None)) is not None:
-            shipped.destroy()
+        """Drop the forest's broadcast. Call it only after its predictions have been computed."""
+        if self._shipped is not None:
+            self._shipped.destroy()
+            self._shipped = None
 
     def feature_importance(self) -> DataFrame:
         """Per feature: its splits, its share of their gain and its ``position`` by splits."""
@@ -167,6 +171,7 @@ class Forest:
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> Forest:
+        """A stored forest, ready to predict without its training data."""
         nodes, noted = warehouse.read_with_properties(name)
         encoding = FeatureEncoding.load(warehouse, noted["encoding"])
         return cls(nodes, encoding, tuple(noted["features"]), ForestSettings(**noted["settings"]))
@@ -184,12 +189,10 @@ class Forest:
             room -= size
         return len(sizes), portions
 
-    @cached_property
-    def _whole(self) -> Broadcast:
-        return broadcast_trees(self.nodes)
-
 
 def _leaf_sum(shipped: Broadcast, inputs: Column) -> Column:
+    """The sum of the leaves that ``inputs`` reach in the broadcast trees; null for null inputs."""
+
     @F.arrow_udf("double")
     def leaf_sum(batch: pa.Array) -> pa.Array:
         is_given = batch.is_valid().to_numpy(zero_copy_only=False)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, which must have the same columns."""
     return reduce(DataFrame.unionByName, tables)
 
 
@@ -35,14 +36,15 @@ def one_row_each(
 ) -> DataFrame:
     """Repeat the ``kept`` columns for every case, with the case as ``name`` and its ``value``.
 
-    For many cases, grouping these rows beats ``aggregate_each``, whose generated code would grow
-    too large for the JVM to compile. Partial aggregation undoes the repetition before any shuffle.
+    For many cases, grouping these rows beats ``aggregate_each``, whose one aggregate gets too wide
+    for whole-stage code generation. Partial aggregation undoes the repetition before any shuffle.
     """
     each = [
         F.struct(F.lit(case).alias(name), value.cast("double").alias("value"))
         for case, value in cases.items()
     ]
-    return rows.select(*kept, F.array(*each).alias("cases")).select(*kept, F.inline("cases"))
+    # Under a plain inline, Spark would build each array twice, once to see whether it is empty.
+    return rows.select(*kept, F.array(*each).alias("cases")).select(*kept, F.inline_outer("cases"))
 
 
 def with_every(

@@ -33,9 +33,11 @@ class Series:
     value: str = "tvv"
 
     def whole(self) -> WindowSpec:
+        """A frame of all of a series' rows."""
         return self.by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def so_far(self) -> WindowSpec:
+        """A frame of a series' rows up to the current one."""
         return self.by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def by_date(self) -> WindowSpec:

@@ -41,10 +41,12 @@ class Trees(NamedTuple):
 
     @classmethod
     def of(cls, nodes: pa.Table) -> "Trees":
+        """From the columns tree, node, feature, threshold and value, with rows in any order."""
         columns = [column.to_numpy() for column in nodes.columns]
         order = np.argsort(columns[0].astype(np.int64) << 32 | columns[1], kind="stable")
         tree, node, feature, threshold, value = (column[order] for column in columns)
         is_split = feature != LEAF
+        # In this order, each split's children follow all roots so far and all earlier children.
         first_child = 2 * (np.cumsum(is_split) - 1) + np.cumsum(node == 1)
         left = np.where(is_split, first_child, np.arange(len(node)))
         threshold = np.where(is_split, threshold, np.inf)
@@ -65,6 +67,7 @@ class Trees(NamedTuple):
 
 
 def as_matrix(arrays: pa.Array) -> np.ndarray:
+    """Arrays of equal length as the rows of a matrix."""
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 

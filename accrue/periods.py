@@ -78,13 +78,16 @@ class RunCalendar:
 
     @property
     def forecast_history(self) -> Period:
+        """The days on which a publisher must have been paid to get a TVV model."""
         return self.latest_settled(self.forecast_history_days)
 
     @property
     def training(self) -> Period:
+        """The days that the revenue model is trained and tested on."""
         return self.latest_settled(self.training_days)
 
     def latest_settled(self, days: int) -> Period:
+        """The last ``days`` days whose revenue should have arrived."""
         return Period(self.days_ago(self.lag_days + days), self.settled.last)
 
     def earlier(self, days: int) -> RunCalendar:

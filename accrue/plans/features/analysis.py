@@ -31,7 +31,11 @@ HEAVY_TAILED_FEATURES = ("topsnap_views", "demo_age_25_to_34", "total_time_viewe
 def feature_correlation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Each candidate feature's correlation with retained revenue, all publishers pooled."""
+    """Each candidate feature's correlation with retained revenue, all publishers pooled.
+
+    Use it to choose the forest's features. Each feature is measured on the training days on which
+    it is known, counted in ``pairs``. The correlation is null where either side never varies.
+    """
     days = usable_days(read_metrics(spark, source_dir), calendar.training)
     numbers = days.withColumn("date", F.unix_date("date"))
     found = _correlations(numbers, CANDIDATE_FEATURES, by=[], min_pairs=2)
@@ -41,7 +45,11 @@ def feature_correlation(
 def publisher_feature_correlation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Each feature's correlation with revenue within a publisher, where size cannot explain it."""
+    """Each feature's correlation with revenue within a publisher, where size cannot explain it.
+
+    Pooled, every count correlates with revenue simply because large publishers have more of
+    everything. A publisher needs three days with the feature to get a correlation.
+    """
     days = usable_days(read_metrics(spark, source_dir), calendar.training)
     return _correlations(days.repartition(PUBLISHER), NUMERIC_FEATURES, by=[PUBLISHER], min_pairs=3)
 
@@ -49,7 +57,11 @@ def publisher_feature_correlation(
 def feature_drift(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """How far the label and the features have moved since the training window before this one."""
+    """How far the label and the features have moved since the training window before this one.
+
+    ``ks_distance`` runs from 0, for equal distributions, to 1, for ones that do not overlap. A
+    large one says that a forest trained on the older window is due for retraining.
+    """
     both_windows = calendar.latest_settled(2 * calendar.training_days)
     days = usable_days(read_metrics(spark, source_dir), both_windows)
     return distribution_shift(days, (REVENUE, *NUMERIC_FEATURES), calendar.training.holds())
@@ -58,7 +70,11 @@ def feature_drift(
 def approx_feature_bins(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR, bins: int = 32
 ) -> DataFrame:
-    """The boundaries that cut each heavy-tailed feature into bins of about equal size."""
+    """The boundaries that cut each heavy-tailed feature into bins of about equal size.
+
+    Bins of equal width would put nearly all training rows into the first. Boundaries come from
+    sketches and are within 0.05% of their true rank.
+    """
     quantiles = [cut / bins for cut in range(1, bins)]
     sketches = {
         feature: [

@@ -20,7 +20,10 @@ BAND_QUANTILES = {"low_ratio": 0.05, "median_ratio": 0.5, "high_ratio": 0.95}
 def last_value_backtest(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Publishers by how badly their last point before the held-out days predicts those days."""
+    """Publishers by how badly their last point before the held-out days predicts those days.
+
+    The held-out days and the errors are those of ``tvv_backtest``, so the two compare directly.
+    """
     metrics, earlier = read_metrics(spark, source_dir), calendar.held_back()
     pairs = (
         last_points(tvv_points(metrics, earlier.forecast_history))
@@ -35,7 +38,11 @@ def last_value_backtest(
 def rolling_baseline_backtest(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Monthly errors of three simple rules that forecast every point from one to three days out."""
+    """Monthly errors of three simple rules that forecast every point from one to three days out.
+
+    The rules are the latest point known by then, the mean of the seven days up to then, and the
+    point a week before the target. A rule skips the targets for which it has nothing to go on.
+    """
     forecasts = [
         F.struct(F.lit(method).alias("method"), F.lit(days).alias("horizon"), rule.alias("value"))
         for days in range(1, calendar.lag_days + 1)
@@ -44,7 +51,7 @@ def rolling_baseline_backtest(
     pairs = (
         tvv_series(read_metrics(spark, source_dir), calendar.settled)
         .withColumns({"month": F.trunc("date", "month"), "forecasts": F.array(*forecasts)})
-        .select("month", "tvv", F.inline("forecasts"))
+        .select("month", "tvv", F.inline_outer("forecasts"))
         .dropna()
     )
     return forecast_errors(pairs, ["month", "method", "horizon"], "value", "tvv").drop("mse")
@@ -53,7 +60,11 @@ def rolling_baseline_backtest(
 def approx_error_bands(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Per horizon, the factors by which 90% of all points differ from the point that far back."""
+    """Per horizon, the factors by which 90% of all points differ from the point that far back.
+
+    Multiplying a last known TVV by ``low_ratio`` and ``high_ratio`` gives an interval that needs no
+    model. All publishers are pooled, and the quantiles come from sketches.
+    """
     points = tvv_series(read_metrics(spark, source_dir), calendar.settled)
     horizons = range(1, calendar.lag_days + 1)
     ratios = {days: F.try_divide("tvv", TVV.days_earlier(days)) for days in horizons}

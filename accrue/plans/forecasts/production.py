@@ -33,7 +33,11 @@ def tvv_model_fit(
     calendar: RunCalendar = DEFAULT_CALENDAR,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit and store the production models, and show each one's orders and coefficients."""
+    """Fit and store the production models, and show each one's orders and coefficients.
+
+    Every publisher with a paid day in the forecast history gets a model of the 90 days that end at
+    its last one. ``points`` counts the paid days among these.
+    """
     metrics = read_metrics(spark, source_dir)
     return store_tvv_models(metrics, calendar, Warehouse(spark, output_dir)).select(*MODEL_SUMMARY)
 
@@ -44,7 +48,11 @@ def tvv_forecast(
     calendar: RunCalendar = DEFAULT_CALENDAR,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Each publisher's TVV on the lagged days, with 90% intervals, from the stored models."""
+    """Each publisher's TVV on the lagged days, with 90% intervals, from the stored models.
+
+    A publisher whose paid days end early is forecast across the pause, with wider intervals.
+    ``days_ahead`` says how far each forecast reaches.
+    """
     metrics = read_metrics(spark, source_dir)
     models = store_tvv_models(metrics, calendar, Warehouse(spark, output_dir))
     return forecast(models, calendar.lagged.days()).select(
@@ -55,7 +63,11 @@ def tvv_forecast(
 def tvv_imputed_series(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Each publisher's whole TVV history as observed, followed by the forecast days."""
+    """Each publisher's whole TVV history as observed, followed by the forecast days.
+
+    This is the TVV that the report feeds to the forest. Observed values are not cleaned, and stay
+    zero, negative or null as their revenue is.
+    """
     metrics = read_metrics(spark, source_dir)
     models = fit_auto_arima(tvv_series(metrics, calendar.forecast_history))
     series = impute_lagged_metric(metrics, models, calendar)
@@ -65,7 +77,11 @@ def tvv_imputed_series(
 def tvv_quarterly_forecast(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The lagged days' TVV from models of all history that know the quarterly cycle."""
+    """The lagged days' TVV from models of all history that know the quarterly cycle.
+
+    It is the alternative to the production models, which see too few days to learn a cycle. Series
+    shorter than two quarters are modelled without one.
+    """
     is_current = F.bool_or(calendar.forecast_history.holds()).over(TVV.whole())
     points = tvv_series(read_metrics(spark, source_dir), calendar.settled)
     models = fit_auto_arima(
@@ -84,7 +100,10 @@ def tvv_quarterly_forecast(
 def random_walk_forecast(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The last point carried over the lagged days, with 90% intervals."""
+    """The last point carried over the lagged days, with 90% intervals.
+
+    The points are not cleaned. A publisher with a single point has no spread, and null bounds.
+    """
     points = tvv_series(read_metrics(spark, source_dir), calendar.forecast_history)
     return random_walk(cap_history(points, STANDARD.history_days), calendar.lagged.days())
 
@@ -92,7 +111,11 @@ def random_walk_forecast(
 def autoregressive_forecast(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The lagged days' TVV from a line fitted to each publisher's pairs of consecutive points."""
+    """The lagged days' TVV from a line fitted to each publisher's pairs of consecutive points.
+
+    The line pulls the last point back towards the publisher's usual level, the faster the flatter
+    its ``slope``. The points are not cleaned.
+    """
     points = tvv_series(read_metrics(spark, source_dir), calendar.forecast_history)
     return autoregression(cap_history(points, STANDARD.history_days), calendar.lagged.days())
 
@@ -100,5 +123,9 @@ def autoregressive_forecast(
 def exponential_smoothing_forecast(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Each publisher's exponentially weighted TVV, under the weight that predicts it best."""
+    """Each publisher's exponentially weighted TVV, under the weight that predicts it best.
+
+    An ``alpha`` near 1 says that only the last day matters, and one near 0 that days scatter around
+    a lasting level. The forecast holds for all later days.
+    """
     return exponential_smoothing(tvv_points(read_metrics(spark, source_dir), calendar.settled))

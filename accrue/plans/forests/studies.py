@@ -41,7 +41,11 @@ PENALTIES = ("l1_reg", "l2_reg", "min_split_loss")
 def model_family_comparison(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The forest against a linear model, a single tree and boosted trees."""
+    """The forest against a linear model, a single tree and boosted trees.
+
+    All four get the same encoded features and the same held-out days. ``position`` ranks them by
+    MAE.
+    """
     training, testing = _split_by_time(read_metrics(spark, source_dir), calendar)
 
     def tested(family: Estimator | ForestSettings) -> DataFrame:
@@ -56,7 +60,11 @@ def model_family_comparison(
 def training_window_comparison(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The forest's errors on the same days after training on shorter and longer histories."""
+    """The forest's errors on the same days after training on shorter and longer histories.
+
+    A short window follows the platform's changes, and a long one has more rows. Each window learns
+    its own encoding, so it may meet publishers that it has not seen.
+    """
     metrics, earlier = read_metrics(spark, source_dir), calendar.held_back()
     longest = calendar.latest_settled(max(TRAINING_WINDOWS) + calendar.lag_days)
     rows = snapshot(feature_rows(metrics, longest))
@@ -71,7 +79,11 @@ def training_window_comparison(
 def forest_feature_ablation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """What TVV, the date and demographics each add, as the errors of forests without them."""
+    """What TVV, the date and demographics each add, as the errors of forests without them.
+
+    ``mae_ratio`` is relative to the forest that has all features. Near 1, the dropped features can
+    be spared.
+    """
     training, testing = _split_by_time(read_metrics(spark, source_dir), calendar)
     results = concurrently(
         spark, lambda dropped: _forest_errors(training.without(*dropped), testing), ABLATIONS
@@ -84,7 +96,11 @@ def forest_feature_ablation(
 def forest_regularization_sweep(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Tree size and test error as each penalty of the production forest runs through its values."""
+    """Tree size and test error as each penalty of the production forest runs through its values.
+
+    One row per penalty and candidate value, the other settings staying as in production. Every
+    row's forest is grown under its own penalties, on the same random split.
+    """
     rows = snapshot(feature_rows(read_metrics(spark, source_dir), calendar.training))
     training_rows, testing = train_test_split(rows)
     training = TrainingSet.of(training_rows)
@@ -141,7 +157,11 @@ def imputation_error_propagation(
 def lasso_revenue_model(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """A sparse linear model of retained revenue, whose coefficients a person can read."""
+    """A sparse linear model of retained revenue, whose coefficients a person can read.
+
+    Each coefficient is the revenue per standard deviation of its input, and 0 for inputs that add
+    too little. Rows with a null input are left out.
+    """
     rows = feature_rows(read_metrics(spark, source_dir), calendar.training)
     numbers = rows.withColumn("date", F.unix_date("date"))
     return fit_lasso(numbers, (*NUMERIC_FEATURES, "date"), REVENUE)

@@ -39,7 +39,11 @@ SKETCH_BITS = 14
 def source_validation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Count the rows that break each data rule. A missing or mistyped column fails the job."""
+    """Count the rows that break each data rule. A missing or mistyped column fails the job.
+
+    One row per table and rule, also where nothing fails. Copies count like any row, and a row can
+    break several rules. Revenue is only checked on days for which it is due.
+    """
     is_due = calendar.settled.holds()
     metric_rules = {
         "no_views": F.coalesce("topsnap_views", F.lit(0)) <= 0,
@@ -64,7 +68,11 @@ def source_validation(
 def lookup_coverage(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Per name, the settled days that lack proceeds or a rate, and the proceeds that lack a day."""
+    """Per name, the settled days that lack proceeds or a rate, and the proceeds that lack a day.
+
+    These are the reasons for null proceeds in the report. A name with ``orphan_share_days`` alone
+    is usually a misspelt page, for which see ``page_name_suggestions``.
+    """
     measured = read_metrics(spark, source_dir).select(
         *PUBLISHER_DAY, F.lit(True).alias("is_measured"), F.lit(False).alias("is_paid")
     )
@@ -95,7 +103,11 @@ def lookup_coverage(
 def proceeds_reconciliation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Per publisher and month, what the profile's split says is due against what was paid."""
+    """Per publisher and month, what the profile's split says is due against what was paid.
+
+    Estimated proceeds rest on the split, so an ``implied_split`` far from it means that the profile
+    is out of date. Only settled days with revenue, proceeds and an exchange rate are compared.
+    """
     share = read_table(spark, source_dir, REVENUE_SHARE)
     split, paid = F.col("general_show_split"), F.col("net_proceeds_cad")
     retained = F.sum(REVENUE)
@@ -120,7 +132,11 @@ def proceeds_reconciliation(
 def unpaid_revenue_runs(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Each stretch of consecutive settled days on which a publisher had views but no revenue."""
+    """Each stretch of consecutive settled days on which a publisher had views but no revenue.
+
+    A long run that ``is_open``, reaching the last settled day, suggests a publisher that no longer
+    earns and belongs on the exclusion list. A missing day or null revenue ends a run.
+    """
     # Within a run, date and row number advance together, so their difference names the run.
     run = F.unix_date("date") - F.row_number().over(TVV.by_date())
     return (

@@ -71,4 +71,5 @@ def exclusion_list_review(
 
 
 def _folded(name: str) -> Column:
-    return F.lower(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " ")))
+    # If this join key could be null, Spark would compute it for every source row to rule that out.
+    return F.coalesce(F.lower(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " "))), F.lit(""))

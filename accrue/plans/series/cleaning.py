@@ -30,7 +30,11 @@ from accrue.sources.tables import read_metrics
 def tvv_daily_grid(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The calendar days that each model spans, each a ``point``, ``masked`` or ``absent``."""
+    """The calendar days that each model spans, each a ``point``, ``masked`` or ``absent``.
+
+    A ``masked`` day has a row without positive views and revenue, and an ``absent`` one has no row.
+    Both are interpolated before modelling, so many of them make a forecast less trustworthy.
+    """
     tvv = guarded_unit_rate(F.col(REVENUE), F.col("topsnap_views"))
     days = with_measures(read_metrics(spark, source_dir).where(calendar.forecast_history.holds()))
     point_date = F.when(F.col("tvv").isNotNull(), F.col("date"))
@@ -52,14 +56,21 @@ def tvv_daily_grid(
 def tvv_gap_interpolation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Every day from a publisher's first point to its last, with gaps filled linearly."""
+    """Every day from a publisher's first point to its last, with gaps filled linearly.
+
+    ARIMA needs evenly spaced values. ``gap_days`` is the length of the gap that a filled day lies
+    in.
+    """
     return interpolate_gaps(tvv_series(read_metrics(spark, source_dir), calendar.settled))
 
 
 def tvv_spike_cleaning(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Every point before and after isolated spikes and dips are replaced by the local level."""
+    """Every point before and after isolated spikes and dips are replaced by the local level.
+
+    One freak day would otherwise bend a model's coefficients, or become its starting level.
+    """
     points = tvv_series(read_metrics(spark, source_dir), calendar.settled)
     return clean_spikes(points.withColumn("observed", F.col("tvv"))).select(
         *PUBLISHER_DAY,
@@ -73,7 +84,11 @@ def tvv_spike_cleaning(
 def tvv_step_adjustment(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The lasting level shifts among the cleaned points, and each point at today's level."""
+    """The lasting level shifts among the cleaned points, and each point at today's level.
+
+    After a change in advertising rates, older days still show how TVV moves but no longer where it
+    lies. ``adjusted_tvv`` adds all later steps to a point, and can turn negative.
+    """
     cleaned = clean_spikes(tvv_series(read_metrics(spark, source_dir), calendar.settled))
     return adjust_steps(cleaned.withColumn("cleaned_tvv", F.col("tvv"))).select(
         *PUBLISHER_DAY, "cleaned_tvv", "is_step", "step_size", F.col("tvv").alias("adjusted_tvv")
@@ -83,7 +98,11 @@ def tvv_step_adjustment(
 def tvv_quarterly_adjustment(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The gap-free series with and without the quarterly advertising cycle."""
+    """The gap-free series with and without the quarterly advertising cycle.
+
+    ``trend`` is the mean of the 91 days around a day, and null near the ends. Series shorter than
+    two quarters are left as they are.
+    """
     days = tvv_gap_interpolation(spark, source_dir, calendar)
     return seasonal_adjust(days.withColumn("unadjusted", F.col("tvv"))).select(
         *PUBLISHER_DAY,
@@ -97,7 +116,10 @@ def tvv_quarterly_adjustment(
 def tvv_trend_smoothing(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The gap-free series and its three-day moving average."""
+    """The gap-free series and its three-day moving average.
+
+    At either end, the end value stands in for the missing neighbour, so a series keeps its total.
+    """
     days = tvv_gap_interpolation(spark, source_dir, calendar)
     return smooth_trend(days.withColumn("unsmoothed", F.col("tvv"))).select(
         *PUBLISHER_DAY, F.col("unsmoothed").alias("tvv"), F.col("tvv").alias("smoothed_tvv")
@@ -107,7 +129,11 @@ def tvv_trend_smoothing(
 def tvv_series_preparation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The very series that the production models learn from, next to the raw points."""
+    """The very series that the production models learn from, next to the raw points.
+
+    The last 90 days are cleaned of spikes, adjusted for steps, interpolated and smoothed, in that
+    order. Look here first when a forecast seems wrong.
+    """
     points = tvv_series(read_metrics(spark, source_dir), calendar.forecast_history)
     return (
         prepare_series(points)

@@ -22,7 +22,11 @@ IMPUTATION_LIMIT = 0.05
 def tvv_stationarity(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """KPSS tests of each publisher's points and their differences, and the differencing needed."""
+    """KPSS tests of each publisher's points and their differences, and the differencing needed.
+
+    A statistic above 0.463 rejects a steady level. It is null for constant series and those with
+    under ten values, which count as steady. Gaps between points are ignored.
+    """
     values = F.col("values")
     return (
         tvv_points(read_metrics(spark, source_dir), calendar.settled)
@@ -38,7 +42,11 @@ def tvv_stationarity(
 def tvv_autocorrelation(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Per publisher and lag, the correlation between points exactly that many days apart."""
+    """Per publisher and lag, the correlation between points exactly that many days apart.
+
+    High values at short lags make forecasting worthwhile. Peaks at 7 or 91 days show a weekly or
+    quarterly cycle.
+    """
     points = tvv_series(read_metrics(spark, source_dir), calendar.settled)
     earlier = {lag: TVV.days_earlier(lag) for lag in AUTOCORRELATION_LAGS}
     return (
@@ -54,7 +62,10 @@ def tvv_autocorrelation(
 def tvv_trend_profile(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The level, spread and daily slope of each publisher's points by calendar quarter."""
+    """The level, spread and daily slope of each publisher's points by calendar quarter.
+
+    Small spreads and slopes are what make TVV fit to forecast. A single point has neither.
+    """
 
     def movement(figure: Column) -> Column:
         return F.when(varies(F.col("tvv")), figure).when(F.count("*") > 1, 0.0)
@@ -75,7 +86,11 @@ def tvv_trend_profile(
 def market_day_effects(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """A daily index of TVV across the platform that does not move when publishers come or go."""
+    """A daily index of TVV across the platform that does not move when publishers come or go.
+
+    The logarithm of TVV is explained by an effect per publisher plus one per date. An index of 1.1
+    says that publishers earned 10% more per view that day than they usually do.
+    """
     points = tvv_points(read_metrics(spark, source_dir), calendar.settled)
     effects = day_effects(points.withColumn("tvv", F.log("tvv")))
     return effects.select("date", "points", F.exp("effect").alias("market_index"))
@@ -101,7 +116,11 @@ def imputation_share(
     calendar: RunCalendar = DEFAULT_CALENDAR,
     limit: float = IMPUTATION_LIMIT,
 ) -> DataFrame:
-    """Per publisher, the share of forecast days in its recent series, against a ``limit``."""
+    """Per publisher, the share of forecast days in its recent series, against a ``limit``.
+
+    A series that consists too much of forecasts gives the forest little to stand on. Observed days
+    are training days with views and known revenue.
+    """
     flags = {
         "is_observed": calendar.training.holds() & F.col("revenue_cad").isNotNull(),
         "is_point": calendar.forecast_history.holds() & positive("revenue_cad"),

@@ -26,7 +26,11 @@ from accrue.sources.tables import read_metrics, read_table
 def settlement_lag_profile(
     spark: SparkSession, source_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Per publisher, how many days revenue took to arrive, against the assumed lag and grace."""
+    """Per publisher, how many days revenue took to arrive, against the assumed lag and grace.
+
+    A day settles when positive revenue is first received, even if it is withdrawn later. Many days
+    over the lag suggest a longer ``lag_days``.
+    """
     first_paid = F.min(F.when(positive("revenue_cad"), F.col("received_at")))
     lag = F.col("lag")
     return (
@@ -53,7 +57,11 @@ def revenue_completion_curve(
     calendar: RunCalendar = DEFAULT_CALENDAR,
     max_age_days: int = 14,
 ) -> DataFrame:
-    """For each date, the share of its final revenue that was known on each following morning."""
+    """For each date, the share of its final revenue that was known on each following morning.
+
+    It shows how long a day's total stays unreliable. Restatements can make ``completion`` fall or
+    exceed 1.
+    """
     updates = _fully_watched(read_table(spark, source_dir, METRIC_UPDATES), calendar)
     # Morning 0 is the one after the date, when it is one day old.
     first_seen = F.datediff(F.col("received_at").cast("date"), "date")
@@ -75,7 +83,11 @@ def revenue_completion_curve(
 
 
 def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each update that changed a positive gross revenue: ``raised``, ``lowered``, ``withdrawn``."""
+    """Each update that changed a positive gross revenue: ``raised``, ``lowered``, ``withdrawn``.
+
+    These are the changes to figures that readers of the report may already have used. Versions
+    follow each other by the time of their report, starting from the extract, however they arrived.
+    """
     updates = update_versions(read_table(spark, source_dir, METRIC_UPDATES), PUBLISHER_DAY)
     metrics = read_metrics(spark, source_dir).where(day_is_among(days_of(updates)))
     old, new = F.col("old_revenue_cad"), F.col("revenue_cad")

@@ -25,7 +25,11 @@ def estimator_comparison(
     calendar: RunCalendar = DEFAULT_CALENDAR,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The errors on the lagged days of the forest, the forecast times views, and the last TVV."""
+    """The errors on the lagged days of the forest, the forecast times views, and the last TVV.
+
+    It answers whether the forest is worth having. The feed supplies only the revenue that finally
+    arrived, and the estimates see none of it. Days that were never paid are left out.
+    """
     metrics, warehouse = read_metrics(spark, source_dir), Warehouse(spark, output_dir)
     updates = read_table(spark, source_dir, METRIC_UPDATES).where(calendar.lagged.holds())
     truths = (

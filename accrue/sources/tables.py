@@ -41,6 +41,7 @@ class ReportSources:
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> ReportSources:
+        """Check and open all five, so that a faulty source stops a job before it has begun."""
         return cls(
             metrics=read_table(spark, source_dir, DAILY_METRICS),
             share=read_table(spark, source_dir, REVENUE_SHARE),

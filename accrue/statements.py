@@ -9,6 +9,7 @@ _SHARED = _PACKAGE / "shared_relations.sql"
 
 
 def with_shared_relations(statement: str) -> str:
+    """A statement made runnable by defining the relations that all statements may use."""
     return f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{statement}\n)"
 
 

@@ -34,7 +34,11 @@ def stream_revenue_estimates(
     output_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each publisher-day's revenue: the last settled TVV times its views until it is paid."""
+    """Keep each publisher-day's revenue: the last settled TVV times its views until it is paid.
+
+    Rates and splits are read when the job starts. Revenue that is withdrawn turns the row back into
+    an estimate.
+    """
     warehouse = Warehouse(spark, output_dir)
     feed = keyed(read_feed(spark, source_dir, METRIC_UPDATES), PUBLISHER_DAY)
     rates = snapshot(last_points(tvv_points(read_metrics(spark, source_dir), calendar.settled)))

@@ -22,7 +22,11 @@ CONTRIBUTIONS = "daily_total_contributions"
 def stream_daily_totals(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each day's views, retained revenue and TVV, over every publisher's latest update."""
+    """Keep each day's views, retained revenue and TVV, over every publisher's latest update.
+
+    Updates are running totals, so a newer one replaces the older instead of adding to it.
+    ``paid_tvv`` covers only publishers with positive views and revenue.
+    """
     warehouse = Warehouse(spark, output_dir)
     feed = keyed(read_feed(spark, source_dir, METRIC_UPDATES), PUBLISHER_DAY)
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from accrue.catalog import jobs
 from accrue.statements import with_shared_relations
 from tests.odd_data import odd_tables
-from tests.support import data_dir, run_sql, write_sources
+from tests.support import cluster_settings, data_dir, run_sql, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -32,18 +32,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def like_a_cluster(spark) -> Iterator[None]:
-    """Keep small data in many partitions and out of broadcasts, as large data would be."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with cluster_settings(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

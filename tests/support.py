@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -50,6 +51,34 @@ def stop_before_call(monkeypatch, module: ModuleType, name: str, call: int = 1)
         yield
 
 
+@contextmanager
+def cluster_settings(spark: SparkSession) -> Iterator[None]:
+    """Keep small data in many partitions and batches and out of broadcasts, as large data is."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def run_jobs(spark: SparkSession, source_dir: str, jobs: dict[str, Callable]) -> dict[str, Future]:
+    """Run jobs side by side, since each leaves most cores idle. Futures hold the rows or errors."""
+
+    def rows_of(job: Callable) -> pa.Table:
+        return job(spark, source_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(rows_of, job) for name, job in jobs.items()}
+
+
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 

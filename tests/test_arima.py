@@ -3,8 +3,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from accrue.operators.arima import ForecastOptions, fit_auto_arima, forecast
+from accrue.operators.series import Series
 from accrue.periods import DEFAULT_CALENDAR, Period
-from tests.support import day, points, table
+from tests.support import day, frame, points, table
 
 LAGGED = DEFAULT_CALENDAR.lagged
 
@@ -92,6 +93,14 @@ def test_a_cycle_is_carried_into_the_forecast(spark):
     assert found.seasonal_effect.tolist() == pytest.approx(np.subtract(week * 2, 10))
 
 
+def test_any_daily_series_can_be_forecast(spark):
+    week = [130, 120, 125, 118, 127, 115, 133]
+    sales = frame(spark, shop=[7] * 42, date=map(day, range(-42, 0)), units=week * 6)
+    models = fit_auto_arima(sales, ForecastOptions(seasonal_period=7), Series(("shop",), "units"))
+    found = table(forecast(models, Period(day(0), day(6)).days()), "date")
+    assert found.forecast_value.tolist() == pytest.approx(week)
+
+
 def test_other_series_and_row_order_do_not_change_a_model(spark):
     own = 50 + arma([0.6], count=80)
     others = {f"other{size}": 20 + arma([0.3], count=size, seed=size) for size in (6, 70, 90, 300)}

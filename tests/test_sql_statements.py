@@ -4,18 +4,30 @@ import pytest
 
 from accrue.catalog import jobs
 from accrue.statements import sql_statements
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, cluster_settings, run_jobs, run_sql
 
 STATEMENTS = sql_statements()
+STATED_JOBS = {name: job for name, job in jobs().items() if name in STATEMENTS}
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, sample_dir):
+    return run_jobs(spark, sample_dir, STATED_JOBS)
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_dir):
+    with cluster_settings(spark):
+        return run_jobs(spark, odd_dir, STATED_JOBS)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_same_rows(jobs()[name](spark, sample_dir), run_sql(STATEMENTS[name], sample_dir))
+def test_on_sample_data(sample_results, sample_dir, name):
+    assert_same_rows(sample_results[name].result(), run_sql(STATEMENTS[name], sample_dir))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_in_many_partitions(spark, odd_dir, like_a_cluster, name):
+def test_on_odd_rows_in_many_partitions(odd_results, odd_dir, name):
     expected = run_sql(STATEMENTS[name], odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(jobs()[name](spark, odd_dir), expected)
+    assert_same_rows(odd_results[name].result(), expected)
