@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accrue.operators.ordering import number_rows
-from accrue.operators.selection import AUDIENCE, REVENUE
+from accrue.operators.selection import AUDIENCE
 from accrue.runtime import snapshot, together
 from accrue.sources.schemas import PUBLISHER
 from accrue.sources.warehouse import Warehouse
@@ -30,20 +30,20 @@ class FeatureEncoding:
     means: dict[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, label: str = REVENUE) -> FeatureEncoding:
+    def fit(cls, rows: DataFrame) -> FeatureEncoding:
         """Learn from training rows.
 
-        Codes ascend with the publisher's mean label, so one split on the code separates the
-        publishers that earn little from those that earn much.
+        Codes follow the names and mean nothing. If they followed earnings, a forest would take a
+        publisher's size from its code instead of its views, and misjudge every new or growing one.
         """
-        levels = rows.groupBy(PUBLISHER).agg(F.avg(label).cast("float").alias("level"))
-        ranked = number_rows(levels, [], ["level", PUBLISHER], "rank")
-        code = (F.col("rank") - 1).alias("publisher_code")
+
+        def number_publishers() -> DataFrame:
+            ranked = number_rows(rows.select(PUBLISHER).distinct(), [], [PUBLISHER], "rank")
+            return snapshot(ranked.select(PUBLISHER, (F.col("rank") - 1).alias("publisher_code")))
+
         averages = [F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in NUMERIC_FEATURES]
         codes, means = together(
-            rows.sparkSession,
-            lambda: snapshot(ranked.select(PUBLISHER, code)),
-            lambda: rows.agg(*averages).first().asDict(),
+            rows.sparkSession, number_publishers, lambda: rows.agg(*averages).first().asDict()
         )
         return cls(codes, codes.count(), means)
 

@@ -69,7 +69,7 @@ class TrainingSet:
         """Prepare feature rows. They are read several times, so they should be stored ones."""
 
         def encode() -> tuple[DataFrame, FeatureEncoding]:
-            encoding = FeatureEncoding.fit(rows, label)
+            encoding = FeatureEncoding.fit(rows)
             encoded = encoding.with_codes(rows).select(
                 F.xxhash64(*PUBLISHER_DAY).alias("row_key"),
                 F.col(label).alias("label"),
@@ -113,15 +113,16 @@ def _cuts(numbers: DataFrame) -> dict[str, list[float]]:
     many. Unlike a quantile sketch, these counts do not depend on the partitioning. Cells weigh the
     root of their count, which leaves bins for the long tail where most of the revenue is.
     """
-    lowest = numbers.agg(*map(F.min, numbers.columns)).first()
-    above_lowest = F.col("value") - array_literal(list(lowest), "double")[F.col("column")]
+    # Measured from their lowest value, numbers far from 0, such as days, still get separate cells.
+    origins = numbers.agg(*[F.greatest(F.min(name), F.lit(0)) for name in numbers.columns]).first()
+    offset = F.col("value") - array_literal(list(origins), "double")[F.col("column")]
     in_order = Window.partitionBy("column").orderBy("top")
     weight_before = F.sum("weight").over(in_order) - F.col("weight")
     all_weight = F.sum("weight").over(Window.partitionBy("column"))
     tops = (
         numbers.select(F.posexplode(F.array(*numbers.columns)).alias("column", "value"))
         .dropna()
-        .groupBy("column", F.floor(F.log2(above_lowest) * CELLS_PER_DOUBLING))
+        .groupBy("column", F.signum(offset), F.floor(F.log2(F.abs(offset)) * CELLS_PER_DOUBLING))
         .agg(F.max("value").alias("top"), F.ceil(F.sqrt(F.count("*"))).alias("weight"))
         .withColumn("bin", F.floor(weight_before * MAX_BINS / all_weight))
         .groupBy("column", "bin")
@@ -133,6 +134,5 @@ def _cuts(numbers: DataFrame) -> dict[str, list[float]]:
 
 
 def _code_cuts(publishers: int) -> list[float]:
-    """Boundaries between publisher codes, closer together towards those that earn most."""
-    shares = (1 - (1 - at / MAX_BINS) ** 2 for at in range(1, MAX_BINS))
-    return sorted({float(math.floor(share * publishers)) for share in shares})
+    """Evenly spaced boundaries between publisher codes."""
+    return sorted({float(at * publishers // MAX_BINS) for at in range(1, MAX_BINS)})

@@ -91,6 +91,7 @@ def histograms(
     order: their position in the flattened ``drawn``, their bin, row count and label total.
     """
     (count, width), row = drawn.shape, np.arange(len(bins))
+    # One array holds in turn each row's drawn features, their places in ``bins`` and its cells.
     cells = drawn.T.take(slots, axis=1)
     cells += row * bins.shape[1]
     np.add(bins.take(cells), slots * (width << BIN_BITS), out=cells)
@@ -158,6 +159,7 @@ def _best_splits(
     left_total, right_total = both_sides(totals, node_totals)
     after = score(left_rows, left_total) + score(np.maximum(right_rows, 1), right_total)
     after[right_rows == 0] = -np.inf
+    # The best of a node's cells is the first that reaches their maximum.
     starts = np.searchsorted(draw, np.arange(len(drawn)) * width)
     peaks = np.maximum.reduceat(after, starts)
     at_peak = np.flatnonzero(after == np.repeat(peaks, np.diff(starts, append=len(after))))

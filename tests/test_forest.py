@@ -10,9 +10,9 @@ from accrue.operators.encoding import FEATURES
 from accrue.operators.evaluation import evaluate
 from accrue.operators.forest import PREDICTION, Forest, ForestSettings
 from accrue.operators.selection import REVENUE, feature_rows
-from accrue.operators.training import TrainingSet, train_test_split
+from accrue.operators.training import MAX_BINS, TrainingSet, train_test_split
 from accrue.operators.tree_tasks import GrowthRules, in_bag
-from accrue.periods import ALL_DAYS
+from accrue.periods import ALL_DAYS, DEFAULT_CALENDAR
 from accrue.runtime import snapshot
 from accrue.sources.tables import read_metrics
 from accrue.sources.warehouse import Warehouse
@@ -103,6 +103,15 @@ def test_the_forest_is_as_accurate_as_the_one_in_mllib(rows):
     assert own.mean_absolute_error < 1.15 * other.mean_absolute_error
 
 
+def test_every_day_can_be_split_off_and_a_wild_value_costs_no_bins(rows, training):
+    recent = rows.where(DEFAULT_CALENDAR.training.holds())
+    wild = recent.limit(1).withColumn("total_time_viewed", F.lit(-(10**18)))
+    cuts = dict(zip(FEATURES, TrainingSet.of(snapshot(recent.union(wild))).cuts))
+    assert len(cuts["date"]) == recent.select("date").distinct().count() - 1
+    assert len(cuts["total_time_viewed"]) > 100
+    assert all(own == sorted(set(own)) and len(own) < MAX_BINS for own in training.cuts)
+
+
 def test_each_tree_gets_its_own_share_of_the_rows():
     rules = GrowthRules(1, 5, subsample=0.7, features_per_node=5, l1=0, l2=0, min_gain=0)
     first, second = (set(in_bag(np.arange(-5000, 5000), tree, rules)) for tree in (0, 1))

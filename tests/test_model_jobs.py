@@ -2,11 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from accrue.functions.statistics import mean_absolute_error
 from accrue.operators.encoding import FEATURES, NUMERIC_FEATURES
 from accrue.operators.forest import PREDICTION
-from accrue.operators.selection import REVENUE
+from accrue.operators.selection import REVENUE, feature_rows
+from accrue.operators.training import train_test_split
+from accrue.periods import DEFAULT_CALENDAR
+from accrue.plans.forests.finalists import fit_production_forest
 from accrue.plans.forests.studies import lasso_revenue_model
+from accrue.sources.tables import read_metrics
 from accrue.statements import with_shared_relations
 from tests.support import run_sql, table
 
@@ -34,9 +40,9 @@ def test_the_encoding_is_learned_from_the_training_days_alone(result, query, usa
     days = query("FROM days WHERE topsnap_views > 0").sort_values(PUBLISHER_DAY)
     np.testing.assert_allclose(encoded[NUMBERS], days[NUMBERS].fillna(window[NUMBERS].mean()))
 
-    by_earnings = window.groupby("publisher_name").retained.mean().sort_values().index
-    codes = encoded.publisher_name.map({name: code for code, name in enumerate(by_earnings)})
-    assert (encoded.publisher_code == codes.fillna(len(by_earnings))).all()
+    known = sorted(set(window.publisher_name))
+    codes = encoded.publisher_name.map({name: code for code, name in enumerate(known)})
+    assert (encoded.publisher_code == codes.fillna(len(known))).all()
     assert (encoded.is_known == codes.notna()).all() and not encoded.is_known.all()
 
 
@@ -63,6 +69,17 @@ def test_finalists_are_measured_on_the_rows_they_did_not_see(result):
     assert finalists.index[finalists.is_best].tolist() == [finalists.mean_absolute_error.idxmin()]
 
 
+def test_new_publishers_are_predicted_about_as_well_as_known_ones(spark, sample_dir):
+    metrics = read_metrics(spark, sample_dir)
+    forest = fit_production_forest(metrics, DEFAULT_CALENDAR)
+    _, testing = train_test_split(feature_rows(metrics, DEFAULT_CALENDAR.training))
+    known, new = (
+        forest.predict(rows).agg(mean_absolute_error(F.col(PREDICTION), F.col(REVENUE))).first()[0]
+        for rows in (testing, testing.withColumn("publisher_name", F.lit("newcomer")))
+    )
+    assert new < 1.25 * known
+
+
 def test_importances_cover_all_features_and_favour_views_and_tvv(result):
     by_model = result("forest_feature_importance").sort_values("position").groupby("model")
     assert set(by_model.groups) == {"model_1", "model_2"}
