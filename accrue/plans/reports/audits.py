@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,14 +51,18 @@ def source_validation(
         "no_revenue": is_due & (F.col("revenue_cad") <= 0),
     }
     checks = [
-        (DAILY_METRICS, metric_rules, PUBLISHER_DAY),
-        (REVENUE_SHARE, {"null_proceeds": F.isnull("net_proceeds")}, PAGE_DAY),
-        (PUBLISHER_PROFILE, {"null_split": F.isnull("general_show_split")}, ()),
-        (EXCHANGE_RATES, {"null_rate": F.isnull("cad")}, ()),
+        (DAILY_METRICS, metric_rules),
+        (REVENUE_SHARE, {"null_proceeds": F.isnull("net_proceeds")}),
+        (PUBLISHER_PROFILE, {"null_split": F.isnull("general_show_split")}),
+        (EXCHANGE_RATES, {"null_rate": F.isnull("cad")}),
     ]
     counts = {
-        source.name: _count_failures(read_table(spark, source_dir, source), rules, keys)
-        for source, rules, keys in checks
+        source.name: _count_failures(
+            read_table(spark, source_dir, source),
+            rules,
+            may_repeat=source in (DAILY_METRICS, REVENUE_SHARE),
+        )
+        for source, rules in checks
     }
     return side_by_side("table_name", counts)
 
@@ -186,17 +188,15 @@ def approx_unpaid_publishers(
     )
 
 
-def _count_failures(rows: DataFrame, rules: dict[str, Column], keys: Sequence[str]) -> DataFrame:
-    """One row per rule, from one scan. With ``keys``, rows that repeat them are counted too."""
-    flagged, copies = rows.withColumns(rules), F.col("copies")
-    failures = {rule: F.when(F.col(rule), copies) for rule in rules}
-    if keys:
-        flagged = flagged.groupBy(*keys, *rules).agg(F.count("*").alias("copies"))
+def _count_failures(rows: DataFrame, rules: dict[str, Column], may_repeat: bool) -> DataFrame:
+    """One row per rule, from one scan, and one for repeated rows if the table ``may_repeat``."""
+    copies = F.col("count") if may_repeat else F.lit(1)
+    failures = {rule: F.when(is_broken, copies) for rule, is_broken in rules.items()}
+    if may_repeat:
+        rows = rows.groupBy(*rows.columns).count()
         failures = {"repeated_row": copies - 1, **failures}
-    else:
-        flagged = flagged.withColumn("copies", F.lit(1))
     counts = {
         rule: [total(copies).alias("rows_checked"), total(failing).alias("rows_failed")]
         for rule, failing in failures.items()
     }
-    return aggregate_each(flagged, "rule", counts)
+    return aggregate_each(rows, "rule", counts)
