@@ -15,13 +15,29 @@ from accrue.operators.forest import PREDICTION
 from accrue.operators.training import DEFAULT_SEED, TrainingSet
 from accrue.runtime import snapshot
 
+# MLlib wants a number of rounds. The validation error stops falling long before this one.
+_ENDLESS_ROUNDS = 100_000
+_VALIDATION_PARTS = 5
+
 
 def rival_families(seed: int = DEFAULT_SEED) -> dict[str, Estimator]:
-    """Unfitted regressors by the name of their family."""
+    """Unfitted regressors by the name of their family.
+
+    Boosting goes on until a round no longer lowers the error on the validation rows.
+    """
+    boosting = GBTRegressor(
+        maxIter=_ENDLESS_ROUNDS,
+        maxDepth=5,
+        stepSize=0.15,
+        maxBins=128,
+        validationIndicatorCol="is_validation",
+        validationTol=1e-9,
+        seed=seed,
+    )
     return {
         "linear": LinearRegression(regParam=1e-6, solver="normal"),
         "single_tree": DecisionTreeRegressor(maxDepth=10, maxBins=128, seed=seed),
-        "boosted_trees": GBTRegressor(maxIter=8, maxDepth=5, stepSize=0.3, maxBins=128, seed=seed),
+        "boosted_trees": boosting,
     }
 
 
@@ -30,7 +46,11 @@ def fit_and_predict(estimator: Estimator, training: TrainingSet, rows: DataFrame
     if training.size == 0:
         return rows.withColumn(PREDICTION, F.lit(0.0))
     features = array_to_vector(F.col("inputs")).alias("features")
-    model = estimator.fit(training.rows.select("label", features))
+    # One row always stays for fitting, however few there are.
+    first_key = training.rows.agg(F.min("row_key")).first()[0]
+    is_validation = (F.col("row_key") % _VALIDATION_PARTS == 0) & (F.col("row_key") != first_key)
+    examples = training.rows.select("label", features, is_validation.alias("is_validation"))
+    model = estimator.fit(examples)
     inputs = array_to_vector(training.encoding.numbers(training.features))
     scored = model.transform(training.encoding.with_codes(rows).withColumn("features", inputs))
     return scored.select(*rows.columns, F.col("prediction").alias(PREDICTION))

@@ -87,14 +87,14 @@ def with_previous(
     in_order = Window.partitionBy(*keys).orderBy(*order)
     place = F.struct(*order)
     small_groups = (
-        rows.join(F.broadcast(large), list(keys), "left_anti")
+        rows.join(large, list(keys), "left_anti")
         .withColumns({name: F.lag(value).over(in_order), "_after": F.lag(place).over(in_order)})
         .where(~place.eqNullSafe(F.col("_after")))
         .select(*rows.columns, name)
     )
     if large.isEmpty():
         return small_groups
-    large_groups = rows.join(F.broadcast(large), list(keys), "left_semi").distinct()
+    large_groups = rows.join(large, list(keys), "left_semi").distinct()
     return small_groups.unionByName(_previous_across_slices(large_groups, keys, order, value, name))
 
 

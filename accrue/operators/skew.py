@@ -7,23 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accrue.runtime import TASK_ROWS
-
-MOST_HOT_KEYS = 10_000
+from accrue.runtime import TASK_ROWS, snapshot
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
-    """The keys with over ``task_rows`` rows, and into how many ``parts`` each should be split.
-
-    Only the largest are listed, so that the result can be broadcast. A key that is left out holds
-    too small a share of the rows to hold up a stage, and callers treat it like any other.
-    """
+    """The keys with over ``task_rows`` rows, and into how many ``parts`` each should be split."""
     return (
         rows.groupBy(*keys)
         .count()
         .where(F.col("count") > task_rows)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MOST_HOT_KEYS)
         .select(*keys, F.ceil(F.col("count") / task_rows).alias("parts"))
     )
 
@@ -39,7 +31,8 @@ def salted_join(
 
     Adaptive execution splits a join by bytes, which is too late when each row is costly afterwards.
     """
-    hot = F.broadcast(hot_keys(rows, keys, task_rows))
+    # Stored, the hot keys have a measured size, by which Spark decides whether to broadcast them.
+    hot = snapshot(hot_keys(rows, keys, task_rows))
     parts = F.coalesce("parts", F.lit(1))
     dealt = rows.join(hot, list(keys), "left").select(
         *rows.columns, F.pmod(F.xxhash64(spread_by), parts).alias("_salt")

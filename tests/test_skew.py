@@ -13,8 +13,6 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, like_a_
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 50
 
 
-def test_hot_keys_beyond_the_list_are_still_joined(spark, monkeypatch):
-    monkeypatch.setattr("accrue.operators.skew.MOST_HOT_KEYS", 1)
-    rows, lookup = frame(spark, key="abc" * 5, id=range(15)), frame(spark, key="abc", value="xyz")
-    joined = salted_join(rows, lookup, ["key"], "id", task_rows=2)
-    assert_same_rows(joined, rows.join(lookup, "key"))
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(60_000).withColumn("key", F.col("id") % 20_000)
+    assert hot_keys(rows, ["key"], task_rows=2).groupBy("parts").count().collect() == [(2, 20_000)]

@@ -37,12 +37,12 @@ def test_the_full_search_tries_every_value_and_no_setting_twice():
         assert {getattr(settings, name) for settings in trials.values()} == set(values)
 
 
-def test_equal_work_draws_fewer_large_forests_than_a_uniform_search():
-    weighted, uniform = (
-        sum(settings.num_parallel_tree for settings in search.sample_trials().values())
-        for search in (Search(), Search(equal_work=False))
-    )
-    assert 2 * weighted < uniform
+def test_every_candidate_value_is_drawn_equally_often():
+    trials = [trial for seed in range(40) for trial in Search(seed=seed).sample_trials().values()]
+    for name, values in CANDIDATES.items():
+        drawn = [getattr(settings, name) for settings in trials]
+        shares = [drawn.count(value) / len(drawn) for value in values]
+        assert shares == pytest.approx([1 / len(values)] * len(values), abs=0.03)
 
 
 def test_the_lower_trial_id_wins_a_tie(spark):
