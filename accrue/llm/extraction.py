@@ -56,6 +56,7 @@ def extract(html: str) -> str:
     best = max(density, key=scores.__getitem__)
     best = best.article or best
     bar = scores[best] * _SIBLING_SHARE
+    kept = {best}
     while best.parent and length[best.parent] == length[best]:
         best = best.parent
 
@@ -66,7 +67,6 @@ def extract(html: str) -> str:
         is_twin = sibling.tag == best.tag and sibling.names == best.names and bool(best.names)
         return scores[sibling] >= bar or is_twin
 
-    kept = {best}
     for element in density:
         if element.parent is best.parent and belongs_with_best(element):
             kept.add(element)
