@@ -11,8 +11,9 @@ from accrue.llm.bpe import Tokenizer
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, words
 
 FRAGMENTS = [
-    *"'s 't 're 've 'm 'll 'd ' 'S s l r e the a aa 1 23 ½ . ... é 文 😀 <| |> <|endoftext|>".split(),
-    *[" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", " ", "　", "́"],
+    *"'s 't 're 've 'm 'll 'd ' 'S s l r e the a aa 1 23 . ... <| |> <|endoftext|>".split(),
+    *"½é文😀",
+    *[" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\u00a0", "\u3000", "\u0301"],
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
 

@@ -14,7 +14,7 @@ SYLLABLES = {
     "fr": "eau oi é ment que ier aux ç è ai elle tre".split(),
     "de": "sch ung keit ei ü ch tz ä ge ver lich ß".split(),
 }
-ODD_TEXTS = [None, "", " \t\n", "x", "12 34", "naïve ☃ 😀 文字", "\x00  "]
+ODD_TEXTS = [None, "", " \t\n", "x", "12 34", "naïve ☃ 😀 文字", "\x00\u00a0\u2028"]
 
 
 def words(seed: object, count: int, language: str = "en") -> list[str]:
