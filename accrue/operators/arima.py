@@ -38,6 +38,9 @@ from accrue.operators.series import (
 )
 
 MAX_DIFFERENCES = 2
+# A trend is followed for so many days, and fades by this factor on each day after them.
+TREND_DAYS = 10
+DAMPING = 0.8
 
 
 @dataclass(frozen=True)
@@ -127,6 +130,7 @@ def fit_auto_arima(
             "_fit.sigma2",
             F.size(values).alias("series_days"),
             "last_value",
+            "floor",
             F.slice(F.reverse(values), 1, MAX_ORDER + MAX_DIFFERENCES).alias("recent_values"),
             F.col("_fit.errors").alias("recent_errors"),
             "smoothing_variance",
@@ -141,7 +145,8 @@ def forecast(models: DataFrame, dates: Column, confidence_level: float = 0.9) ->
 
     Adds ``date``, ``days_ahead``, ``forecast_value``, the ``seasonal_effect`` within it, and the
     prediction interval's ``lower_bound`` and ``upper_bound``. Dates that do not follow the model's
-    last point get no row.
+    last point get no row. Far ahead, a trend fades out (Gardner and McKenzie, 1985), and a series
+    that was never negative is not forecast to be.
     """
     ahead, weights = F.col("days_ahead"), F.col("_weights")
     cycle_day = F.try_mod(ahead - 1, F.size("cycle"))
@@ -151,6 +156,7 @@ def forecast(models: DataFrame, dates: Column, confidence_level: float = 0.9) ->
     deviation = F.sqrt(F.col("sigma2") * growth) + F.sqrt("smoothing_variance")
     margin = NormalDist().inv_cdf((1 + confidence_level) / 2) * deviation
     level = _project(weights, F.col("_pending"), F.col("intercept"), ahead)
+    expected = F.greatest(level + F.col("seasonal_effect"), "floor")
     return (
         models.withColumn("_weights", _undifferenced_weights(F.col("ar"), F.col("d")))
         .withColumn("_pending", _pending_effects(weights))
@@ -158,7 +164,7 @@ def forecast(models: DataFrame, dates: Column, confidence_level: float = 0.9) ->
         .withColumn("days_ahead", F.datediff("date", "last_date"))
         .where(ahead > 0)
         .withColumn("seasonal_effect", F.coalesce(F.get("cycle", cycle_day), F.lit(0.0)))
-        .withColumns({"forecast_value": level + F.col("seasonal_effect"), "_margin": margin})
+        .withColumns({"forecast_value": expected, "_margin": margin})
         .withColumns(
             {
                 "lower_bound": F.col("forecast_value") - F.col("_margin"),
@@ -169,6 +175,12 @@ def forecast(models: DataFrame, dates: Column, confidence_level: float = 0.9) ->
     )
 
 
+def forecast_for(models: DataFrame, rows: DataFrame, series: Series = TVV) -> DataFrame:
+    """``forecast`` for each series and date that occurs in ``rows``, once."""
+    wanted = rows.groupBy(*series.keys).agg(F.collect_set("date").alias("_dates"))
+    return forecast(models.join(wanted, list(series.keys)), F.col("_dates")).drop("_dates")
+
+
 def _gather(days: DataFrame, options: ForecastOptions, series: Series) -> DataFrame:
     """One row per series. ``cycle`` holds the seasonal effects from the day after its last on."""
     value, observed = F.col(series.value), F.col("observed")
@@ -180,6 +192,7 @@ def _gather(days: DataFrame, options: ForecastOptions, series: Series) -> DataFr
         F.max("date").alias("last_date"),
         F.count(observed).alias("points"),
         F.max_by(observed, "date").alias("last_value"),
+        F.when(F.min(observed) >= 0, 0.0).alias("floor"),
         F.avg(F.pow(F.col("unsmoothed") - value, 2)).alias("smoothing_variance"),
         cycle.alias("cycle"),
         varies(value).alias("_varies"),
@@ -215,12 +228,19 @@ def _pending_effects(weights: Column) -> Column:
 
 def _project(weights: Column, pending: Column, intercept: Column, ahead: Column) -> Column:
     """The expected value ``ahead`` days on, feeding each day's forecast into the next."""
-    return F.aggregate(
-        F.array_repeat(F.lit(0), ahead - 1),
-        pending,
-        lambda effects, _: _advance(effects, weights, intercept + _head(effects)),
-        lambda effects: intercept + _head(effects),
-    )
+    fading = F.when(F.col("d") > 0, DAMPING).otherwise(1.0)
+
+    def state(effects: Column, value: Column, held_back: Column) -> Column:
+        return F.struct(effects.alias("effects"), value.alias("value"), held_back.alias("held"))
+
+    def next_day(today: Column, day: Column) -> Column:
+        value = intercept + _head(today.effects)
+        faded = (1 - F.pow(fading, F.greatest(day - TREND_DAYS, F.lit(0)))) * (value - today.value)
+        return state(_advance(today.effects, weights, value), value, today.held + faded)
+
+    start = state(pending, F.lit(0.0), F.lit(0.0))
+    days = F.sequence(F.lit(1), ahead)
+    return F.aggregate(days, start, next_day, lambda last: last.value - last.held)
 
 
 def _error_growth(weights: Column, ma: Column, ahead: Column) -> Column:

@@ -85,6 +85,16 @@ def test_short_and_constant_series_are_carried_across_a_pause(spark):
     assert set(zip(found.p, found.d, found.q)) == {(0, 1, 0)}
 
 
+def test_far_ahead_a_trend_fades_and_stops_at_zero(spark):
+    noise, steps = arma(count=60) / 100, np.arange(60)
+    rows = points(spark, rising=100 + steps + noise, falling=65 - steps + noise)
+    found = table(forecast(fit_auto_arima(rows, untreated()), F.lit([day(-1), day(200)])), "date")
+    by_name = found.groupby("publisher_name").forecast_value.apply(list)
+    # Ten whole steps are followed by 0.8 + 0.64 + ... = 4.
+    assert by_name["rising"] == pytest.approx([159 + 3, 159 + 14], abs=0.1)
+    assert by_name["falling"] == pytest.approx([3, 0], abs=0.1)
+
+
 def test_a_cycle_is_carried_into_the_forecast(spark):
     week = [13, 9, 10, 8, 11, 7, 12]
     models = fit_auto_arima(points(spark, a=week * 6), untreated(seasonal_period=7))
