@@ -13,11 +13,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from accrue.catalog import jobs
+from accrue.operators.forest import PRODUCTION_NAME
 from accrue.periods import Period, RunCalendar
 from accrue.plans.daily_run import full_estimation_run
 from accrue.plans.reports.extract import land_sources
 from accrue.plans.reports.revenue import REPORT
 from accrue.sources.jdbc import Database
+from accrue.sources.origins import StaleOutputError
 from accrue.sources.tables import SchemaError
 from accrue.sources.warehouse import Warehouse
 
@@ -31,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("accrue").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (SchemaError, FileNotFoundError) as error:
+    except (SchemaError, StaleOutputError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -50,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", parents=[folders], help="run one job and store its result")
     job.add_argument("name", choices=sorted(jobs()), metavar="NAME")
     job.add_argument("--every", help="keep a stream running at this interval, like '5 minutes'")
+    job.add_argument("--forest", help="name of the stored forest to score with")
     job.set_defaults(command=_job)
 
     extract = commands.add_parser("extract", help="copy the sources out of a SQL database")
@@ -81,10 +84,13 @@ def _job(options: argparse.Namespace) -> None:
     accepted = inspect.signature(job).parameters
     if options.every and "every" not in accepted:
         raise SystemExit(f"accrue: {options.name} is not a stream, so --every does not apply")
+    if options.forest and "forest" not in accepted:
+        raise SystemExit(f"accrue: {options.name} does not load a forest by name")
     offered = {
         "calendar": RunCalendar(options.run_date),
         "output_dir": options.output,
         "every": options.every,
+        "forest": options.forest or PRODUCTION_NAME,
     }
     spark = _session()
     result = job(spark, options.input, **{key: offered[key] for key in offered if key in accepted})

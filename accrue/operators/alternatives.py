@@ -51,8 +51,8 @@ def fit_and_predict(estimator: Estimator, training: TrainingSet, rows: DataFrame
     is_validation = (F.col("row_key") % _VALIDATION_PARTS == 0) & (F.col("row_key") != first_key)
     examples = training.rows.select("label", features, is_validation.alias("is_validation"))
     model = estimator.fit(examples)
-    inputs = array_to_vector(training.encoding.numbers(training.features))
-    scored = model.transform(training.encoding.with_codes(rows).withColumn("features", inputs))
+    inputs = array_to_vector(training.encoding.numbers())
+    scored = model.transform(training.encoding.with_lookups(rows).withColumn("features", inputs))
     return scored.select(*rows.columns, F.col("prediction").alias(PREDICTION))
 
 

@@ -1,75 +1,208 @@
-"""Turn dates, publisher names and incomplete metrics into numbers that a regressor can use."""
+"""Turn dates, names and incomplete metrics into numbers that a regressor can use."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from accrue.operators.ordering import number_rows
-from accrue.operators.selection import AUDIENCE
+from accrue.functions.statistics import total
+from accrue.operators.selection import AUDIENCE, REVENUE
 from accrue.runtime import snapshot, together
-from accrue.sources.schemas import PUBLISHER
+from accrue.sources.schemas import PUBLISHER, PUBLISHER_DAY
 from accrue.sources.warehouse import Warehouse
 
 NUMERIC_FEATURES = (*AUDIENCE, "tvv")
 FEATURES = ("date", PUBLISHER, *NUMERIC_FEATURES)
 
+# Effects are graded in levels up to this one in either direction, about 1% apart near level 0.
+TOP_LEVEL = 127
+_FOLDS = 5
+# An effect is shrunk as if its value had so many more rows without any.
+_PRIOR_ROWS = 5
+# Logarithms are added up in whole steps of this size, so that sums are the same in any order.
+_STEP = 2.0**-8
+
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """A code for each publisher seen in training, and a stand-in for each missing metric.
+    """How each feature, by its ``kinds`` a number, a date or a text, becomes a number.
+
+    A text value becomes its *level*: by how much its rows' labels lie above or below what the
+    numeric features suggest. Values of like effect thus share a bin, however many values there are,
+    and unknown ones get the neutral level 0. The mean label would not do, as a forest would then
+    take a publisher's size from its name instead of its views, and misjudge every new one.
 
-    The codes are a table and are applied by a join, because the publishers grow with the data.
+    A missing number becomes its training mean, unless ``stand_ins`` has a column for it. That table
+    gives a number for each value of its first column, and 0 stands in for the values it lacks.
+    Both tables grow with the data and are applied by joins.
     """
 
-    codes: DataFrame
-    known_publishers: int
+    kinds: dict[str, str]
     means: dict[str, float]
+    levels: DataFrame | None = None
+    stand_ins: DataFrame | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> FeatureEncoding:
-        """Learn from training rows.
-
-        Codes follow the names and mean nothing. If they followed earnings, a forest would take a
-        publisher's size from its code instead of its views, and misjudge every new or growing one.
+    def fit(
+        cls,
+        rows: DataFrame,
+        label: str = REVENUE,
+        features: Sequence[str] = FEATURES,
+        keys: Sequence[str] = tuple(PUBLISHER_DAY),
+    ) -> FeatureEncoding:
+        """Learn from training rows, which ``keys`` tell apart."""
+        kinds = {name: _kind(rows.schema[name]) for name in features}
+        plain = {name: as_number(rows, name) for name in features if kinds[name] != "text"}
+        sized = [label, *(name for name in features if kinds[name] == "number")]
+        means, scales = rows.agg(
+            F.array(*[F.coalesce(F.avg(number), F.lit(0.0)) for number in plain.values()]),
+            F.array(*[F.min(F.nullif(F.abs(as_number(rows, name)), F.lit(0))) for name in sized]),
+        ).first()
+        encoding = cls(kinds, dict(zip(plain, means)))
+        if not encoding._texts:
+            return encoding
+        values = [F.col(label), *map(encoding.number, sized[1:])]
+        logs = [_signed_log(value, scale or 1) / _STEP for value, scale in zip(values, scales)]
+        residual = F.rint(logs[0] - _linear_fit(rows, logs[0], logs[1:]))
+        return replace(encoding, levels=snapshot(_levels(rows, encoding._texts, residual, keys)))
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return tuple(self.kinds)
+
+    @property
+    def lookup_columns(self) -> list[str]:
+        """The columns that ``with_lookups`` adds."""
+        return [_looked_up(name) for name in (*self._texts, *self._with_stand_in)]
+
+    def with_lookups(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """Add what ``number`` needs from the tables.
+
+        Training rows come with their ``keys`` and get levels that were learned from the other folds
+        only, so that no row's own label leaks into its features.
         """
-
-        def number_publishers() -> DataFrame:
-            ranked = number_rows(rows.select(PUBLISHER).distinct(), [], [PUBLISHER], "rank")
-            return snapshot(ranked.select(PUBLISHER, (F.col("rank") - 1).alias("publisher_code")))
-
-        averages = [F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in NUMERIC_FEATURES]
-        codes, means = together(
-            rows.sparkSession, number_publishers, lambda: rows.agg(*averages).first().asDict()
-        )
-        return cls(codes, codes.count(), means)
-
-    def with_codes(self, rows: DataFrame) -> DataFrame:
-        """Add ``publisher_code``. All unknown publishers share the code after the last one."""
-        code = F.coalesce("publisher_code", F.lit(self.known_publishers))
-        return rows.join(self.codes, PUBLISHER, "left").withColumn("publisher_code", code)
+        for name in self._texts:
+            own = self.levels.where(F.col("feature") == name)
+            level = F.col("level" if keys is None else "fold_levels").alias(_looked_up(name))
+            rows = rows.join(own.select(F.col("value").alias(name), level), name, "left")
+            if keys is not None:
+                rows = rows.withColumn(_looked_up(name), F.col(_looked_up(name))[_fold(keys)])
+        if self._with_stand_in:
+            key = self.stand_ins.columns[0]
+            numbers = [F.col(name).alias(_looked_up(name)) for name in self._with_stand_in]
+            rows = rows.join(self.stand_ins.select(key, *numbers), key, "left")
+        return rows
 
     def number(self, feature: str) -> Column:
-        """A feature of rows that have their codes, as a double that is never null."""
-        if feature == "date":
-            return F.unix_date("date").cast("double")
-        if feature == PUBLISHER:
-            return F.col("publisher_code").cast("double")
-        return F.coalesce(F.col(feature).cast("double"), F.lit(self.means[feature]))
+        """A feature of rows that have their lookups, as a double that is never null."""
+        looked_up = F.coalesce(_looked_up(feature), F.lit(0.0))
+        if self.kinds[feature] == "text":
+            return looked_up
+        fallback = looked_up if feature in self._with_stand_in else F.lit(self.means[feature])
+        return F.coalesce(_as_number(feature, self.kinds[feature]), fallback)
 
-    def numbers(self, features: Sequence[str] = FEATURES) -> Column:
-        """Several features as one array."""
-        return F.array(*[self.number(feature) for feature in features])
+    def numbers(self) -> Column:
+        """All features as one array."""
+        return F.array(*map(self.number, self.kinds))
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Create or replace the encoding of that name."""
-        properties = {"known_publishers": self.known_publishers, "means": self.means}
-        warehouse.replace(name, self.codes, properties=properties)
+        tables = [part for part in ("levels", "stand_ins") if getattr(self, part) is not None]
+        together(
+            warehouse.spark,
+            *[lambda p=p: warehouse.replace(f"{name}/{p}", getattr(self, p)) for p in tables],
+        )
+        warehouse.note(name, {"kinds": self.kinds, "means": self.means, "tables": tables})
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> FeatureEncoding:
-        codes, properties = warehouse.read_with_properties(name)
-        return cls(codes, **properties)
+        _, noted = warehouse.read_with_properties(name)
+        tables = {part: warehouse.read(f"{name}/{part}") for part in noted["tables"]}
+        return cls(noted["kinds"], noted["means"], **tables)
+
+    @property
+    def _texts(self) -> list[str]:
+        return [name for name, kind in self.kinds.items() if kind == "text"]
+
+    @property
+    def _with_stand_in(self) -> list[str]:
+        offered = [] if self.stand_ins is None else self.stand_ins.columns[1:]
+        return [name for name in offered if name in self.kinds]
+
+
+def as_number(rows: DataFrame, name: str) -> Column:
+    """A column that is no text as a double, with dates counted in days."""
+    return _as_number(name, _kind(rows.schema[name]))
+
+
+def is_text(rows: DataFrame, name: str) -> bool:
+    return _kind(rows.schema[name]) == "text"
+
+
+def _as_number(name: str, kind: str) -> Column:
+    number = F.unix_date(F.col(name).cast("date")) if kind == "date" else F.col(name)
+    return number.cast("double")
+
+
+def _kind(field: T.StructField) -> str:
+    if isinstance(field.dataType, (T.NumericType, T.BooleanType)):
+        return "number"
+    if isinstance(field.dataType, (T.DateType, T.TimestampNTZType, T.TimestampType)):
+        return "date"
+    if isinstance(field.dataType, T.StringType):
+        return "text"
+    raise TypeError(f"{field.name} is {field.dataType.simpleString()}, which cannot be a feature")
+
+
+def _looked_up(feature: str) -> str:
+    return f"_{feature}_looked_up"
+
+
+def _fold(keys: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(_FOLDS))
+
+
+def _signed_log(value: Column, smallest: float) -> Column:
+    """A logarithm that also takes 0 and negatives, being 1 at a column's smallest magnitude."""
+    return F.signum(value) * F.greatest(F.log(F.abs(value)) - math.log(smallest) + 1, F.lit(0.0))
+
+
+def _linear_fit(rows: DataFrame, target: Column, inputs: list[Column]) -> Column:
+    """The least-squares estimate of ``target``, from sums of products taken in one pass."""
+    terms = [F.lit(1 / _STEP), *inputs, target]
+    pairs = list(combinations_with_replacement(range(len(terms)), 2))
+    whole = rows.select(*[F.rint(term).alias(f"t{at}") for at, term in enumerate(terms)])
+    sums = whole.selectExpr(*[f"coalesce(sum(t{i} * t{j}), 0)" for i, j in pairs]).first()
+    products = np.zeros((len(terms), len(terms)))
+    for (i, j), value in zip(pairs, sums):
+        products[i, j] = products[j, i] = value
+    weights = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1])[0].round(9).tolist()
+    return sum((term * weight for term, weight in zip(terms, weights)), F.lit(0.0))
+
+
+def _levels(rows: DataFrame, texts: list[str], residual: Column, keys: Sequence[str]) -> DataFrame:
+    def level(counts: Column) -> Column:
+        effect = total(F.when(counts, F.col("residual"))) / (F.count_if(counts) + _PRIOR_ROWS)
+        graded = F.rint(20 * F.asinh(5 * effect * _STEP))
+        return F.least(F.greatest(graded, F.lit(-TOP_LEVEL)), F.lit(TOP_LEVEL)).cast("byte")
+
+    values = F.create_map(*[part for name in texts for part in (F.lit(name), F.col(name))])
+    return (
+        rows.select(
+            residual.alias("residual"),
+            _fold(keys).alias("fold"),
+            F.explode(values).alias("feature", "value"),
+        )
+        .groupBy("feature", "value")
+        .agg(
+            level(F.lit(True)).alias("level"),
+            F.array(*[level(F.col("fold") != fold) for fold in range(_FOLDS)]).alias("fold_levels"),
+        )
+    )

@@ -15,10 +15,8 @@ from accrue.functions.statistics import (
     root_mean_squared_error,
     total,
 )
-from accrue.operators.forest import PREDICTION
 from accrue.operators.ordering import exact_medians, running_totals
 from accrue.operators.reshaping import aggregate_each, with_every
-from accrue.operators.selection import REVENUE
 from accrue.operators.training import TrainingSet
 from accrue.sources.schemas import PUBLISHER_DAY
 
@@ -101,12 +99,13 @@ def regression_metrics(prediction: Column, actual: Column) -> list[Column]:
     ]
 
 
-def evaluate(scored: DataFrame, training: TrainingSet, label: str = REVENUE) -> DataFrame:
+def evaluate(scored: DataFrame, training: TrainingSet) -> DataFrame:
     """One row of regression metrics, next to the error of predicting the mean training label.
 
     The metrics are null if there are no rows to test on or the model had none to learn from.
     """
-    prediction, actual = F.when(F.lit(training.size > 0), F.col(PREDICTION)), F.col(label)
+    prediction = F.when(F.lit(training.size > 0), F.col(f"predicted_{training.label}"))
+    actual = F.col(training.label).cast("double")
     baseline = F.lit(training.mean_label).cast("double")
     return scored.agg(
         F.lit(training.size).cast("long").alias("train_rows"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
@@ -12,9 +12,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accrue.functions.statistics import total
+from accrue.functions.statistics import array_sum, total
 from accrue.operators.encoding import FeatureEncoding
-from accrue.operators.reshaping import aggregate_each
+from accrue.operators.reshaping import aggregate_each, stacked
 from accrue.operators.selection import REVENUE
 from accrue.operators.training import DEFAULT_SEED, TrainingSet
 from accrue.operators.tree_growth import BROADCAST_NODES, broadcast_trees, grow_trees
@@ -71,7 +71,7 @@ class Forest:
 
     nodes: DataFrame
     encoding: FeatureEncoding
-    features: tuple[str, ...]
+    label: str
     settings: ForestSettings
     broadcast_nodes: int = BROADCAST_NODES
     _shipped: Broadcast | None = field(default=None, init=False, repr=False)
@@ -84,6 +84,17 @@ class Forest:
         task_rows: int = TASK_ROWS,
     ) -> Forest:
         """Grow the trees, now, into shared scratch space."""
+        forest = cls.plan(training, settings, task_rows)
+        return replace(forest, nodes=snapshot(forest.nodes))
+
+    @classmethod
+    def plan(
+        cls,
+        training: TrainingSet,
+        settings: ForestSettings = PRODUCTION,
+        task_rows: int = TASK_ROWS,
+    ) -> Forest:
+        """A forest whose trees are still to be finished, for ``save`` to write them just once."""
         rules = GrowthRules(
             seed=settings.seed,
             max_depth=settings.max_tree_depth,
@@ -94,39 +105,45 @@ class Forest:
             min_gain=settings.min_split_loss,
         )
         nodes = grow_trees(training, settings.num_parallel_tree, rules, task_rows)
-        return cls(snapshot(nodes), training.encoding, training.features, settings)
+        return cls(nodes, training.encoding, training.label, settings)
 
-    def inputs(self) -> Column:
-        """The array of encoded features, for rows that have their ``publisher_code``."""
-        return self.encoding.numbers(self.features)
+    @property
+    def features(self) -> tuple[str, ...]:
+        return self.encoding.features
 
     def predict(
-        self, rows: DataFrame, output: str = PREDICTION, only: Column | None = None
+        self, rows: DataFrame, output: str | None = None, only: Column | None = None
     ) -> DataFrame:
-        """Add a prediction to every row. Features are found by name and may be null.
+        """Add ``predicted_<label>`` to every row. Features are found by name and may be null.
 
         Rows that do not meet ``only`` are spared the work and get null.
         """
-        inputs = self.inputs() if only is None else F.when(only, self.inputs())
-        scored = self.predict_from(self.encoding.with_codes(rows), inputs, output)
-        return scored.select(*rows.columns, output)
+        output = output or f"predicted_{self.label}"
+        inputs = self.encoding.numbers() if only is None else F.when(only, self.encoding.numbers())
+        scored = self.predict_from(self.encoding.with_lookups(rows), inputs, output)
+        return scored.select(*rows.drop(output).columns, output)
 
     def predict_from(self, rows: DataFrame, inputs: Column, output: str = PREDICTION) -> DataFrame:
         """Add the prediction for ``inputs``, an array of the encoded features.
 
-        A forest that is too large for one broadcast is applied a portion at a time, with the rows
-        and their running sums stored in between.
+        A forest that is too large for one broadcast is applied a portion at a time. The rows are
+        then stored once, and each portion adds only a partial sum for each of them.
         """
         tree_count, portions = self._portions
         if len(portions) <= 1:
             self._shipped = self._shipped or broadcast_trees(self.nodes)
             return rows.withColumn(output, _leaf_sum(self._shipped, inputs) / max(tree_count, 1))
-        rows = rows.withColumn(output, F.lit(0.0))
+        added = {"_row": F.monotonically_increasing_id(), "_inputs": inputs}
+        numbered, partial_sums = snapshot(rows.withColumns(added)), []
         for first, last in portions:
             shipped = broadcast_trees(self.nodes.where(F.col("tree").between(first, last)))
-            rows = snapshot(rows.withColumn(output, F.col(output) + _leaf_sum(shipped, inputs)))
+            partial_sum = _leaf_sum(shipped, F.col("_inputs")).alias("_sum")
+            partial_sums.append(snapshot(numbered.select("_row", partial_sum)))
             shipped.destroy()
-        return rows.withColumn(output, F.col(output) / tree_count)
+        # In a fixed order, the sums add up to the same in every run.
+        mean = array_sum(F.sort_array(F.collect_list("_sum"))) / tree_count
+        means = stacked(partial_sums).groupBy("_row").agg(mean.alias(output))
+        return numbered.drop(output).join(means, "_row").drop(*added)
 
     def release(self) -> None:
         """Drop the forest's broadcast. Call it only after its predictions have been computed."""
@@ -158,23 +175,23 @@ class Forest:
         )
         return leaves.first().asDict()
 
-    def save(self, warehouse: Warehouse, name: str) -> None:
-        """Create or replace the forest of that name.
+    def save(self, warehouse: Warehouse, name: str, properties: dict | None = None) -> None:
+        """Create or replace the forest of that name, and note any ``properties`` with it.
 
         Its encoding goes first, under a name of its own, so that a reader never finds the trees of
         one forest with the encoding of another.
         """
         encoding = f"{name}/encodings/{uuid.uuid4().hex}"
         self.encoding.save(warehouse, encoding)
-        noted = {"encoding": encoding, "features": self.features, "settings": asdict(self.settings)}
-        warehouse.replace(name, self.nodes, properties=noted)
+        noted = {"encoding": encoding, "label": self.label, "settings": asdict(self.settings)}
+        warehouse.replace(name, self.nodes, properties=noted | (properties or {}))
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> Forest:
         """A stored forest, ready to predict without its training data."""
         nodes, noted = warehouse.read_with_properties(name)
         encoding = FeatureEncoding.load(warehouse, noted["encoding"])
-        return cls(nodes, encoding, tuple(noted["features"]), ForestSettings(**noted["settings"]))
+        return cls(nodes, encoding, noted["label"], ForestSettings(**noted["settings"]))
 
     @cached_property
     def _portions(self) -> tuple[int, list[tuple[int, int]]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from accrue.functions.measures import audience_share, retained_revenue, unit_rate
 from accrue.operators.series import by_series
-from accrue.periods import ALL_DAYS, Period
+from accrue.periods import ALL_DAYS, Period, RunCalendar
 from accrue.sources.schemas import AGE_COLUMNS, MATURE_AGE_COLUMNS, PUBLISHER, PUBLISHER_DAY
 
 REVENUE = "post_snap_revenue_cad"
@@ -101,3 +101,13 @@ def usable_days(metrics: DataFrame, period: Period) -> DataFrame:
 def feature_rows(metrics: DataFrame, period: Period) -> DataFrame:
     """The label and the seven features of each usable day: what regressors learn from."""
     return usable_days(metrics, period).select(*FEATURE_ROW)
+
+
+def recent_audience(metrics: DataFrame, calendar: RunCalendar, days: int = 7) -> DataFrame:
+    """Each publisher's mean audience on the last settled days: the best guess for a silent day.
+
+    Absent and unusable days count as 0, so a publisher that has stopped is credited with nothing.
+    """
+    means = [(F.sum(name) / days).alias(name) for name in AUDIENCE if name != "mature_audience"]
+    recent = publisher_days(metrics, calendar.latest_settled(days), has_audience())
+    return recent.groupBy(PUBLISHER).agg(*means)

@@ -6,16 +6,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrue.functions.literals import array_literal
 from accrue.functions.statistics import total
-from accrue.operators.encoding import FEATURES, NUMERIC_FEATURES, FeatureEncoding
+from accrue.operators.encoding import FEATURES, TOP_LEVEL, FeatureEncoding, as_number, is_text
 from accrue.operators.selection import REVENUE
-from accrue.operators.tree_tasks import BIN_BITS
+from accrue.operators.tree_tasks import BIN_BITS, as_matrix
 from accrue.runtime import snapshot, together
-from accrue.sources.schemas import PUBLISHER, PUBLISHER_DAY
+from accrue.sources.schemas import PUBLISHER_DAY
 
 DEFAULT_SEED = 42
 TRAINING_FRACTION = 0.8
@@ -50,7 +52,7 @@ def train_test_split(
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded rows (``row_key``, ``label``, ``inputs``) and what any fit needs to know of them.
+    """Encoded rows (``row_key``, ``label``, ``inputs``, ``bins``) and what a fit needs to know.
 
     ``cuts`` holds each feature's ascending bin boundaries. Labels rounded to multiples of
     ``label_unit`` add up exactly, so their sums do not depend on the order of the rows.
@@ -58,52 +60,73 @@ class TrainingSet:
 
     rows: DataFrame
     encoding: FeatureEncoding
-    features: tuple[str, ...]
+    label: str
     cuts: tuple[list[float], ...]
     size: int
     mean_label: float | None
     label_unit: float
 
     @classmethod
-    def of(cls, rows: DataFrame, label: str = REVENUE) -> TrainingSet:
-        """Prepare feature rows. They are read several times, so they should be stored ones."""
-
-        def encode() -> tuple[DataFrame, FeatureEncoding]:
-            encoding = FeatureEncoding.fit(rows)
-            encoded = encoding.with_codes(rows).select(
-                F.xxhash64(*PUBLISHER_DAY).alias("row_key"),
-                F.col(label).alias("label"),
-                encoding.numbers().alias("inputs"),
-            )
-            return snapshot(encoded), encoding
-
-        (encoded, encoding), cuts, (size, mean_label, magnitude) = together(
+    def of(
+        cls,
+        rows: DataFrame,
+        label: str = REVENUE,
+        features: Sequence[str] = FEATURES,
+        keys: Sequence[str] = tuple(PUBLISHER_DAY),
+        stand_ins: DataFrame | None = None,
+    ) -> TrainingSet:
+        """Prepare the rows that have a label. They are read often, so they should be stored ones.
+
+        Features may be numbers, dates or texts. ``keys`` tell the rows apart for random draws.
+        """
+        if not features or label in features:
+            raise ValueError("there must be features, and the label must not be among them")
+        rows, target = rows.where(F.col(label).isNotNull()), F.col(label).cast("double")
+        plain = [as_number(rows, name).alias(name) for name in features if not is_text(rows, name)]
+        encoding, found, (size, mean_label, magnitude) = together(
             rows.sparkSession,
-            encode,
-            lambda: _cuts(rows.select(F.unix_date("date").alias("date"), *NUMERIC_FEATURES)),
-            lambda: rows.agg(F.count("*"), F.avg(label), total(F.abs(label))).first(),
+            lambda: replace(FeatureEncoding.fit(rows, label, features, keys), stand_ins=stand_ins),
+            lambda: _cuts(rows.select(*plain)) if plain else {},
+            lambda: rows.agg(F.count("*"), F.avg(target), total(F.abs(target))).first(),
         )
-        cuts[PUBLISHER] = _code_cuts(encoding.known_publishers)
-        _, exponent = math.frexp(magnitude * len(FEATURES))
+        levels = list(map(float, range(-TOP_LEVEL, TOP_LEVEL)))
+        cuts = tuple(levels if is_text(rows, name) else found.get(name, []) for name in features)
+        encoded = encoding.with_lookups(rows, keys).select(
+            F.xxhash64(*keys).alias("row_key"),
+            target.alias("label"),
+            encoding.numbers().alias("inputs"),
+        )
+        _, exponent = math.frexp(magnitude * len(features))
         return cls(
-            rows=encoded,
+            rows=snapshot(encoded.withColumn("bins", _bins(F.col("inputs"), cuts))),
             encoding=encoding,
-            features=FEATURES,
-            cuts=tuple(cuts.get(feature, []) for feature in FEATURES),
+            label=label,
+            cuts=cuts,
             size=size,
             mean_label=mean_label,
             label_unit=math.ldexp(1.0, exponent + 1 - DOUBLE_BITS),
         )
 
-    def without(self, *dropped: str) -> TrainingSet:
-        """The same rows with fewer features."""
-        kept = [at for at, feature in enumerate(self.features) if feature not in dropped]
-        return replace(
-            self,
-            rows=self.rows.withColumn("inputs", F.array(*[F.col("inputs")[at] for at in kept])),
-            features=tuple(self.features[at] for at in kept),
-            cuts=tuple(self.cuts[at] for at in kept),
-        )
+    @property
+    def features(self) -> tuple[str, ...]:
+        return self.encoding.features
+
+    @property
+    def binned(self) -> DataFrame:
+        """All that trees learn from: ``row_key``, ``label`` and one byte for each feature."""
+        return self.rows.select("row_key", "label", "bins.*")
+
+
+def _bins(inputs: Column, cuts: Sequence[list[float]]) -> Column:
+    """A struct of the bin of each input, to be read as unsigned bytes."""
+    names = [f"bin_{at}" for at in range(len(cuts))]
+
+    @F.arrow_udf(", ".join(f"{name} byte" for name in names))
+    def bins(batch: pa.Array) -> pa.Array:
+        found = map(np.searchsorted, cuts, as_matrix(batch).T)
+        return pa.StructArray.from_arrays([column.astype(np.int8) for column in found], names)
+
+    return bins(inputs)
 
 
 def _cuts(numbers: DataFrame) -> dict[str, list[float]]:
@@ -131,8 +154,3 @@ def _cuts(numbers: DataFrame) -> dict[str, list[float]]:
         .agg(F.sort_array(F.collect_list("top")))
     )
     return {numbers.columns[at]: bin_tops[:-1] for at, bin_tops in tops.collect()}
-
-
-def _code_cuts(publishers: int) -> list[float]:
-    """Evenly spaced boundaries between publisher codes."""
-    return sorted({float(at * publishers // MAX_BINS) for at in range(1, MAX_BINS)})

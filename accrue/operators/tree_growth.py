@@ -3,51 +3,61 @@
 Splits minimise the penalised squared error of Chen and Guestrin (2016), which MLlib's forests do
 not offer. The work is divided as in PLANET (Panda, Herbach, Basu and Bayardo, 2009):
 
-1. While a node has more rows than a task should hold, the rows stay where they are. Tasks count
-   them into histograms, Spark adds these up, and window functions find each node's best split. This
-   takes one pass per level for all trees together, and builds the trees' *crowns*.
+1. While a node has more rows than a task should hold, the rows stay where they are. Each task sends
+   one packed histogram for the smaller of two siblings, and that of the other is what remains of
+   their parent's. This takes one pass per level for all trees together, and builds their *crowns*.
 2. The rows of each smaller node are then shuffled to one task, which grows the *branch* under it.
+   If that node is the root, one copy of the rows serves a whole group of trees.
 
-Both ways choose the same splits, so the trees depend neither on ``task_rows`` nor on partitioning.
+All ways choose the same splits, so the trees depend neither on ``task_rows`` nor on partitioning.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accrue.functions.literals import array_literal
 from accrue.operators.reshaping import stacked
 from accrue.operators.training import TrainingSet
 from accrue.operators.tree_tasks import (
-    GAIN_NOISE,
+    BIN_BITS,
     LEAF,
     GrowthRules,
     Trees,
-    as_matrix,
-    drawn_features,
     grow_branch,
     histograms,
     in_bag,
+    split_histogram,
 )
 from accrue.runtime import TASK_ROWS, ship_with_tasks, snapshot
 
 # The most nodes in one broadcast, at 40 bytes each.
 BROADCAST_NODES = 2**22
+# Tasks condense this many rows at a time, which is all that a partition usually has.
+_BLOCK_ROWS = 2**21
+_TREES_PER_GROUP = 6
 
-# ``draw`` is a feature's place among those drawn for the node, and ``total`` the sum of the labels.
-_CELL = "tree long, node long, draw long, feature long, bin long, rows long, total double"
+# A crown's node is finished, open to a branch, or waiting for a histogram of either origin.
+_FINISHED, _OPEN, _COUNTED, _SUBTRACTED = range(4)
+
+# ``total`` is the sum of the labels. A counted node holds its parent's histogram in ``cells``.
 _NODE = "tree long, node long, feature long, bin long, gain double, rows long, total double"
+_CROWN = f"{_NODE}, state long, cells binary"
+_HISTOGRAM = "tree long, node long, cells binary"
 _PARCEL = "tree long, node long, bins binary, labels binary"
+_CELL = np.dtype([("place", "<u4"), ("rows", "<f8"), ("total", "<f8")])
 
-# Turns one tree's rows of one batch into output columns. It gets the tree, the nodes that the rows
-# reach, each row's node as a position among these, and the rows' bins and labels.
-Visit = Callable[[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray], list]
+# Turns one tree's rows of one block into output columns. It gets the nodes that the rows reach,
+# each row's node as a position among these, and the rows' bins and labels.
+Visit = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], list]
 
 
 def grow_trees(
@@ -57,23 +67,18 @@ def grow_trees(
 
     A row goes right where its feature exceeds the threshold. Leaves have the feature ``LEAF``.
     """
-    # At each level, only so many nodes of a tree can have more than ``task_rows`` rows.
-    crowded = training.size // task_rows
-    crown_nodes = 1 + sum(2 * min(2**depth, crowded) for depth in range(rules.max_depth))
-    at_once = max(1, BROADCAST_NODES // crown_nodes)
-    parts = []
-    for first in range(0, count, at_once):
-        crowns = _grow_crowns(training, range(count)[first : first + at_once], rules, task_rows)
-        parts.append(crowns.where(~F.col("is_open")).drop("is_open"))
-        parts.append(_grow_branches(training, crowns, rules, task_rows))
+    if training.size <= task_rows:
+        nodes = _grow_whole_trees(training, count, rules)
+    else:
+        nodes = stacked(_grow_in_two_phases(training, count, rules, task_rows))
     cuts = F.get(array_literal(list(training.cuts), "array<double>"), F.col("feature").cast("int"))
-    rows, total = F.col("rows"), F.col("total")
-    return stacked(parts).select(
+    shrunk = F.signum("total") * F.greatest(F.abs("total") - rules.l1, F.lit(0.0))
+    return nodes.select(
         F.col("tree").cast("int"),
         F.col("node").cast("int"),
         F.col("feature").cast("int"),
         F.get(cuts, F.col("bin").cast("int")).alias("threshold"),
-        (F.signum(total) * _shrunk(total, rules) / (rows + rules.l2)).alias("value"),
+        (shrunk / (F.col("rows") + rules.l2)).alias("value"),
         "gain",
     )
 
@@ -84,115 +89,143 @@ def broadcast_trees(nodes: DataFrame) -> Broadcast:
     return nodes.sparkSession.sparkContext.broadcast(tuple(Trees.of(table)))
 
 
+def _grow_whole_trees(training: TrainingSet, count: int, rules: GrowthRules) -> DataFrame:
+    cores = training.rows.sparkSession.sparkContext.defaultParallelism
+    groups, unit = min(cores, math.ceil(count / _TREES_PER_GROUP)), training.label_unit
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, unit):
+            yield pa.record_batch([[part.tobytes()] for part in block], ["keys", "bins", "labels"])
+
+    def grow(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parcels = pa.Table.from_batches(batches)
+        keys, (bins, labels) = _unpacked(parcels["keys"], np.int64), _unpacked_rows(parcels)
+        for tree in range(key[0].as_py(), count, groups):
+            if len(bag := in_bag(keys, tree, rules)):
+                yield _batch(tree, grow_branch(tree, 1, bins[bag], labels[bag], rules), _NODE)
+
+    return (
+        training.binned.mapInArrow(pack, "keys binary, bins binary, labels binary")
+        .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        .repartitionById(groups, "group")
+        .groupBy("group")
+        .applyInArrow(grow, _NODE)
+    )
+
+
+def _grow_in_two_phases(
+    training: TrainingSet, count: int, rules: GrowthRules, task_rows: int
+) -> Iterator[DataFrame]:
+    # At each level, only so many nodes of a tree have over ``task_rows`` rows. Each has a sibling.
+    crowded = training.size // task_rows
+    crown_nodes = 1 + sum(2 * min(2**depth, 2 * crowded) for depth in range(rules.max_depth))
+    at_once = max(1, BROADCAST_NODES // crown_nodes)
+    for first in range(0, count, at_once):
+        crowns = _grow_crowns(training, range(count)[first : first + at_once], rules, task_rows)
+        yield crowns.where(F.col("state") == _FINISHED).drop("state", "cells")
+        if not crowns.where(F.col("state") == _OPEN).isEmpty():
+            yield _grow_branches(training, crowns, rules)
+
+
 def _grow_crowns(
     training: TrainingSet, trees: range, rules: GrowthRules, task_rows: int
 ) -> DataFrame:
-    """Split nodes until none with over ``task_rows`` rows ``is_open`` to further splitting."""
-    crowns = training.rows.sparkSession.range(trees.start, trees.stop, numPartitions=1).select(
-        F.col("id").alias("tree"),
-        F.inline(F.array(_new_leaf(F.lit(1), F.lit(training.size), F.lit(0.0), is_open=True))),
-    )
-    if training.size <= task_rows:
-        return crowns
-    is_crowded = F.col("is_open") & (F.col("rows") > task_rows)
-
-    def count_cells(tree, nodes, slots, bins, labels):
-        drawn = drawn_features(nodes, tree, bins.shape[1], rules)
-        draw, *cells = histograms(slots, drawn, bins, labels)
-        slot, rank = np.divmod(draw, drawn.shape[1])
-        return [nodes[slot], rank, drawn.ravel()[draw], *cells]
-
-    for depth in range(1, rules.max_depth + 1):
-        cells = _visit_leaves(training, crowns, is_crowded, rules, task_rows, count_cells, _CELL)
-        grown = _split_nodes(cells, rules, children_open=depth < rules.max_depth)
-        crowns = snapshot(crowns.where(~is_crowded).unionByName(grown))
-        if crowns.where(is_crowded).isEmpty():
-            break
+    """Split nodes from histograms until no open one has over ``task_rows`` rows."""
+    features = len(training.features)
+
+    def count_cells(nodes, slots, bins, labels):
+        every_feature = np.tile(np.arange(features), (len(nodes), 1))
+        draw, bin_, rows, totals = histograms(slots, every_feature, bins, labels)
+        slot, feature = np.divmod(draw, features)
+        cells = np.rec.fromarrays([feature << BIN_BITS | bin_, rows, totals], _CELL)
+        bounds = np.searchsorted(slot, np.arange(len(nodes) + 1))
+        return [nodes, [cells[start:stop].tobytes() for start, stop in pairwise(bounds)]]
+
+    def split(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, node = (part.as_py() for part in key)
+        own, parents = sums = np.zeros((2, 2, features << BIN_BITS))
+        for batch in batches:
+            for is_parents, cells in zip(batch["is_parents"].to_pylist(), batch["cells"]):
+                cells = np.frombuffer(cells.as_buffer(), _CELL)
+                sums[int(is_parents)][:, cells["place"]] += cells["rows"], cells["total"]
+        family = _split_node(tree, node, own, rules, task_rows) if own.any() else []
+        if node > 1:
+            family += _split_node(tree, node ^ 1, parents - own, rules, task_rows)
+        if family:
+            yield _batch(tree, list(map(list, zip(*family))), _CROWN)
+
+    spark, state = training.rows.sparkSession, F.col("state")
+    roots = [(tree, *_leaf(1, training.size, 0, _COUNTED)) for tree in trees]
+    crowns = spark.createDataFrame(roots, _CROWN)
+    while not (counted := crowns.where(state == _COUNTED)).isEmpty():
+        grown = (
+            _visit_leaves(training, crowns, _COUNTED, rules, count_cells, _HISTOGRAM)
+            .withColumn("is_parents", F.lit(False))
+            .union(counted.select("tree", "node", "cells", F.lit(True)))
+            .groupBy("tree", "node")
+            .applyInArrow(split, _CROWN)
+        )
+        crowns = snapshot(crowns.where(state.isin(_FINISHED, _OPEN)).union(grown))
     return crowns
 
 
-def _split_nodes(cells: DataFrame, rules: GrowthRules, children_open: bool) -> DataFrame:
-    """Close each node that has histogram cells, adding its children if its best split pays."""
-    by_bin = Window.partitionBy("tree", "node", "draw").orderBy("bin")
-    whole = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    node, rows, total = F.col("node"), F.col("rows"), F.col("total")
-    left = F.col("left_rows"), F.col("left_total")
-    right = rows - left[0], total - left[1]
-    after = F.when(right[0] > 0, _score(*left, rules) + _score(*right, rules))
-    sums = {
-        "left_rows": F.sum(rows).over(by_bin),
-        "left_total": F.sum(total).over(by_bin),
-        "rows": F.sum(rows).over(whole),
-        "total": F.sum(total).over(whole),
-    }
-    # Where bins are empty, the cut goes midway to the next one that has rows.
-    midway = F.shiftright(F.col("bin") + F.lead("bin").over(by_bin) - 1, 1)
-    by_merit = Window.partitionBy("tree", "node").orderBy(F.desc("after"), "draw", "bin")
-    best = (
-        cells.groupBy("tree", "node", "draw", "feature", "bin")
-        .agg(F.sum(rows).alias("rows"), F.sum(total).alias("total"))
-        .withColumns({**sums, "bin": midway})
-        .withColumn("after", after)
-        .withColumn("rank", F.row_number().over(by_merit))
-        .where(F.col("rank") == 1)
-    )
+def _split_node(
+    tree: int, node: int, histogram: np.ndarray, rules: GrowthRules, task_rows: int
+) -> list[tuple]:
+    """The finished node, and its children if its best split pays."""
+    rows, total = histogram[:, : 1 << BIN_BITS].sum(axis=1)
+    feature, cut, gain = split_histogram(tree, node, histogram, rules)
+    if feature == LEAF:
+        return [_leaf(node, rows, total, _FINISHED)]
+    left = histogram[:, feature << BIN_BITS :][:, : cut + 1].sum(axis=1)
+    children = (2 * node, *left), (2 * node + 1, rows - left[0], total - left[1])
+    smaller, larger = sorted(children, key=lambda child: child[1])
+    finished = (node, feature, cut, gain, int(rows), total, _FINISHED, b"")
+    is_last_level = node.bit_length() == rules.max_depth
+    if is_last_level or larger[1] <= task_rows:
+        return [finished, *(_leaf(*c, _FINISHED if is_last_level else _OPEN) for c in children)]
+    places = np.flatnonzero(histogram[0])
+    cells = np.rec.fromarrays([places, *histogram[:, places]], _CELL).tobytes()
+    return [finished, _leaf(*smaller, _COUNTED, cells), _leaf(*larger, _SUBTRACTED)]
 
-    before = _score(rows, total, rules)
-    gain = (F.col("after") - before) / 2
-    split = F.struct(
-        node, "feature", "bin", gain.alias("gain"), rows, total, F.lit(False).alias("is_open")
-    )
-    family = F.array(
-        split,
-        _new_leaf(2 * node, *left, is_open=children_open),
-        _new_leaf(2 * node + 1, *right, is_open=children_open),
-    )
-    pays = gain > F.greatest(F.lit(rules.min_gain), GAIN_NOISE * before)
-    unsplit = F.array(_new_leaf(node, rows, total, is_open=False))
-    return best.select("tree", F.inline(F.when(pays, family).otherwise(unsplit)))
 
+def _leaf(node: int, rows: float, total: float, state: int, cells: bytes = b"") -> tuple:
+    return node, LEAF, 0, 0.0, int(rows), float(total), state, cells
 
-def _grow_branches(
-    training: TrainingSet, crowns: DataFrame, rules: GrowthRules, task_rows: int
-) -> DataFrame:
-    """The nodes at and under the crowns' open leaves, none of which has over ``task_rows`` rows."""
 
-    def pack(tree, nodes, slots, bins, labels):
+def _grow_branches(training: TrainingSet, crowns: DataFrame, rules: GrowthRules) -> DataFrame:
+    """The nodes at and under the crowns' open leaves, each of which one task can hold."""
+
+    def pack(nodes, slots, bins, labels):
         members = np.split(np.argsort(slots, kind="stable"), np.cumsum(np.bincount(slots))[:-1])
         packed_bins = [bins.take(rows, axis=0).tobytes() for rows in members]
         return [nodes, packed_bins, [labels[rows].tobytes() for rows in members]]
 
-    def grow(key, parcels):
+    def grow(key: tuple, parcels: pa.Table) -> pa.Table:
         tree, node = (part.as_py() for part in key)
-        labels = np.frombuffer(b"".join(parcels["labels"].to_pylist()), np.float64)
-        bins = np.frombuffer(b"".join(parcels["bins"].to_pylist()), np.uint8)
-        columns = grow_branch(tree, node, bins.reshape(len(labels), -1), labels, rules)
+        columns = grow_branch(tree, node, *_unpacked_rows(parcels), rules)
         return pa.Table.from_batches([_batch(tree, columns, _NODE)])
 
-    parcels = _visit_leaves(training, crowns, F.col("is_open"), rules, task_rows, pack, _PARCEL)
+    parcels = _visit_leaves(training, crowns, _OPEN, rules, pack, _PARCEL)
     return parcels.groupBy("tree", "node").applyInArrow(grow, _NODE)
 
 
 def _visit_leaves(
     training: TrainingSet,
     crowns: DataFrame,
-    is_wanted: Column,
+    state: int,
     rules: GrowthRules,
-    task_rows: int,
     visit: Visit,
     schema: str,
 ) -> DataFrame:
-    """One pass over the rows, which hands ``visit`` those that reach a crown's wanted leaves."""
+    """One pass over the rows, which hands ``visit`` those that reach a leaf in that ``state``."""
     # As trees over bins whose leaves say whether they are wanted, crowns route like any forest.
-    shipped = broadcast_trees(crowns.withColumns({"threshold": F.col("bin"), "value": is_wanted}))
-    cuts, unit = training.cuts, training.label_unit
+    routes = {"threshold": F.col("bin"), "value": F.col("state") == state}
+    shipped, unit = broadcast_trees(crowns.withColumns(routes)), training.label_unit
 
     def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = Trees(*shipped.value)
-        for batch in _joined(batches, task_rows):
-            inputs, keys = as_matrix(batch["inputs"]), batch["row_key"].to_numpy()
-            bins = np.column_stack(list(map(np.searchsorted, cuts, inputs.T))).astype(np.uint8)
-            labels = np.round(batch["label"].to_numpy() / unit) * unit
+        for keys, bins, labels in _blocks(batches, unit):
             for span in trees.spans():
                 tree = int(trees.tree[span.start])
                 bag = in_bag(keys, tree, rules)
@@ -203,48 +236,38 @@ def _visit_leaves(
                     is_reached = np.bincount(leaves) > 0
                     nodes = trees.node[span][np.flatnonzero(is_reached)].astype(np.int64)
                     slots = (np.cumsum(is_reached) - 1)[leaves]
-                    found = visit(tree, nodes, slots, bins.take(bag, axis=0), labels[bag])
+                    found = visit(nodes, slots, bins.take(bag, axis=0), labels[bag])
                     yield _batch(tree, found, schema)
 
-    return training.rows.mapInArrow(visit_partition, schema)
+    return training.binned.mapInArrow(visit_partition, schema)
 
 
-def _joined(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Join batches up to about ``rows`` rows, since larger ones condense into fewer results."""
+def _blocks(batches: Iterator[pa.RecordBatch], unit: float) -> Iterator[list[np.ndarray]]:
+    """The keys, bins and labels of many rows at once, since they condense into fewer results."""
     held = []
     for batch in filter(len, batches):
-        held.append(batch)
-        if sum(map(len, held)) >= rows:
-            yield pa.concat_batches(held)
+        bins = np.column_stack([column.to_numpy() for column in batch.columns[2:]])
+        labels = np.round(batch["label"].to_numpy() / unit) * unit
+        held.append((batch["row_key"].to_numpy(), bins.view(np.uint8), labels))
+        if sum(len(keys) for keys, _, _ in held) >= _BLOCK_ROWS:
+            yield list(map(np.concatenate, zip(*held)))
             held = []
     if held:
-        yield pa.concat_batches(held)
+        yield list(map(np.concatenate, zip(*held)))
 
 
-def _batch(tree: int, columns: list, schema: str) -> pa.RecordBatch:
-    names = [field.split()[0] for field in schema.split(",")]
-    return pa.record_batch([np.full(len(columns[0]), tree), *columns], names=names)
-
-
-def _new_leaf(node: Column, rows: Column, total: Column, is_open: bool) -> Column:
-    return F.struct(
-        node.cast("long").alias("node"),
-        F.lit(LEAF).cast("long").alias("feature"),
-        F.lit(0).cast("long").alias("bin"),
-        F.lit(0.0).alias("gain"),
-        rows.cast("long").alias("rows"),
-        total.alias("total"),
-        F.lit(is_open).alias("is_open"),
-    )
+def _unpacked(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_pylist()), kind)
 
 
-def _shrunk(total: Column, rules: GrowthRules) -> Column:
-    return F.greatest(F.abs(total) - rules.l1, F.lit(0.0))
+def _unpacked_rows(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    labels = _unpacked(parcels["labels"], np.float64)
+    return _unpacked(parcels["bins"], np.uint8).reshape(len(labels), -1), labels
 
 
-def _score(rows: Column, total: Column, rules: GrowthRules) -> Column:
-    """Twice the loss that a leaf saves against predicting 0."""
-    return _shrunk(total, rules) * _shrunk(total, rules) / (rows + rules.l2)
+def _batch(tree: int, columns: list, schema: str) -> pa.RecordBatch:
+    names = [field.split()[0] for field in schema.split(",")]
+    return pa.record_batch([np.full(len(columns[0]), tree), *columns], names=names)
 
 
 ship_with_tasks(__name__)

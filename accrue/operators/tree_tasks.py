@@ -135,6 +135,18 @@ def grow_branch(
     return [np.concatenate(column) for column in zip(*levels)]
 
 
+def split_histogram(
+    tree: int, node: int, histogram: np.ndarray, rules: GrowthRules
+) -> tuple[int, int, float]:
+    """A node's split as ``grow_branch`` would choose it, from its rows and totals by cell."""
+    by_feature = histogram.reshape(2, -1, 1 << BIN_BITS)
+    drawn = drawn_features(np.array([node]), tree, by_feature.shape[1], rules)
+    rows, totals = by_feature[:, drawn[0]]
+    cells = *np.nonzero(rows), rows[rows > 0], totals[rows > 0]
+    best = _best_splits(cells, drawn, rows[:1].sum(axis=1), totals[:1].sum(axis=1), rules)
+    return tuple(part.item() for part in best)
+
+
 def _best_splits(
     cells: tuple[np.ndarray, ...],
     drawn: np.ndarray,

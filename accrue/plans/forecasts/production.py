@@ -11,6 +11,7 @@ from accrue.operators.selection import tvv_points, tvv_series
 from accrue.operators.series import QUARTER_DAYS, TVV, cap_history
 from accrue.operators.simple_forecasts import autoregression, exponential_smoothing, random_walk
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
+from accrue.sources.origins import model_origin
 from accrue.sources.schemas import PUBLISHER, PUBLISHER_DAY
 from accrue.sources.tables import read_metrics
 from accrue.sources.warehouse import Warehouse
@@ -23,7 +24,8 @@ def store_tvv_models(
     metrics: DataFrame, calendar: RunCalendar, warehouse: Warehouse, name: str = TVV_MODELS
 ) -> DataFrame:
     """Fit a model for each publisher with a recent point, and replace the stored models."""
-    warehouse.replace(name, fit_auto_arima(tvv_series(metrics, calendar.forecast_history)))
+    models = fit_auto_arima(tvv_series(metrics, calendar.forecast_history))
+    warehouse.replace(name, models, properties={"origin": model_origin(metrics, calendar)})
     return warehouse.read(name)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from accrue.functions.statistics import total
 from accrue.operators.alternatives import fit_and_predict, fit_lasso, rival_families
 from accrue.operators.arima import fit_auto_arima, forecast
-from accrue.operators.encoding import NUMERIC_FEATURES
+from accrue.operators.encoding import FEATURES, NUMERIC_FEATURES
 from accrue.operators.evaluation import evaluate, regression_metrics, standing
 from accrue.operators.forest import PREDICTION, PRODUCTION, Forest, ForestSettings
 from accrue.operators.ordering import exact_medians
@@ -46,7 +46,8 @@ def model_family_comparison(
     All four get the same encoded features and the same held-out days. ``position`` ranks them by
     MAE.
     """
-    training, testing = _split_by_time(read_metrics(spark, source_dir), calendar)
+    rows, testing = _split_by_time(read_metrics(spark, source_dir), calendar)
+    training = TrainingSet.of(rows)
 
     def tested(family: Estimator | ForestSettings) -> DataFrame:
         if isinstance(family, ForestSettings):
@@ -84,10 +85,13 @@ def forest_feature_ablation(
     ``mae_ratio`` is relative to the forest that has all features. Near 1, the dropped features can
     be spared.
     """
-    training, testing = _split_by_time(read_metrics(spark, source_dir), calendar)
-    results = concurrently(
-        spark, lambda dropped: _forest_errors(training.without(*dropped), testing), ABLATIONS
-    )
+    rows, testing = _split_by_time(read_metrics(spark, source_dir), calendar)
+
+    def tested(dropped: tuple[str, ...]) -> DataFrame:
+        features = [feature for feature in FEATURES if feature not in dropped]
+        return _forest_errors(TrainingSet.of(rows, features=features), testing)
+
+    results = concurrently(spark, tested, ABLATIONS)
     full_mae = F.max(F.when(F.col("feature_set") == "all", F.col("mae"))).over(Window.partitionBy())
     errors = side_by_side("feature_set", results)
     return errors.withColumn("mae_ratio", F.try_divide("mae", full_mae))
@@ -203,11 +207,11 @@ def rate_baseline_evaluation(
     )
 
 
-def _split_by_time(metrics: DataFrame, calendar: RunCalendar) -> tuple[TrainingSet, DataFrame]:
+def _split_by_time(metrics: DataFrame, calendar: RunCalendar) -> tuple[DataFrame, DataFrame]:
     earlier = calendar.held_back()
     both = calendar.latest_settled(calendar.training_days + calendar.lag_days)
     rows = snapshot(feature_rows(metrics, both))
-    return TrainingSet.of(rows.where(earlier.training.holds())), rows.where(earlier.lagged.holds())
+    return rows.where(earlier.training.holds()), rows.where(earlier.lagged.holds())
 
 
 def _forest_errors(training: TrainingSet, testing: DataFrame) -> DataFrame:

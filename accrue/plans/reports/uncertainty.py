@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accrue.operators.forest import PREDICTION
+from accrue.functions.literals import array_literal
+from accrue.operators.ordering import running_totals
 from accrue.operators.report import lagged_days
+from accrue.operators.reshaping import stacked
 from accrue.operators.selection import REVENUE, has_audience
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
-from accrue.plans.forests.finalists import load_production_models, store_production_models
+from accrue.plans.forests.finalists import production_models
 from accrue.plans.forests.studies import imputation_error_propagation
-from accrue.runtime import together
+from accrue.runtime import concurrently, snapshot, together
 from accrue.sources.schemas import PUBLISHER_DAY
 from accrue.sources.tables import read_metrics
 from accrue.sources.warehouse import Warehouse
 
+ESTIMATE = "estimated_revenue_cad"
+# With fewer rehearsed days to a band, its tails would rest on a handful of them.
+ROWS_PER_BAND = 150
+
 
 def revenue_estimate_intervals(
     spark: SparkSession,
@@ -23,27 +29,57 @@ def revenue_estimate_intervals(
     calendar: RunCalendar = DEFAULT_CALENDAR,
     output_dir: str | None = None,
     confidence_level: float = 0.9,
+    rehearsals: int = 3,
+    bands: int = 5,
 ) -> DataFrame:
     """The report's revenue estimates for the lagged days with an audience, in 90% intervals.
 
-    The whole estimation is first rehearsed on the last settled days. The quantiles of actual over
-    estimated revenue there scale today's estimates, as in split conformal prediction (Lei, G'Sell,
-    Rinaldo, Tibshirani and Wasserman, 2018). The intervals hold for days that get paid at all.
+    The whole estimation is first rehearsed for several earlier run dates. The quantiles of actual
+    over estimated revenue there scale today's estimates, as in split conformal prediction (Lei,
+    G'Sell, Rinaldo, Tibshirani and Wasserman, 2018). Small estimates are less sure than large ones,
+    so each band of sizes has quantiles of its own. The intervals hold for days that get paid.
     """
     metrics, warehouse = read_metrics(spark, source_dir), Warehouse(spark, output_dir)
-    tails = [(1 - confidence_level) / 2, (1 + confidence_level) / 2]
-    ratios = F.percentile_approx(F.try_divide(REVENUE, "with_forecast_cad"), tails)
-    factors, _ = together(
+    earlier = {n: calendar.earlier(n * calendar.lag_days) for n in range(1, rehearsals + 1)}
+
+    def rehearse(run: RunCalendar) -> DataFrame:
+        outcomes = imputation_error_propagation(spark, source_dir, run)
+        ratio = F.try_divide(REVENUE, "with_forecast_cad").alias("ratio")
+        return outcomes.select(*PUBLISHER_DAY, F.col("with_forecast_cad").alias(ESTIMATE), ratio)
+
+    rehearsed, (models, forest) = together(
         spark,
-        lambda: imputation_error_propagation(spark, source_dir, calendar).agg(ratios).first()[0],
-        lambda: store_production_models(metrics, calendar, warehouse),
+        lambda: snapshot(stacked(concurrently(spark, rehearse, earlier).values())).dropna(),
+        lambda: production_models(metrics, calendar, warehouse),
+    )
+    band = _size_band(rehearsed, min(bands, max(1, rehearsed.count() // ROWS_PER_BAND)))
+    ranked = _ranked(rehearsed.withColumn("band", band), ["band"], "ratio")
+    tail = F.floor((F.col("rank_total") + 1) * (1 - confidence_level) / 2)
+    factors = (
+        ranked.where(F.col("rank").between(tail, F.col("rank_total") + 1 - tail))
+        .groupBy("band")
+        .agg(F.min("ratio").alias("low"), F.max("ratio").alias("high"))
     )
-    low, high = factors or (None, None)
-    models, forest = load_production_models(warehouse)
-    estimate = F.col(PREDICTION)
-    return forest.predict(lagged_days(metrics, models, calendar).where(has_audience())).select(
-        *PUBLISHER_DAY,
-        estimate.alias("estimated_revenue_cad"),
-        (estimate * F.lit(low)).alias("lower_bound"),
-        (estimate * F.lit(high)).alias("upper_bound"),
+    return (
+        forest.predict(lagged_days(metrics, models, calendar).where(has_audience()), ESTIMATE)
+        .withColumn("band", band)
+        .join(F.broadcast(factors), "band", "left")
+        .select(
+            *PUBLISHER_DAY,
+            ESTIMATE,
+            (F.col(ESTIMATE) * F.col("low")).alias("lower_bound"),
+            (F.col(ESTIMATE) * F.col("high")).alias("upper_bound"),
+        )
     )
+
+
+def _size_band(rehearsed: DataFrame, bands: int) -> Column:
+    """An estimate's band, among bands that hold equally many of the rehearsed ones."""
+    own_band = F.floor((F.col("rank") - 1) * bands / F.col("rank_total"))
+    tops = _ranked(rehearsed, [], ESTIMATE).groupBy(own_band).agg(F.max(ESTIMATE)).collect()
+    borders = array_literal([top for _, top in sorted(tops)[:-1]], "double")
+    return F.size(F.filter(borders, lambda border: border < F.col(ESTIMATE)))
+
+
+def _ranked(rows: DataFrame, groups: list[str], by: str) -> DataFrame:
+    return running_totals(rows, groups, [by, *PUBLISHER_DAY], {"rank": F.lit(1)})

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from accrue.functions.literals import day_is_among
 from accrue.functions.measures import rate_to_amount, retained_revenue, unit_rate
 from accrue.functions.statistics import mean_absolute_error, root_mean_squared_error
 from accrue.operators.forest import PREDICTION
 from accrue.operators.report import lagged_days
 from accrue.operators.reshaping import aggregate_each
 from accrue.operators.selection import has_audience, is_paid, positive
-from accrue.operators.versions import VERSION, keyed, known_states, latest
+from accrue.operators.versions import VERSION, days_of, keyed, known_states, latest
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
-from accrue.plans.forests.finalists import load_production_models, store_production_models
+from accrue.plans.forests.finalists import production_models
 from accrue.sources.schemas import METRIC_UPDATES, PUBLISHER, PUBLISHER_DAY
 from accrue.sources.tables import read_metrics, read_table
 from accrue.sources.warehouse import Warehouse
@@ -37,8 +38,7 @@ def estimator_comparison(
         .where(positive("revenue_cad"))
         .select(*PUBLISHER_DAY, retained_revenue(F.col("revenue_cad")).alias("truth"))
     )
-    store_production_models(metrics, calendar, warehouse)
-    models, forest = load_production_models(warehouse)
+    models, forest = production_models(metrics, calendar, warehouse)
     days = lagged_days(metrics, models, calendar).where(has_audience()).join(truths, PUBLISHER_DAY)
 
     views, truth = F.col("topsnap_views"), F.col("truth")
@@ -68,7 +68,8 @@ def estimate_replay(
     the ``basis_date``. A state is repeated only for the runs that it can serve, not for all runs.
     """
     updates = keyed(read_table(spark, source_dir, METRIC_UPDATES), PUBLISHER_DAY)
-    versions = updates.unionByName(read_metrics(spark, source_dir), allowMissingColumns=True)
+    history = _replayed_history(read_metrics(spark, source_dir), updates, calendar)
+    versions = updates.unionByName(history, allowMissingColumns=True)
     next_run = F.datediff(F.col("received_at").cast("date"), F.lit(calendar.run_date)) + 1
     first_seen = F.coalesce(next_run, F.lit(0))
     states = known_states(versions, ["topsnap_views", "revenue_cad"], first_seen, runs)
@@ -104,3 +105,15 @@ def estimate_replay(
             retained_revenue(F.col("final.revenue_cad")).alias("final_revenue_cad"),
         )
     )
+
+
+def _replayed_history(metrics: DataFrame, updates: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """Of the settled days that no update touches, only a publisher's last paid one can matter."""
+    figures = ["date", "topsnap_views", "revenue_cad"]
+    is_closed = calendar.settled.holds() & ~day_is_among(days_of(updates))
+    last_paid = (
+        metrics.where(is_closed & is_paid())
+        .groupBy(PUBLISHER)
+        .agg(*[F.max_by(name, "date").alias(name) for name in figures])
+    )
+    return metrics.where(~is_closed).select(PUBLISHER, *figures).union(last_paid)

@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 from accrue.functions.literals import day_is_among, wall_clock
 from accrue.operators.lookups import convert_proceeds
 from accrue.operators.selection import REVENUE, has_audience, with_measures
+from accrue.operators.upserts import UpsertTable, source_as_of, stored_source
 from accrue.operators.versions import (
     apply_updates,
     days_of,
     extract_versions,
     keyed,
-    store_extract,
     unkeyed,
-    upsert_feed,
+    update_versions,
 )
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
 from accrue.plans.forests.finalists import store_production_models
 from accrue.plans.reports.revenue import REPORT, publish_report
-from accrue.runtime import together
+from accrue.runtime import concurrently, together
+from accrue.sources.origins import fingerprint
 from accrue.sources.schemas import (
     DAILY_METRICS,
     EXCHANGE_RATES,
@@ -41,25 +42,25 @@ UNKEYED_UPDATES = "unkeyed_metric_updates"
 DAILY_PROCEEDS = "daily_proceeds"
 
 
-def merge_metric_updates(warehouse: Warehouse, updates: DataFrame, batches: int) -> None:
+def merge_metric_updates(table: UpsertTable, updates: DataFrame, batches: int) -> None:
     """Upsert a feed into the stored metrics, in batches that cover equal spans of arrival time.
 
     Each batch notes with the table which one comes next. A later run over the same feed takes up
     there, so it does nothing if all batches are in.
     """
     arrival = F.col("received_at")
-    first, last, size = updates.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
-    if size == 0:
+    first, last = updates.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
         return
-    plan = f"{batches} batches of {size} updates from {first} to {last}"
+    plan = f"{batches} batches of {fingerprint(updates.select('update_id', arrival))}"
     starts = [first + (last - first) * batch / batches for batch in range(batches)]
-    noted = warehouse.properties(DAILY_METRICS.name)
+    noted = table.warehouse.properties(table.name)
     for batch in range(noted["next_batch"] if noted.get("plan") == plan else 0, batches):
         arrived = updates.where(arrival >= wall_clock(starts[batch]))
         if batch + 1 < batches:
             arrived = arrived.where(arrival < wall_clock(starts[batch + 1]))
         progress = {"plan": plan, "next_batch": batch + 1}
-        upsert_feed(warehouse, DAILY_METRICS.name, arrived, PUBLISHER_DAY, progress)
+        table.add(update_versions(arrived, PUBLISHER_DAY), progress)
 
 
 def metric_updates_merge(
@@ -67,23 +68,23 @@ def metric_updates_merge(
 ) -> DataFrame:
     """The stored daily metrics after the feed, each row ``kept``, ``updated`` or ``inserted``.
 
-    Updates that name no publisher-day are set aside in a table of their own.
+    Updates that name no publisher-day are set aside in a table of their own. A different extract
+    starts the stored table afresh.
     """
     metrics, warehouse = read_metrics(spark, source_dir), Warehouse(spark, output_dir)
     updates = read_table(spark, source_dir, METRIC_UPDATES)
-    together(
+    table, _ = together(
         spark,
-        lambda: store_extract(warehouse, DAILY_METRICS.name, metrics, PUBLISHER_DAY),
+        lambda: stored_source(warehouse, DAILY_METRICS.name, metrics, PUBLISHER_DAY),
         lambda: warehouse.replace(UNKEYED_UPDATES, unkeyed(updates, PUBLISHER_DAY).distinct()),
     )
-    merge_metric_updates(warehouse, updates, batches)
+    merge_metric_updates(table, updates, batches)
     change = (
         F.when(F.isnull("update_id"), "kept")
         .when(F.col("in_extract"), "updated")
         .otherwise("inserted")
     )
-    merged = warehouse.read(DAILY_METRICS.name)
-    return merged.select(*DAILY_METRICS.columns, "update_id", change.alias("change"))
+    return table.read().select(*DAILY_METRICS.columns, "update_id", change.alias("change"))
 
 
 def enriched_actuals_refresh(
@@ -94,25 +95,28 @@ def enriched_actuals_refresh(
 ) -> DataFrame:
     """Keep a stored table of revenue and converted proceeds current, one date at a time.
 
-    The first run stores it from the extracts. Every run rebuilds the dates that either feed has an
-    update for, or only those with an update from ``received_since`` on.
+    It is stored from the extracts at first, and again whenever they or the rates have changed.
+    Every run rebuilds the dates that either feed has an update for. Once a run has done that, later
+    ones can keep to the dates with an update from ``received_since`` on.
     """
     metrics, share, rates, metric_updates, share_updates = (
         read_table(spark, source_dir, source)
         for source in (DAILY_METRICS, REVENUE_SHARE, EXCHANGE_RATES, METRIC_UPDATES, SHARE_UPDATES)
     )
     warehouse = Warehouse(spark, output_dir)
-    if not warehouse.exists(DAILY_PROCEEDS):
+    inputs = {"metrics": metrics, "share": share, "rates": rates}
+    extracts = concurrently(spark, fingerprint, inputs)
+    if warehouse.properties(DAILY_PROCEEDS).get("extracts") != extracts:
         stored = _daily_proceeds(
             extract_versions(metrics.dropDuplicates(PUBLISHER_DAY)),
             extract_versions(share.dropDuplicates(PAGE_DAY)),
             rates,
         )
-        warehouse.replace(DAILY_PROCEEDS, stored, by_day="date")
+        warehouse.replace(DAILY_PROCEEDS, stored, "date", {"extracts": extracts})
 
     arrivals = keyed(metric_updates, PUBLISHER_DAY).select("date", "received_at")
     arrivals = arrivals.union(keyed(share_updates, PAGE_DAY).select("date", "received_at"))
-    if received_since is not None:
+    if received_since is not None and warehouse.properties(DAILY_PROCEEDS).get("has_updates"):
         arrivals = arrivals.where(F.col("received_at") >= wall_clock(received_since))
     days = days_of(arrivals)
     rebuilt = _daily_proceeds(
@@ -120,7 +124,7 @@ def enriched_actuals_refresh(
         apply_updates(share, share_updates, PAGE_DAY).where(day_is_among(days)),
         rates,
     )
-    warehouse.replace_days(DAILY_PROCEEDS, rebuilt, days)
+    warehouse.replace_days(DAILY_PROCEEDS, rebuilt, days, {"has_updates": True})
     return warehouse.read(DAILY_PROCEEDS)
 
 
@@ -136,12 +140,10 @@ def refresh_report(
     Returns the new report with ``was_estimated``, the flag that each row had in the old one. The
     old report stays readable until the new one is whole.
     """
-    has_arrived = F.col("received_at") < wall_clock(calendar.run_date)
 
     def updated(name: str, extract: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-        store_extract(warehouse, name, extract, keys)
-        upsert_feed(warehouse, name, updates.where(has_arrived), keys)
-        return warehouse.read(name)
+        # These tables stop at the run date, so they are not those that take in the whole feed.
+        return source_as_of(warehouse, f"as_of/{name}", extract, updates, keys, calendar.run_date)
 
     old = warehouse.read(REPORT).withColumnRenamed("is_estimated", "was_estimated")
     metrics, share = together(
@@ -163,17 +165,8 @@ def revenue_report_refresh(
     """Publish the report, then again once its lagged days are due, and show what was replaced."""
     sources, warehouse = ReportSources.read(spark, source_dir), Warehouse(spark, output_dir)
     feeds = [read_table(spark, source_dir, feed) for feed in (METRIC_UPDATES, SHARE_UPDATES)]
-
-    def publish_first() -> None:
-        store_production_models(sources.metrics, calendar, warehouse)
-        publish_report(sources, calendar, warehouse)
-
-    together(
-        spark,
-        publish_first,
-        lambda: store_extract(warehouse, DAILY_METRICS.name, sources.metrics, PUBLISHER_DAY),
-        lambda: store_extract(warehouse, REVENUE_SHARE.name, sources.share, PAGE_DAY),
-    )
+    store_production_models(sources.metrics, calendar, warehouse)
+    publish_report(sources, calendar, warehouse)
     return refresh_report(sources, *feeds, calendar.later(calendar.lag_days), warehouse).select(
         *PUBLISHER_DAY,
         "actual_ps_revenue_cad",

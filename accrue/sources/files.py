@@ -24,6 +24,10 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of what lies directly in ``folder``; none if it does not exist."""
         if not self.exists(folder):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -69,36 +70,64 @@ class Warehouse:
         commit = self._latest(name)
         return commit.properties if commit else {}
 
+    def parts(self, name: str, days: Iterable[date] | None = None) -> dict[date, list[str]]:
+        """Each day's folders, oldest first, of a table that is kept by day."""
+        by_day = defaultdict(list)
+        for folder in _of_days(self._required(name).folders, days):
+            by_day[_day_of(folder)].append(folder)
+        return by_day
+
+    def size(self, name: str, part: str) -> int:
+        return self._files.size(f"{self.root}/{name}/{part}")
+
     def read(self, name: str, days: Iterable[date] | None = None) -> DataFrame:
         """The table's rows. With ``days``, only those days' folders are listed and read."""
-        return self._rows(name, self._required(name), days)
+        commit = self._required(name)
+        return self._rows(name, commit, _of_days(commit.folders, days))
+
+    def read_parts(self, name: str, parts: list[str]) -> DataFrame:
+        return self._rows(name, self._required(name), parts)
 
     def read_with_properties(self, name: str) -> tuple[DataFrame, dict]:
         """The rows and the properties of one and the same write."""
         commit = self._required(name)
-        return self._rows(name, commit, None), commit.properties
+        return self._rows(name, commit, commit.folders), commit.properties
 
     def replace(
-        self, name: str, rows: DataFrame, by_day: str | None = None, properties: dict | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        by_day: str | None = None,
+        properties: dict | None = None,
+        is_gathered: bool = False,
     ) -> None:
-        """Create or replace a table, in one folder per day if ``by_day`` names a date column."""
-        self._write(name, rows, by_day, self._latest(name), [], properties)
+        """Create or replace a table, in one folder per day if ``by_day`` names a date column.
+
+        ``is_gathered`` says that each day lies in few partitions already, which saves a shuffle.
+        """
+        self._write(name, rows, by_day, self._latest(name), [], properties, is_gathered)
 
     def replace_days(
         self, name: str, rows: DataFrame, days: Iterable[date], properties: dict | None = None
     ) -> None:
         """Make ``rows`` the whole content of ``days`` and leave the other days' files alone."""
-        previous = self._latest(name)
-        folders = previous.folders if previous else []
-        kept = sorted(set(folders) - set(_of_days(folders, days)))
-        noted = (previous.properties if previous else {}) | (properties or {})
-        self._write(name, rows, "date", previous, kept, noted)
-
-    def append(self, name: str, rows: DataFrame, by_day: str) -> None:
-        """Add rows to a table that is kept by day, creating it if need be."""
-        previous = self._latest(name)
-        kept, noted = (previous.folders, previous.properties) if previous else ([], {})
-        self._write(name, rows, by_day, previous, kept, noted)
+        folders = self._required(name).folders if self.exists(name) else []
+        self._exchange(name, rows, "date", _of_days(folders, days), properties)
+
+    def replace_parts(self, name: str, rows: DataFrame, parts: list[str]) -> None:
+        self._exchange(name, rows, "date", parts, None)
+
+    def append(
+        self, name: str, rows: DataFrame, by_day: str, properties: dict | None = None
+    ) -> list[date]:
+        """Add rows to a table that is kept by day, creating it if need be. Returns their days."""
+        return list(map(_day_of, self._exchange(name, rows, by_day, [], properties)))
+
+    def annotate(self, name: str, properties: dict) -> None:
+        """Note more about a table without changing its rows."""
+        old = self._required(name)
+        noted = old.properties | properties
+        self._record(name, _Commit(old.number + 1, old.schema, old.folders, noted))
 
     def note(self, name: str, properties: dict) -> None:
         """Keep properties under a name that has no rows."""
@@ -126,9 +155,8 @@ class Warehouse:
         stale = ever - set(self._required(name).folders)
         return [f"{self.root}/{name}/{folder}" for folder in sorted(stale)]
 
-    def _rows(self, name: str, commit: _Commit, days: Iterable[date] | None) -> DataFrame:
+    def _rows(self, name: str, commit: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        folders = commit.folders if days is None else _of_days(commit.folders, days)
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).where(F.lit(False)).select(*nulls)
@@ -136,6 +164,14 @@ class Warehouse:
         paths = [f"{self.root}/{name}/{folder}" for folder in folders]
         return reader.parquet(*paths).select(*schema.names)
 
+    def _exchange(
+        self, name: str, rows: DataFrame, by_day: str, dropped: list[str], properties: dict | None
+    ) -> list[str]:
+        previous, gone = self._latest(name), set(dropped)
+        folders, noted = (previous.folders, previous.properties) if previous else ([], {})
+        kept = [folder for folder in folders if folder not in gone]
+        return self._write(name, rows, by_day, previous, kept, noted | (properties or {}))
+
     def _write(
         self,
         name: str,
@@ -144,7 +180,8 @@ class Warehouse:
         previous: _Commit | None,
         kept: list[str],
         properties: dict | None,
-    ) -> None:
+        is_gathered: bool = False,
+    ) -> list[str]:
         number = previous.number + 1 if previous else 1
         folder = f"write={number}-{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
@@ -153,11 +190,13 @@ class Warehouse:
             written = [folder]
         else:
             # Rebalancing gives a small day one file and splits a large day over many tasks.
-            rows.hint("rebalance", by_day).write.partitionBy(by_day).parquet(path)
+            gathered = rows if is_gathered else rows.hint("rebalance", by_day)
+            gathered.write.partitionBy(by_day).parquet(path)
             days = [day for day in self._files.names(path) if day.startswith(f"{by_day}=")]
             written = [f"{folder}/{day}" for day in days]
         schema = rows.schema.jsonValue()
         self._record(name, _Commit(number, schema, kept + written, properties or {}))
+        return written
 
     def _record(self, name: str, commit: _Commit) -> None:
         self._files.create_text(self._commit_file(name, commit.number), json.dumps(asdict(commit)))
@@ -183,7 +222,9 @@ def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
-def _of_days(folders: list[str], days: Iterable[date]) -> list[str]:
+def _of_days(folders: list[str], days: Iterable[date] | None) -> list[str]:
+    if days is None:
+        return folders
     wanted = set(days)
     return [folder for folder in folders if _day_of(folder) in wanted]
 

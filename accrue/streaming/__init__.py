@@ -1,9 +1,9 @@
 """Jobs that follow the update feeds as streams.
 
 Revenue can be restated weeks later, so no update is too late and no watermark could ever expire
-state. The state therefore lies in stored tables with one folder per day, of which a batch reads and
-rewrites only those it touches. Spark replays a batch after a stop, and applying one twice changes
-nothing, so every update counts exactly once.
+state. The state therefore lies in tables that are stored by day, to which a batch adds only its own
+changes. Spark replays a batch after a stop, and applying one twice changes nothing, so every update
+counts exactly once.
 
 Each job works off what has arrived and returns its table. Run again on the same ``output_dir``, it
 goes on from there. With ``every``, such as ``"5 minutes"``, it keeps running instead.

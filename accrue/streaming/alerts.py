@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrue.operators.selection import positive
-from accrue.operators.versions import VERSION, keyed, upsert
+from accrue.operators.upserts import UpsertTable
+from accrue.operators.versions import VERSION, keyed
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
 from accrue.sources.schemas import METRIC_UPDATES, PUBLISHER_DAY
 from accrue.sources.tables import read_feed
@@ -34,17 +35,21 @@ def stream_overdue_revenue(
     """
     warehouse = Warehouse(spark, output_dir)
     feed = keyed(read_feed(spark, source_dir, METRIC_UPDATES), PUBLISHER_DAY)
+    payments, alerts = (UpsertTable(warehouse, name, _summarise) for name in (PAYMENTS, ALERTS))
 
     def update_alerts(batch: DataFrame) -> None:
-        touched = upsert(warehouse, PAYMENTS, batch, _summarise)
+        touched = payments.add(batch)
+        newest = [parts[-1] for parts in warehouse.parts(PAYMENTS, touched).values()]
+        news = warehouse.read_parts(PAYMENTS, newest)
         was_due = date.fromisoformat(warehouse.properties(ALERTS).get("due_through", str(date.min)))
-        clock = warehouse.read(PAYMENTS, touched).agg(F.max("last_reported")).first()[0]
+        clock = news.agg(F.max("last_reported")).first()[0]
         due = max(was_due, clock - timedelta(calendar.lag_days + 1)) if clock else was_due
-        # Besides the days in the batch, those whose deadline has just passed need a verdict.
-        days = {*touched, *[day for day in warehouse.days(PAYMENTS) if day > was_due]}
-        judged = [day for day in days if day <= due]
-        alerts = _alerts(warehouse.read(PAYMENTS, judged), calendar.lag_days)
-        warehouse.replace_days(ALERTS, alerts, judged, {"due_through": str(due)})
+        # A day is judged as a whole when its deadline passes, and after that only where it changes.
+        just_due = [day for day in warehouse.days(PAYMENTS) if was_due < day <= due]
+        raised = payments.read(just_due).where(_is_overdue(calendar))
+        judged = payments.read([day for day in touched if day <= was_due])
+        revised = judged.join(news, PUBLISHER_DAY, "left_semi")
+        alerts.add(raised.unionByName(revised), {"due_through": str(due)})
 
     reports = feed.where(calendar.upcoming.holds()).select(
         *PUBLISHER_DAY,
@@ -53,7 +58,18 @@ def stream_overdue_revenue(
         F.col("reported_at").cast("date").alias("last_reported"),
     )
     follow(reports, warehouse, ALERTS, update_alerts, every)
-    return warehouse.read(ALERTS)
+    return read_alerts(warehouse, calendar)
+
+
+def read_alerts(warehouse: Warehouse, calendar: RunCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The stored alerts that have not been withdrawn, also while the stream runs."""
+    stored = UpsertTable(warehouse, ALERTS, _summarise).read()
+    return stored.where(_is_overdue(calendar)).select(
+        *PUBLISHER_DAY,
+        F.when(_lag().isNull(), "open").otherwise("closed").alias("status"),
+        F.col("first_paid.update_id").alias("closing_update_id"),
+        _lag().alias("lag_days"),
+    )
 
 
 def _summarise(reports: DataFrame) -> DataFrame:
@@ -64,11 +80,9 @@ def _summarise(reports: DataFrame) -> DataFrame:
     )
 
 
-def _alerts(due_days: DataFrame, allowed_lag: int) -> DataFrame:
-    lag = F.datediff(F.col("first_paid.reported_at").cast("date"), "date")
-    return due_days.where(F.col("has_views") & (lag.isNull() | (lag > allowed_lag))).select(
-        *PUBLISHER_DAY,
-        F.when(lag.isNull(), "open").otherwise("closed").alias("status"),
-        F.col("first_paid.update_id").alias("closing_update_id"),
-        lag.alias("lag_days"),
-    )
+def _lag() -> Column:
+    return F.datediff(F.col("first_paid.reported_at").cast("date"), "date")
+
+
+def _is_overdue(calendar: RunCalendar) -> Column:
+    return F.col("has_views") & (_lag().isNull() | (_lag() > calendar.lag_days))

@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 from accrue.functions.blending import choose_estimate
 from accrue.functions.measures import apply_split, rate_to_amount, retained_revenue
-from accrue.operators.arima import forecast
-from accrue.operators.forest import PRODUCTION_NAME, Forest
+from accrue.operators.arima import forecast_for
+from accrue.operators.forest import Forest
 from accrue.operators.lookups import join_profile
 from accrue.operators.selection import has_audience, lacks_revenue, tvv_points, with_measures
 from accrue.operators.simple_forecasts import last_points
 from accrue.operators.skew import salted_join
-from accrue.operators.versions import VERSION, keyed, latest, upsert
+from accrue.operators.upserts import UpsertTable
+from accrue.operators.versions import VERSION, keyed, latest
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
-from accrue.plans.forecasts.production import TVV_MODELS
-from accrue.plans.forests.finalists import load_production_models, store_production_models
+from accrue.plans.forests.finalists import (
+    PRODUCTION_MODELS,
+    foreign_models,
+    load_production_models,
+    store_production_models,
+)
 from accrue.runtime import snapshot
+from accrue.sources.origins import StaleOutputError
 from accrue.sources.schemas import METRIC_UPDATES, PUBLISHER, PUBLISHER_DAY, PUBLISHER_PROFILE
 from accrue.sources.tables import read_feed, read_metrics, read_table
 from accrue.sources.warehouse import Warehouse
@@ -57,12 +63,15 @@ def stream_revenue_estimates(
             apply_split(revenue, F.col("general_show_split")).alias("estimated_net_proceeds_cad"),
         )
 
-    def update_estimates(batch: DataFrame) -> None:
-        upsert(warehouse, ESTIMATES, batch, estimate)
-
+    estimates = live_estimates(warehouse)
     figures = feed.select(*PUBLISHER_DAY, *VERSION, views, "revenue_cad")
-    follow(figures, warehouse, ESTIMATES, update_estimates, every)
-    return warehouse.read(ESTIMATES).drop("reported_at", "revenue_cad")
+    follow(figures, warehouse, ESTIMATES, lambda batch: estimates.add(estimate(batch)), every)
+    return estimates.read().drop("reported_at", "revenue_cad")
+
+
+def live_estimates(warehouse: Warehouse) -> UpsertTable:
+    """The table that ``stream_revenue_estimates`` keeps, to be read while it runs."""
+    return UpsertTable(warehouse, ESTIMATES, lambda rows: latest(rows, PUBLISHER_DAY))
 
 
 def score_updates(updates: DataFrame, models: DataFrame, forest: Forest) -> DataFrame:
@@ -71,14 +80,13 @@ def score_updates(updates: DataFrame, models: DataFrame, forest: Forest) -> Data
     A publisher-day is forecast and encoded once, and its updates are spread over as many tasks as
     their number calls for.
     """
-    wanted = updates.groupBy(PUBLISHER).agg(F.collect_set("date").alias("dates"))
-    coded = forest.encoding.with_codes(models.join(wanted, PUBLISHER))
-    forecasts = forecast(coded, F.col("dates")).select(
-        *PUBLISHER_DAY, "publisher_code", F.col("forecast_value").alias("tvv")
+    encoding = forest.encoding
+    forecasts = encoding.with_lookups(forecast_for(models, updates)).select(
+        *PUBLISHER_DAY, *encoding.lookup_columns, F.col("forecast_value").alias("tvv")
     )
     inputs = salted_join(with_measures(updates).drop("tvv"), forecasts, PUBLISHER_DAY, "update_id")
-    scored = forest.predict_from(inputs, forest.inputs(), "predicted_revenue_cad")
-    return scored.withColumnRenamed("tvv", "forecast_tvv").drop("publisher_code")
+    scored = forest.predict_from(inputs, encoding.numbers(), "predicted_revenue_cad")
+    return scored.withColumnRenamed("tvv", "forecast_tvv").drop(*encoding.lookup_columns)
 
 
 def stream_forest_scoring(
@@ -90,18 +98,26 @@ def stream_forest_scoring(
 ) -> DataFrame:
     """Score each update that has an audience but no revenue yet, once, with the stored models.
 
-    The models are fitted first only if ``output_dir`` does not hold them yet.
+    The models are fitted first if ``output_dir`` does not hold them yet. If it holds those of
+    another run date or of other metrics, or was last scored for a later run date, updates could be
+    passed over for good, so a ``StaleOutputError`` is raised before any is read.
     """
-    warehouse = Warehouse(spark, output_dir)
+    metrics, warehouse = read_metrics(spark, source_dir), Warehouse(spark, output_dir)
     feed = keyed(read_feed(spark, source_dir, METRIC_UPDATES), PUBLISHER_DAY)
-    if not (warehouse.exists(TVV_MODELS) and warehouse.exists(PRODUCTION_NAME)):
-        store_production_models(read_metrics(spark, source_dir), calendar, warehouse)
+    run_date = calendar.run_date.isoformat()
+    if foreign := foreign_models(metrics, calendar, warehouse):
+        raise StaleOutputError(f"refit {' and '.join(foreign)} for these metrics and {run_date}")
+    if warehouse.properties(SCORED).get("run_date", run_date) > run_date:
+        raise StaleOutputError(f"{SCORED} was written for a run after {run_date}")
+    if not all(map(warehouse.exists, PRODUCTION_MODELS)):
+        store_production_models(metrics, calendar, warehouse)
     models, forest = load_production_models(warehouse)
     kept = ["update_id", *PUBLISHER_DAY, "topsnap_views", "forecast_tvv", "predicted_revenue_cad"]
 
     def score(batch: DataFrame) -> None:
         scored = score_updates(unseen(batch, warehouse, SCORED), models, forest)
-        warehouse.append(SCORED, scored.select(*kept, RECEIVED_DATE), RECEIVED_DATE)
+        rows = scored.select(*kept, RECEIVED_DATE)
+        warehouse.append(SCORED, rows, RECEIVED_DATE, {"run_date": run_date})
 
     awaiting = feed.where(calendar.unsettled.holds() & has_audience() & lacks_revenue())
     follow(awaiting, warehouse, SCORED, score, every)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from accrue.functions.measures import retained_revenue
 from accrue.operators.lookups import convert_proceeds
 from accrue.operators.selection import REVENUE
-from accrue.operators.versions import VERSION, keyed, upsert
+from accrue.operators.upserts import UpsertTable
+from accrue.operators.versions import VERSION, keyed
 from accrue.sources.schemas import (
     EXCHANGE_RATES,
     METRIC_UPDATES,
@@ -42,27 +43,25 @@ def stream_proceeds_match(
         F.struct(*VERSION, "net_proceeds").alias("proceeds"),
     )
 
-    def update_matches(batch: DataFrame) -> None:
-        upsert(warehouse, MATCHES, batch, lambda sides: _match(sides, rates))
-
     both = keyed(metrics.unionByName(proceeds, allowMissingColumns=True), PUBLISHER_DAY)
-    follow(both, warehouse, MATCHES, update_matches, every)
-    return warehouse.read(MATCHES).drop("metrics", "proceeds")
+    follow(both, warehouse, MATCHES, UpsertTable(warehouse, MATCHES, _latest_of_both).add, every)
+    return read_matches(warehouse, rates)
 
 
-def _match(sides: DataFrame, rates: DataFrame) -> DataFrame:
+def read_matches(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
+    """The stored matches as they stand, also while the stream runs, with converted proceeds."""
     status = (
         F.when(F.isnull("proceeds"), "metrics_only")
         .when(F.isnull("metrics"), "proceeds_only")
         .otherwise("matched")
     )
     return (
-        sides.groupBy(*PUBLISHER_DAY)
-        .agg(F.max("metrics").alias("metrics"), F.max("proceeds").alias("proceeds"))
+        UpsertTable(warehouse, MATCHES, _latest_of_both)
+        .read()
         .withColumn("net_proceeds", F.col("proceeds.net_proceeds"))
         .transform(convert_proceeds, rates)
         .select(
-            *sides.columns,
+            *PUBLISHER_DAY,
             status.alias("status"),
             F.col("metrics.update_id").alias("metric_update_id"),
             F.col("proceeds.update_id").alias("share_update_id"),
@@ -70,3 +69,8 @@ def _match(sides: DataFrame, rates: DataFrame) -> DataFrame:
             "net_proceeds_cad",
         )
     )
+
+
+def _latest_of_both(sides: DataFrame) -> DataFrame:
+    latest = [F.max(side).alias(side) for side in ("metrics", "proceeds")]
+    return sides.groupBy(*PUBLISHER_DAY).agg(*latest)

@@ -9,7 +9,8 @@ from accrue.functions.literals import day_is_among
 from accrue.functions.measures import retained_revenue, unit_rate
 from accrue.functions.statistics import total
 from accrue.operators.selection import is_paid
-from accrue.operators.versions import VERSION, keyed, latest, upsert
+from accrue.operators.upserts import UpsertTable
+from accrue.operators.versions import VERSION, keyed, latest
 from accrue.sources.schemas import METRIC_UPDATES, PUBLISHER_DAY
 from accrue.sources.tables import read_feed
 from accrue.sources.warehouse import Warehouse
@@ -29,10 +30,11 @@ def stream_daily_totals(
     """
     warehouse = Warehouse(spark, output_dir)
     feed = keyed(read_feed(spark, source_dir, METRIC_UPDATES), PUBLISHER_DAY)
+    contributions = UpsertTable(warehouse, CONTRIBUTIONS, lambda rows: latest(rows, PUBLISHER_DAY))
 
     def update_totals(batch: DataFrame) -> None:
-        days = upsert(warehouse, CONTRIBUTIONS, batch, lambda rows: latest(rows, PUBLISHER_DAY))
-        totals = _totals(warehouse.read(CONTRIBUTIONS, days))
+        days = contributions.add(batch)
+        totals = _totals(contributions.read(days))
         if warehouse.exists(TOTALS):
             totals = totals.unionByName(warehouse.read(TOTALS).where(~day_is_among(days)))
         warehouse.replace(TOTALS, totals)

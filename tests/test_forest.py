@@ -133,9 +133,9 @@ def test_rows_can_be_spared_the_scoring(rows, forest):
     assert_same_rows(forest.predict(rows, only=is_wanted), expected)
 
 
-def test_a_stored_forest_replaces_the_last_and_ignores_column_order(spark, rows, training, forest):
+def test_a_stored_forest_replaces_the_last_and_ignores_column_order(spark, rows, forest):
     warehouse = Warehouse(spark)
-    Forest.fit(training.without("tvv"), ONE_TREE).save(warehouse, "forest")
+    Forest.fit(TrainingSet.of(rows, features=["tvv"]), ONE_TREE).save(warehouse, "forest")
     forest.save(warehouse, "forest")
     loaded = Forest.load(Warehouse(spark, warehouse.root), "forest")
     reordered = loaded.predict(rows.select(*reversed(rows.columns)))
@@ -150,6 +150,29 @@ def test_importance_goes_to_the_feature_that_decides_the_label(rows):
     assert ranked.feature[0] == "topsnap_views" and ranked.gain_share[0] > 0.99
 
 
+def test_an_effect_of_the_name_is_found_among_thousands_of_names(spark):
+    def shops(is_favoured):
+        rows = spark.range(30_000).selectExpr(
+            "id",
+            "concat('shop ', id % 3000) AS shop",
+            "100 + pmod(hash(id % 3000, 1), 900) + pmod(hash(id), 100) AS visits",
+            "1 + pmod(hash(id, 2), 100) / 500 AS luck",
+        )
+        return snapshot(rows.selectExpr("*", f"visits * luck * if({is_favoured}, 2, 1) AS sales"))
+
+    def error_and_gain(rows):
+        learning, testing = train_test_split(rows, ["id"])
+        training = TrainingSet.of(learning, "sales", ["shop", "visits"], ["id"])
+        forest = Forest.fit(training, replace(ONE_TREE, max_tree_depth=7))
+        errors = evaluate(forest.predict(testing), training).first()
+        shop = forest.feature_importance().where("feature = 'shop'").first()
+        return errors.mean_absolute_error / errors.baseline_mae, shop.gain_share
+
+    error, gain = error_and_gain(shops("pmod(hash(shop), 3) = 0"))
+    assert error < 0.15 and gain > 0.3
+    assert error_and_gain(shops("false"))[1] < 0.002
+
+
 def test_a_forest_without_training_rows_predicts_nothing_earned(rows):
     forest = Forest.fit(TrainingSet.of(rows.where(F.col(REVENUE) < 0)), SMALL)
     assert set(table(forest.predict(rows), "date")[PREDICTION]) == {0}

@@ -11,8 +11,10 @@ from accrue.operators.selection import REVENUE, feature_rows
 from accrue.operators.training import train_test_split
 from accrue.periods import DEFAULT_CALENDAR
 from accrue.plans.forests.finalists import fit_production_forest
+from accrue.plans.forests.selected import IMPRESSION_FEATURES, selected_columns_forest
 from accrue.plans.forests.studies import lasso_revenue_model
 from accrue.sources.tables import read_metrics
+from accrue.sources.warehouse import Warehouse
 from accrue.statements import with_shared_relations
 from tests.support import run_sql, table
 
@@ -40,10 +42,11 @@ def test_the_encoding_is_learned_from_the_training_days_alone(result, query, usa
     days = query("FROM days WHERE topsnap_views > 0").sort_values(PUBLISHER_DAY)
     np.testing.assert_allclose(encoded[NUMBERS], days[NUMBERS].fillna(window[NUMBERS].mean()))
 
-    known = sorted(set(window.publisher_name))
-    codes = encoded.publisher_name.map({name: code for code, name in enumerate(known)})
-    assert (encoded.publisher_code == codes.fillna(len(known))).all()
-    assert (encoded.is_known == codes.notna()).all() and not encoded.is_known.all()
+    known = set(window.publisher_name)
+    assert (encoded.is_known == encoded.publisher_name.isin(known)).all()
+    codes = encoded[encoded.is_known].drop_duplicates(["publisher_name", "publisher_code"])
+    assert sorted(codes.publisher_code) == list(range(len(known)))
+    assert set(encoded.publisher_code[~encoded.is_known]) == {len(known)}
 
 
 def test_finalists_are_measured_on_the_rows_they_did_not_see(result):
@@ -159,3 +162,20 @@ def test_the_lasso_is_at_its_minimum(spark, request, data):
     assert (pull[weights == 0].abs() <= 1).all() and residuals.mean() == pytest.approx(0, abs=1e-6)
     assert set(model.fitted_rows) == {len(rows)}
     np.testing.assert_allclose(model.objective, (residuals**2).mean() / 2 + weights.abs().sum())
+
+
+def test_impressions_are_estimated_from_the_selected_columns(spark, sample_dir, query):
+    warehouse = Warehouse(spark)
+    scored = selected_columns_forest(spark, sample_dir, output_dir=warehouse.root)
+    rows = table(scored, *PUBLISHER_DAY)
+    days = query("FROM days WHERE age BETWEEN 1 AND 63 AND topsnap_views > 0")
+    days = days.sort_values(PUBLISHER_DAY, ignore_index=True)
+    assert (rows.is_labelled == (days.age > 3) & (days.sold_impressions > 0)).all()
+    assert (rows.is_labelled == (rows.split != "score")).all()
+
+    test = rows[rows.split == "test"]
+    error = (test.predicted_sold_impressions - test.sold_impressions).abs().mean()
+    stored = warehouse.read("sold_impressions_forest_metrics").first()
+    assert stored.mean_absolute_error == pytest.approx(error) and error < stored.baseline_mae / 2
+    importances = table(warehouse.read("sold_impressions_forest_importances"), "feature")
+    assert importances.feature.tolist() == sorted(IMPRESSION_FEATURES)

@@ -24,10 +24,10 @@ SHUFFLES = {
     "tvv_trend_profile": 1,
     "imputation_share": 1,
     "random_walk_forecast": 1,
-    "estimate_replay": 2,
     "rolling_baseline_backtest": 2,
     "revenue_completion_curve": 3,
     "lookup_coverage": 3,
+    "estimate_replay": 3,
     "enriched_actuals": 4,
     "proceeds_reconciliation": 4,
     "direct_formula_report": 5,

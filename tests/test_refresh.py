@@ -27,7 +27,7 @@ from tests.support import (
 def test_a_stopped_merge_resumes_with_the_next_batch(spark, tmp_path, monkeypatch):
     tables = recent_odd_tables()
     source_dir, warehouse = write_sources(tmp_path, **tables), Warehouse(spark)
-    with stop_before_call(monkeypatch, refresh, "upsert_feed", 3), pytest.raises(Stopped):
+    with stop_before_call(monkeypatch, refresh, "update_versions", 3), pytest.raises(Stopped):
         refresh.metric_updates_merge(spark, source_dir, warehouse.root, batches=4)
     merged = refresh.metric_updates_merge(spark, source_dir, warehouse.root, batches=4)
     assert_same_rows(merged, run_sql(sql_statements()["metric_updates_merge"], source_dir))

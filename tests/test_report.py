@@ -5,9 +5,10 @@ import pytest
 from accrue.operators.forest import PREDICTION
 from accrue.periods import Period
 from accrue.plans.reports.revenue import revenue_report
+from accrue.plans.reports.uncertainty import revenue_estimate_intervals
 from accrue.statements import with_shared_relations
 from tests.odd_data import odd_tables
-from tests.support import assert_same_rows, day, run_sql, table, write_sources
+from tests.support import assert_same_rows, data_dir, day, run_sql, table, write_sources
 
 PUBLISHER_DAY = ["publisher_name", "date"]
 REPORT_INPUTS = """
@@ -34,14 +35,14 @@ SELECT publisher_name, date, observed_tvv, retained, topsnap_views, tvv, general
 FROM wanted
 LEFT JOIN actuals USING (publisher_name, date)
 """
+TRUTHS = """
+SELECT publisher_name, date, revenue_cad / 2 AS truth FROM last_updates WHERE revenue_cad > 0
+"""
 
 
 @pytest.fixture(scope="module")
 def truths(query):
-    return query(
-        "SELECT publisher_name, date, revenue_cad / 2 AS truth FROM last_updates "
-        "WHERE revenue_cad > 0"
-    )
+    return query(TRUTHS)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
@@ -134,9 +135,26 @@ def test_estimators_are_held_to_the_revenue_that_arrived(result, truths):
     assert (found.mae < found.mean_truth / 3).all()
 
 
-def test_most_revenue_arrives_within_the_intervals_of_its_estimate(result, truths):
+def test_intervals_surround_the_estimates_of_the_report(result):
     rows = result("revenue_estimate_intervals")
     assert len(rows.merge(result("revenue_report"))) == len(rows)
-    paid = rows.merge(truths)
-    assert 0.8 < paid.truth.between(paid.lower_bound, paid.upper_bound).mean() < 0.99
+    assert rows.estimated_revenue_cad.between(rows.lower_bound, rows.upper_bound).all()
     assert (rows.upper_bound < 2 * rows.lower_bound).all()
+
+
+def test_nine_in_ten_arrive_within_their_interval_whatever_their_size(spark):
+    folder = data_dir("sf0.1")
+    rows = table(revenue_estimate_intervals(spark, folder), "date")
+    paid = rows.merge(run_sql(with_shared_relations(TRUTHS), folder).to_pandas())
+    is_covered = paid.truth.between(paid.lower_bound, paid.upper_bound)
+    coverage = is_covered.groupby(pd.qcut(paid.estimated_revenue_cad, 5, labels=False)).mean()
+    assert coverage.between(0.85, 0.95).all(), coverage
+
+
+def test_silent_publishers_are_not_credited_with_an_average_audience(spark):
+    folder = data_dir("sf0.1")
+    is_silent = f"date >= '{day(-3)}' AND topsnap_views IS NULL"
+    silent = table(revenue_report(spark, folder, period=Period(day(-3))).where(is_silent), "date")
+    arrived = silent.merge(run_sql(with_shared_relations(TRUTHS), folder).to_pandas()).truth.sum()
+    assert silent[PREDICTION].notna().all()
+    assert arrived / 2 < silent[PREDICTION].sum() < 2 * arrived

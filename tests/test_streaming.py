@@ -74,7 +74,7 @@ def test_streamed_scores_equal_batch_scores(spark, tmp_path, monkeypatch):
 def test_streamed_scores_follow_forecast_and_views(result):
     scored = result("stream_forest_scoring")
     formula = scored.forecast_tvv * scored.topsnap_views
-    assert scored.update_id.is_unique
+    assert scored.update_id.is_unique and (scored.forecast_tvv >= 0).all()
     assert scored.predicted_revenue_cad.rank().corr(formula.rank()) > 0.9
     lagged = scored.merge(result("tvv_forecast"))
     assert len(lagged) > 0 and (lagged.forecast_tvv == lagged.forecast_value).all()
