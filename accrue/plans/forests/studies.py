@@ -20,7 +20,7 @@ from accrue.operators.evaluation import evaluate, regression_metrics, standing
 from accrue.operators.forest import PREDICTION, PRODUCTION, Forest, ForestSettings
 from accrue.operators.ordering import exact_medians
 from accrue.operators.reshaping import side_by_side, stacked
-from accrue.operators.selection import REVENUE, feature_rows, tvv_series
+from accrue.operators.selection import REVENUE, feature_rows, recent_audience, tvv_series
 from accrue.operators.training import TrainingSet, train_test_split
 from accrue.operators.tuning import CANDIDATES
 from accrue.periods import DEFAULT_CALENDAR, RunCalendar
@@ -105,9 +105,9 @@ def forest_regularization_sweep(
     One row per penalty and candidate value, the other settings staying as in production. Every
     row's forest is grown under its own penalties, on the same random split.
     """
-    rows = snapshot(feature_rows(read_metrics(spark, source_dir), calendar.training))
-    training_rows, testing = train_test_split(rows)
-    training = TrainingSet.of(training_rows)
+    metrics = read_metrics(spark, source_dir)
+    training_rows, testing = train_test_split(snapshot(feature_rows(metrics, calendar.training)))
+    training = TrainingSet.of(training_rows, stand_ins=recent_audience(metrics, calendar))
 
     def measured(settings: ForestSettings) -> DataFrame:
         forest = Forest.fit(training, settings)
