@@ -24,6 +24,11 @@ def utf8_bytes(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit(""))).cast("binary")
 
 
+def cut(data: Column, start: Column, end: Column) -> Column:
+    """The bytes from offset ``start`` up to ``end``."""
+    return F.substring(data, start + 1, end - start)
+
+
 def per_text(
     kernel: Callable[[pa.Array], pa.Array],
     result_type: str,

@@ -85,7 +85,7 @@ def near_duplicate_groups(
         keys = sets.select("node", "signature").mapInArrow(
             partial(_list_keys, index), "key long, node long"
         )
-        buckets = rank_ties(keys, ["key"], ["node"], scratch).drop("rank")
+        buckets = rank_ties(keys, ["key"], ["key", "node"], scratch).drop("rank")
         candidates = docs.join(buckets.select("node").distinct(), "node", "left_semi")
         texts = scratch.store(candidates.select("node", utf8_bytes("text").alias("text")))
         confirm = partial(_confirmed_links, texts=texts, index=index, cell_bytes=cell_bytes)

@@ -17,7 +17,7 @@ No repeat is missed. Prefixes and windows are compared by hashes of 64 and 128 b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accrue.functions.statistics import let
 from accrue.llm.arrays import (
     BYTE_MASKS,
     GOLDEN,
+    cut,
     flat_bytes,
     mix,
     numbers,
@@ -39,15 +41,21 @@ from accrue.llm.arrays import (
     utf8_bytes,
     whole_groups,
 )
+from accrue.llm.repeat_ends import repeated_windows
 from accrue.llm.scratch import Scratch
 from accrue.llm.ties import rank_ties
 from accrue.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A suffix is the anchor of the windows that start from ``farthest`` to ``nearest`` bytes before it.
-_SUFFIX = ["doc", "position", "farthest", "nearest"]
-_SUFFIX_TYPE = "array<struct<position:int, farthest:int, nearest:int, prefix:long>>"
+# A suffix is the anchor of the windows that start from ``farthest`` to ``nearest`` bytes before its
+# ``position``. These three travel through many sorts, packed into one ``place``.
+_DISTANCE_BITS = 16
+_DISTANCE_MASK = (1 << _DISTANCE_BITS) - 1
+_SUFFIX = ["doc", "place"]
+_SUFFIX_TYPE = "array<struct<place:long, prefix:long>>"
+_PAIR_TYPE = "doc long, place long, length int, own_rank long, next_rank long"
+_SPAN = ["doc", "start", "end"]
 _SLAB = 1 << 15
 
 
@@ -61,36 +69,31 @@ def find_repeats(
     rows repeat each other. A column named ``repeats`` is replaced, and no rows give no rows.
     """
     sampling = _Sampling(min_length)
-    data = utf8_bytes(text_column)
     identity = F.struct(F.xxhash64(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
-    with Scratch(docs.sparkSession) as scratch:
-        sampled = scratch.store(
-            docs.select(
-                identity.alias("identity"),
-                per_text(sampling.suffixes, _SUFFIX_TYPE, text_column).alias("suffixes"),
-            ).withColumn("doc", F.monotonically_increasing_id())
-        )
-        names = sampled.groupBy("identity").agg(F.min("doc").alias("doc"))
-        within, past = _double(sampled.select("doc", F.inline("suffixes")), sampling, scratch)
-
-        position = F.col("position")
-        certain = past.where(F.col("length") >= min_length).select(
-            "doc", position.alias("start"), (position + F.col("length")).alias("end")
-        )
-        possible = within.select(
-            "doc",
-            (position - F.col("farthest")).alias("start"),
-            (position - F.col("nearest") + min_length).alias("end"),
-            "rank",
-        )
-        spans = scratch.store(_merge(certain.unionByName(possible, allowMissingColumns=True)))
-        contested = possible.join(spans.select("rank").dropna().distinct(), "rank", "left_semi")
-        texts = docs.select(identity.alias("identity"), data.alias("data"))
-        passages = scratch.store(_passages(_listed(contested, names), texts, min_length))
-        found = spans.where("rank is null").unionByName(
-            _repeated_parts(passages, min_length), allowMissingColumns=True
-        )
-        listed = scratch.keep(_listed(_merge(found), names).select("identity", "spans"))
+    spark = docs.sparkSession
+    with Scratch(spark) as scratch:
+        with Scratch(spark) as older, Scratch(spark) as newer:
+            sampled = older.store(
+                docs.select(
+                    identity.alias("identity"),
+                    per_text(sampling.suffixes, _SUFFIX_TYPE, text_column).alias("suffixes"),
+                ).withColumn("doc", F.monotonically_increasing_id())
+            )
+            names = scratch.store(sampled.groupBy("identity").agg(F.min("doc").alias("doc")))
+            suffixes = sampled.select("doc", F.inline("suffixes"))
+            possible, past = _double(suffixes, sampling, older, newer)
+            certain = past.where(F.col("core_end") - F.col("core_start") >= min_length).select(
+                "doc", "core_start", "core_end", F.lit(None)
+            )
+            spans = scratch.store(_merge(possible.select(*_SPAN, "rank").union(certain)))
+            unsettled = scratch.store(spans.select("rank").dropna().distinct())
+            contested = scratch.store(possible.join(unsettled, "rank", "left_semi"))
+
+        texts = docs.select(identity.alias("identity"), utf8_bytes(text_column).alias("data"))
+        ends = repeated_windows(contested, names, texts, min_length, scratch)
+        found = _merge(spans.where("rank is null").unionByName(ends, allowMissingColumns=True))
+        in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        listed = scratch.keep(found.groupBy("doc").agg(in_order).join(names, "doc").drop("doc"))
 
     rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
     repeats = F.coalesce("spans", F.array().cast(listed.schema["spans"].dataType))
@@ -111,10 +114,10 @@ def remove_repeats(
         F.col(id_column).alias("doc_id"),
         F.col(text_column).alias("text"),
     )
-    cut = without_spans(F.col("text"), F.col("repeats"), whole_characters=True).cast("string")
+    rest = without_spans(F.col("text"), F.col("repeats"), whole_characters=True).cast("string")
     is_whole = F.size("repeats") == 0
-    text = F.when(is_whole, F.col("text")).otherwise(cut)
-    left = F.filter(F.array(text), lambda rest: is_whole | (rest != ""))
+    text = F.when(is_whole, F.col("text")).otherwise(rest)
+    left = F.filter(F.array(text), lambda kept: is_whole | (kept != ""))
     return (
         find_repeats(wrapped, min_length)
         .select("row", F.explode(left).alias("rest"))
@@ -132,10 +135,10 @@ def without_spans(text: Column, spans: Column, whole_characters: bool = False) -
         if whole_characters:
             starts = F.transform(starts, lambda at: _character_border(data, at, 3))
             ends = F.transform(ends, lambda at: _character_border(data, at, -3))
-        parts = F.zip_with(starts, ends, lambda start, end: _cut(data, start, end).cast("string"))
+        parts = F.zip_with(starts, ends, lambda start, end: cut(data, start, end).cast("string"))
         return F.array_join(parts, "").cast("binary")
 
-    return _with_value(utf8_bytes(text), remainder)
+    return let(utf8_bytes(text), remainder)
 
 
 @dataclass(frozen=True)
@@ -145,8 +148,8 @@ class _Sampling:
     min_length: int
 
     def __post_init__(self) -> None:
-        if self.min_length < 4:
-            raise ValueError("min_length must be 4 or more")
+        if not 4 <= self.min_length <= 400_000:
+            raise ValueError("min_length must be from 4 to 400,000")
 
     @property
     def spacing(self) -> int:
@@ -177,12 +180,10 @@ class _Sampling:
         for offset in range(0, self.first_length, 8):
             mask = BYTE_MASKS[min(8, self.first_length - offset)]
             prefix = mix(prefix + (eights[position + offset] & mask))
-        fields = struct_array(
-            position=(position - start).astype(np.int32),
-            farthest=(position - np.maximum(first, start)).astype(np.int32),
-            nearest=(position - last).astype(np.int32),
-            prefix=prefix.view(np.int64),
-        )
+        place = position - start
+        for distance in (position - np.maximum(first, start), position - last):
+            place = place << _DISTANCE_BITS | distance
+        fields = struct_array(place=place, prefix=prefix.view(np.int64))
         return pa.ListArray.from_arrays(np.searchsorted(position, bounds), fields)
 
     def _anchors(self, eights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,9 +207,9 @@ class _Sampling:
     def pair_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Extend each suffix by the one that continues it. If that is unique, so is the pair."""
         for rows in whole_groups(batches, ["doc"]):
-            doc, position, farthest, nearest = numbers(rows, *_SUFFIX)
-            rank, length = numbers(rows, "rank", "length")
-            position = _laid_out(doc) + position
+            doc, place, rank, length = numbers(rows, *_SUFFIX, "rank", "length")
+            farthest, nearest = place >> _DISTANCE_BITS & _DISTANCE_MASK, place & _DISTANCE_MASK
+            position = _laid_out(doc) + (place >> 2 * _DISTANCE_BITS)
             window = position + length - self.spacing + 1
             partner = np.searchsorted(position - farthest, window, "right") - 1
             added = {
@@ -221,24 +222,32 @@ class _Sampling:
 
 
 def _double(
-    suffixes: DataFrame, sampling: _Sampling, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The tied suffixes at the longest reach that stays within their windows, and at the next."""
-    spread = ["doc", "position"]
+    suffixes: DataFrame, sampling: _Sampling, older: Scratch, newer: Scratch
+) -> list[DataFrame]:
+    """The tied suffixes at the longest reach that stays within their windows, and at the next.
+
+    Each has the span of its ranked prefix, the *core*, and that of its windows. Only the last two
+    sorts are ever on disk.
+    """
     reach = sampling.first_length
-    tied = rank_ties(suffixes, ["prefix"], spread, scratch).withColumn("length", F.lit(reach))
-    shorter = tied
-    while reach <= sampling.room and not tied.isEmpty():
-        schema = f"{tied.select(_SUFFIX).schema.toDDL()}, length int, own_rank long, next_rank long"
-        pairs = (
-            tied.select(*_SUFFIX, "length", "rank")
-            .repartition("doc")
-            .sortWithinPartitions("doc", "position")
-            .mapInArrow(sampling.pair_up, schema)
-        )
-        shorter, tied = tied, rank_ties(pairs, ["own_rank", "next_rank", "length"], spread, scratch)
+    tied = rank_ties(suffixes, ["prefix"], _SUFFIX, newer).withColumn("length", F.lit(reach))
+    while reach <= sampling.room and not (shorter := tied).isEmpty():
+        older, newer = newer, older
+        newer.clear()
+        by_text = shorter.repartition("doc").sortWithinPartitions(*_SUFFIX)
+        pairs = by_text.mapInArrow(sampling.pair_up, _PAIR_TYPE)
+        tied = rank_ties(pairs, ["own_rank", "next_rank", "length"], [*_SUFFIX, "length"], newer)
         reach *= 2
-    return (shorter if reach > sampling.room else tied), tied
+
+    position = F.shiftright("place", 2 * _DISTANCE_BITS)
+    spans = {
+        "start": position - F.shiftright("place", _DISTANCE_BITS).bitwiseAND(_DISTANCE_MASK),
+        "end": position - F.col("place").bitwiseAND(_DISTANCE_MASK) + sampling.min_length,
+        "core_start": position,
+        "core_end": position + F.col("length"),
+    }
+    columns = ["doc", "rank", *[offset.cast("int").alias(name) for name, offset in spans.items()]]
+    return [rows.select(*columns) for rows in (shorter, tied)]
 
 
 def _merge(spans: DataFrame) -> DataFrame:
@@ -267,77 +276,10 @@ def _laid_out(doc: np.ndarray) -> np.ndarray:
     return owners(run_bounds(doc)) << 32
 
 
-def _listed(spans: DataFrame, names: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return spans.groupBy("doc").agg(in_order.alias("spans")).join(names, "doc")
-
-
-def _passages(listed: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
-    def cut_out(data: Column) -> Column:
-        return F.transform(
-            "spans",
-            lambda span: span.withField("passage", _cut(data, span["start"], span["end"])),
-        )
-
-    return (
-        texts.join(listed, "identity")
-        .select("doc", F.inline(_with_value(F.col("data"), cut_out)))
-        .where(F.length("passage") >= min_length)
-    )
-
-
-def _repeated_parts(passages: DataFrame, min_length: int) -> DataFrame:
-    """Of each passage, the span from its first to its last window that is not unique.
-
-    Equal passages are taken apart once. A unique window knows its own passage, so nothing has to
-    be joined back to the frequent ones.
-    """
-    name = ["name_high", "name_low"]
-    named = passages.withColumns(
-        dict(zip(name, _wide_hash(F.col("passage"))), last=F.length("passage") - min_length)
-    )
-    offsets = F.sequence(F.lit(0), "last")
-    window = _cut(F.col("passage"), F.col("offset"), F.col("offset") + min_length)
-    place = [F.min(column).alias(column) for column in [*name, "offset"]]
-    unique = (
-        named.groupBy(*name, "last", "passage")
-        .count()
-        .withColumn("offset", F.explode(offsets))
-        .groupBy(*_wide_hash(window))
-        .agg(F.sum("count").alias("occurrences"), *place)
-        .where("occurrences = 1")
-        .groupBy(*name)
-        .agg(F.collect_list("offset").alias("unique"))
-    )
-    repeated = F.coalesce(F.array_except(offsets, "unique"), offsets)
-    return (
-        named.join(unique, name, "left")
-        .select(
-            "doc",
-            (F.col("start") + F.array_min(repeated)).alias("start"),
-            (F.col("start") + F.array_max(repeated) + min_length).alias("end"),
-        )
-        .dropna()
-    )
-
-
-def _wide_hash(data: Column) -> list[Column]:
-    return [F.xxhash64(F.lit(seed), data) for seed in range(2)]
-
-
-def _cut(data: Column, start: Column, end: Column) -> Column:
-    return F.substring(data, start + 1, end - start)
-
-
 def _character_border(data: Column, at: Column, farthest_step: int) -> Column:
     """The nearest offset in one direction that is not in the middle of a character."""
 
     def is_border(offset: Column) -> Column:
-        return ~_cut(data, offset, offset + 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        return ~cut(data, offset, offset + 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
     return F.filter(F.sequence(at, at + farthest_step), is_border)[0]
-
-
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Inside a lambda, a long text would be copied for every element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

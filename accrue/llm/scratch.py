@@ -18,6 +18,9 @@ class Scratch:
 
     Stored tables outlive any executor and cut the lineage, so the shuffle files that led to them
     are released at once, and a job needs disk only for its largest step.
+
+    An aggregate that is joined back to its own rows is stored as well. Otherwise the join would
+    reuse the aggregate's partitioning, and Spark could not split a frequent key.
     """
 
     def __init__(self, spark: SparkSession):
@@ -29,6 +32,10 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        """Remove the tables that were stored so far."""
         context = self._spark.sparkContext
         folder = context._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

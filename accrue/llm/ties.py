@@ -23,36 +23,38 @@ _SLICE_ROWS = 1 << 36
 
 
 def rank_ties(
-    rows: DataFrame, keys: Sequence[str], spread: Sequence[str], scratch: Scratch
+    rows: DataFrame, keys: Sequence[str], kept: Sequence[str], scratch: Scratch
 ) -> DataFrame:
-    """The rows that share their ``keys`` with another row, with the ``rank`` of those keys.
+    """Of the rows that share their ``keys`` with another, the ``kept`` columns and a ``rank``.
 
     Ranks rise with the keys, which must be numbers and not null. The sort cuts a frequent key's
-    rows into slices by ``spread``, and each slice is streamed, so no key makes a large task.
+    rows into slices by the other columns, and slices are streamed, so no key makes a large task.
     """
-    in_order = rows.repartitionByRange(*keys, *spread).sortWithinPartitions(*keys)
-    schema = f"{rows.schema.toDDL()}, rank long, tied boolean, at_border boolean"
-    ranked = scratch.store(in_order.mapInArrow(partial(_rank_slice, keys), schema))
+    in_order = rows.repartitionByRange(*keys, *rows.drop(*keys).columns).sortWithinPartitions(*keys)
+    schema = f"{rows.select(*kept).schema.toDDL()}, rank long, tied boolean, border_key string"
+    ranked = scratch.store(in_order.mapInArrow(partial(_rank_slice, keys, kept), schema))
 
     # Only the first and the last row of a slice can share a key with another slice. Two rows for
     # each shuffle partition bound both what is collected and what is broadcast.
     ranks_by_key = defaultdict(set)
-    for *key, rank in ranked.where("at_border").select(*keys, "rank").collect():
-        ranks_by_key[tuple(key)].add(rank)
+    for key, rank in ranked.where("border_key is not null").select("border_key", "rank").collect():
+        ranks_by_key[key].add(rank)
     torn = {rank: min(ranks) for ranks in ranks_by_key.values() if len(ranks) > 1 for rank in ranks}
     if not torn:
-        return ranked.where("tied").select(*rows.columns, "rank")
+        return ranked.where("tied").select(*kept, "rank")
     mended = rows.sparkSession.createDataFrame(
         pa.table({"rank": list(torn), "first_rank": list(torn.values())})
     )
     return (
         ranked.join(F.broadcast(mended), "rank", "left")
         .where(F.col("tied") | F.col("first_rank").isNotNull())
-        .select(*rows.columns, F.coalesce("first_rank", "rank").alias("rank"))
+        .select(*kept, F.coalesce("first_rank", "rank").alias("rank"))
     )
 
 
-def _rank_slice(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rank_slice(
+    keys: Sequence[str], kept: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rank = TaskContext.get().partitionId() * _SLICE_ROWS
     continues, is_first = False, True
     for batch, following in pairwise(chain(filter(len, batches), [None])):
@@ -65,7 +67,8 @@ def _rank_slice(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Itera
         at_border = np.zeros(len(batch), bool)
         at_border[0] = is_first
         at_border[-1] |= following is None
-        for name, values in {"rank": ranks, "tied": tied, "at_border": at_border}.items():
-            batch = batch.append_column(name, pa.array(values))
-        yield batch.filter(tied | at_border)
+        outer_keys = pa.array([str([batch[key][at].as_py() for key in keys]) for at in (0, -1)])
+        border_key = outer_keys.take(pa.array(np.sign(np.arange(len(batch))), mask=~at_border))
+        added = {"rank": ranks, "tied": tied, "border_key": border_key}
+        yield pa.record_batch({name: batch[name] for name in kept} | added).filter(tied | at_border)
         rank, is_first = ranks[-1], False

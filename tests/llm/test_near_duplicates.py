@@ -133,7 +133,7 @@ def test_ties_are_found_across_slices(spark):
     keys = [*range(0, 400, 2), *range(0, 400, 3), *[150] * 300]
     rows = spark.createDataFrame(list(enumerate(keys)), "row long, key long")
     with in_small_parts(spark), Scratch(spark) as scratch:
-        ranked = rank_ties(rows, ["key"], ["row"], scratch).collect()
+        ranked = rank_ties(rows, ["key"], ["key"], scratch).collect()
     assert sorted(row.key for row in ranked) == sorted(key for key in keys if key % 6 == 0)
     ranks = [rank for _, rank in sorted({(row.key, row.rank) for row in ranked})]
     assert ranks == sorted(set(ranks)) and len(ranks) == len(range(0, 400, 6))

@@ -50,7 +50,8 @@ def test_repeats_are_those_that_brute_force_finds(spark, length):
         assert spans_of(find_repeats(documents(spark, texts), length)) == brute_force(texts, length)
 
 
-def test_a_passage_in_most_documents_and_a_very_long_text(spark):
+def test_a_passage_in_most_documents_and_a_very_long_text(spark, monkeypatch):
+    monkeypatch.setattr("accrue.llm.repeat_ends.ANCHORS_PER_PART", 3)
     passage = prose("common", 90)
     texts = [f"{prose(n, 20)}{passage}{prose(-n, 20)}" for n in range(1, 200)]
     texts.append(f"{prose('long', 60_000)} {passage} {'=' * 50_000} {prose('longer', 20_000)}")
