@@ -15,18 +15,18 @@ from accrue.operators.forest import PREDICTION
 from accrue.operators.training import DEFAULT_SEED, TrainingSet
 from accrue.runtime import snapshot
 
-# MLlib wants a number of rounds. The validation error stops falling long before this one.
-_ENDLESS_ROUNDS = 100_000
+# MLlib wants a number of trees. The validation error stops falling long before this one.
+_ENDLESS_TREES = 100_000
 _VALIDATION_PARTS = 5
 
 
 def rival_families(seed: int = DEFAULT_SEED) -> dict[str, Estimator]:
     """Unfitted regressors by the name of their family.
 
-    Boosting goes on until a round no longer lowers the error on the validation rows.
+    Boosting goes on until another tree no longer lowers the error on the validation rows.
     """
     boosting = GBTRegressor(
-        maxIter=_ENDLESS_ROUNDS,
+        maxIter=_ENDLESS_TREES,
         maxDepth=5,
         stepSize=0.15,
         maxBins=128,
@@ -46,9 +46,10 @@ def fit_and_predict(estimator: Estimator, training: TrainingSet, rows: DataFrame
     if training.size == 0:
         return rows.withColumn(PREDICTION, F.lit(0.0))
     features = array_to_vector(F.col("inputs")).alias("features")
-    # One row always stays for fitting, however few there are.
-    first_key = training.rows.agg(F.min("row_key")).first()[0]
-    is_validation = (F.col("row_key") % _VALIDATION_PARTS == 0) & (F.col("row_key") != first_key)
+    is_validation = F.col("row_key") % _VALIDATION_PARTS == 0
+    if training.rows.select(is_validation).distinct().count() == 1:
+        # Too few rows to set some aside: each serves both purposes.
+        is_validation = F.explode(F.lit([False, True]))
     examples = training.rows.select("label", features, is_validation.alias("is_validation"))
     model = estimator.fit(examples)
     inputs = array_to_vector(training.encoding.numbers())
