@@ -80,7 +80,7 @@ def _extract_all(pages: pa.Array) -> pa.Array:
 
 
 def _set_furniture_aside(elements: list[Element], paragraphs: list[Paragraph]) -> None:
-    """Pass the mark down the tree, but not from a mere wrapper such as ``class="has-sidebar"``."""
+    """Pass the mark down the tree, but not from an element that wraps the article itself."""
     prose = [(p.element, len(p.text) - p.linked) for p in paragraphs]
     length = _subtree_totals(elements, prose)
     landmarks = _subtree_totals(elements, [(e.parent, 1) for e in elements if e.is_landmark])

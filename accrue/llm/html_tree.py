@@ -45,6 +45,8 @@ _FURNITURE_NAMES = set(
 )
 # Tags and words that mark the article itself.
 _CONTENT_NAMES = {"article", "body", "content", "entry", "main", "post", "story", "text"}
+# Classes such as has-sidebar or tag-cookies say nothing about the element's own part.
+_MODIFIERS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -55,13 +57,15 @@ class Element:
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None):
         self.tag, self.parent = tag, parent
         label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        self.names = {word.lower() for word in _NAME_WORDS.findall(label)}
+        self.names = {word.lower() for word in _NAME_WORDS.findall(_MODIFIERS.sub("", label))}
         around = parent.article if parent else None
         marks = self.names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
-        # An article's own header holds its headline.
-        self.is_furniture = bool(marks - {"header"} if around else marks)
+        if around:
+            # An article's own header holds its headline, and articles within it are comments.
+            marks = marks - {"header"} | {tag} & {"article"}
+        self.is_furniture = bool(marks) and tag != "main"
         self.may_wrap = tag not in _FURNITURE_TAGS or tag == "form"
-        self.article = around or (self if tag == "article" and not marks else None)
+        self.article = around or (self if tag == "article" else None)
         self.is_landmark = tag == "main" or tag == "h1" and around is not None
         self.emphasis = 4 if tag == "article" else 2 if _CONTENT_NAMES & {tag, *self.names} else 1
         self.block = self if tag in _BLOCKS else parent.block

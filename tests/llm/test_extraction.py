@@ -24,7 +24,9 @@ LAYOUTS = {
     "furniture inside": f"<article>{PARAGRAPHS}{FURNITURE.partition('</header>')[2]}</article>",
     "no hints": f"<div><ul>{LINKS}</ul></div><div>{PARAGRAPHS}</div><div>Since 1999</div>",
     "links inside": f"<div>{PARAGRAPHS}<ul>{LINKS}</ul></div>",
-    "misleading wrapper": f"<div class='with-sidebar'><main>{PARAGRAPHS}</main>{FURNITURE}</div>",
+    "misleading wrapper": f"<div class='sidebar-page'><main>{PARAGRAPHS}</main>{FURNITURE}</div>",
+    "misleading classes": f"<div class='has-sidebar tag-cookies'>{PARAGRAPHS}</div>{FURNITURE}",
+    "comments as articles": f"<article>{PARAGRAPHS}<article>{CHATTER}</article></article>",
     "page in a form": f"<form><div>{PARAGRAPHS}</div><div><a href='/'>Home</a></div></form>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{'<br><br>'.join(STORY)}</table>",
     "unclosed": f"<div><p><b>{'<p><i>'.join(STORY)}</div><footer>End",
