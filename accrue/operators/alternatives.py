@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
@@ -15,46 +15,54 @@ from accrue.operators.forest import PREDICTION
 from accrue.operators.training import DEFAULT_SEED, TrainingSet
 from accrue.runtime import snapshot
 
-# MLlib wants a number of trees. The validation error stops falling long before this one.
-_ENDLESS_TREES = 100_000
 _VALIDATION_PARTS = 5
+# Boosting goes on while a further stage of trees lowers the validation error by this share.
+_LEAST_GAIN = 0.005
 
 
 def rival_families(seed: int = DEFAULT_SEED) -> dict[str, Estimator]:
-    """Unfitted regressors by the name of their family.
-
-    Boosting goes on until another tree no longer lowers the error on the validation rows.
-    """
-    boosting = GBTRegressor(
-        maxIter=_ENDLESS_TREES,
-        maxDepth=5,
-        stepSize=0.15,
-        maxBins=128,
-        validationIndicatorCol="is_validation",
-        validationTol=1e-9,
-        seed=seed,
-    )
+    """Unfitted regressors by the name of their family. The boosted trees are those of one stage."""
     return {
         "linear": LinearRegression(regParam=1e-6, solver="normal"),
         "single_tree": DecisionTreeRegressor(maxDepth=10, maxBins=128, seed=seed),
-        "boosted_trees": boosting,
+        "boosted_trees": GBTRegressor(maxIter=20, maxDepth=5, stepSize=0.3, maxBins=128, seed=seed),
     }
 
 
 def fit_and_predict(estimator: Estimator, training: TrainingSet, rows: DataFrame) -> DataFrame:
     """Train an MLlib regressor on the inputs that a forest gets, and add its predictions."""
+    scored = rows.withColumn(PREDICTION, F.lit(0.0))
     if training.size == 0:
-        return rows.withColumn(PREDICTION, F.lit(0.0))
-    features = array_to_vector(F.col("inputs")).alias("features")
-    is_validation = F.col("row_key") % _VALIDATION_PARTS == 0
-    if training.rows.select(is_validation).distinct().count() == 1:
-        # Too few rows to set some aside: each serves both purposes.
-        is_validation = F.explode(F.lit([False, True]))
-    examples = training.rows.select("label", features, is_validation.alias("is_validation"))
-    model = estimator.fit(examples)
+        return scored
+    examples = training.rows.withColumn("features", array_to_vector(F.col("inputs")))
+    is_boosted = isinstance(estimator, GBTRegressor)
     inputs = array_to_vector(training.encoding.numbers())
-    scored = model.transform(training.encoding.with_lookups(rows).withColumn("features", inputs))
-    return scored.select(*rows.columns, F.col("prediction").alias(PREDICTION))
+    scored = training.encoding.with_lookups(scored).withColumn("features", inputs)
+    for model in _boosting_stages(estimator, examples) if is_boosted else [estimator.fit(examples)]:
+        added = F.col(PREDICTION) + F.col("prediction")
+        scored = model.transform(scored).withColumn(PREDICTION, added).drop("prediction")
+    return scored.select(*rows.columns, PREDICTION)
+
+
+def _boosting_stages(estimator: Estimator, examples: DataFrame) -> Iterator[Model]:
+    """Models that each fit what the earlier ones left, until the validation MAE stops falling.
+
+    MLlib's own stopping rule gives up at the first tree that happens not to help. A last stage
+    learns from all rows, so that the validation rows are not lost to the model.
+    """
+    is_validation = F.col("row_key") % _VALIDATION_PARTS == 0
+    residual = (F.col("label") - F.col("prediction")).alias("label")
+    has_both_kinds = examples.select(is_validation).distinct().count() == 2
+    least_error = float("inf")
+    while has_both_kinds:
+        model = estimator.fit(examples.where(~is_validation))
+        left = snapshot(model.transform(examples).select("row_key", "features", residual))
+        error = left.where(is_validation).agg(F.avg(F.abs("label"))).first()[0]
+        if error >= least_error * (1 - _LEAST_GAIN):
+            break
+        examples, least_error = left, error
+        yield model
+    yield estimator.fit(examples)
 
 
 def fit_lasso(
