@@ -12,7 +12,7 @@ window that also starts somewhere else.
 3. Suffixes that are still tied past ``min_length`` are repeats. That leaves the last few bytes at
    either end of a repeat, which are settled by comparing the windows around anchors of equal rank.
 
-No repeat is missed. Prefixes and windows are compared by hashes of 64 and 128 bits.
+No repeat is missed. Prefixes and windows are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
