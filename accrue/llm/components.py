@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges = links.select(F.inline(F.array(_edge(*map(F.col, links.columns)))))
     edges = edges.where("node != other")
     while True:
-        parents = edges.groupBy("node").agg(F.min("other").alias("parent"))
+        parents = scratch.store(edges.groupBy("node").agg(F.min("other").alias("parent")))
         parent, onward = F.col("parent"), F.coalesce("onward", "other")
         source = F.when(F.col("other") == parent, F.col("node")).otherwise(parent)
         moved = scratch.store(
@@ -27,12 +27,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             .join(parents.toDF("other", "onward"), "other", "left")
             .select(F.inline(F.array(_edge(source, onward))), (parent != onward).alias("moved"))
             .where("node != other")
-            .groupBy("node", "other")
-            .agg(F.max("moved").alias("moved"))
         )
-        edges = moved.select("node", "other")
         if moved.where("moved").count() == 0:
-            return edges.toDF("node", "root")
+            return parents.toDF("node", "root")
+        edges = moved.select("node", "other")
 
 
 def _edge(one: Column, another: Column) -> Column:

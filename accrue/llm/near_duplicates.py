@@ -88,13 +88,13 @@ def near_duplicate_groups(
         buckets = rank_ties(keys, ["key"], ["key", "node"], scratch).drop("rank")
         candidates = docs.join(buckets.select("node").distinct(), "node", "left_semi")
         texts = scratch.store(candidates.select("node", utf8_bytes("text").alias("text")))
-        confirm = partial(_confirmed_links, texts=texts, index=index, cell_bytes=cell_bytes)
+        confirm = partial(_confirmed_links, texts, index, cell_bytes, scratch)
 
-        probes = scratch.store(_close_to_first(buckets, sets, index))
+        probes = scratch.store(_close_to_first(buckets, sets, index, scratch))
         alone = probes.select(*_CELL, F.col("group").alias("node")).distinct()
         roots = connected_components(scratch.store(confirm(probes, alone).union(copies)), scratch)
 
-        cells = scratch.store(_cells(sets, roots, cell_bytes))
+        cells = scratch.store(_cells(sets, roots, cell_bytes, scratch))
         probes = scratch.store(_close_across_groups(buckets, cells, index, block_rows, scratch))
         if not probes.isEmpty():
             links = scratch.store(confirm(probes, cells))
@@ -147,13 +147,15 @@ def _list_keys(index: MinHashIndex, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch({"key": keys.ravel(), "node": nodes})
 
 
-def _close_to_first(buckets: DataFrame, sets: DataFrame, index: MinHashIndex) -> DataFrame:
+def _close_to_first(
+    buckets: DataFrame, sets: DataFrame, index: MinHashIndex, scratch: Scratch
+) -> DataFrame:
     """Each document with the first ones of its buckets that are close to it, as cells of one."""
 
     def are_close(signatures: pa.Array, others: pa.Array) -> pa.Array:
         return pa.array(index.are_close(index.values(signatures), index.values(others)))
 
-    firsts = buckets.groupBy("key").agg(F.min("node").alias("group"))
+    firsts = scratch.store(buckets.groupBy("key").agg(F.min("node").alias("group")))
     others = sets.select(F.col("node").alias("group"), F.col("signature").alias("other"))
     return (
         buckets.join(firsts, "key")
@@ -167,9 +169,9 @@ def _close_to_first(buckets: DataFrame, sets: DataFrame, index: MinHashIndex) ->
     )
 
 
-def _cells(sets: DataFrame, roots: DataFrame, cell_bytes: int) -> DataFrame:
+def _cells(sets: DataFrame, roots: DataFrame, cell_bytes: int, scratch: Scratch) -> DataFrame:
     grouped = sets.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    weights = grouped.groupBy("group").agg(F.sum("weight").alias("group_weight"))
+    weights = scratch.store(grouped.groupBy("group").agg(F.sum("weight").alias("group_weight")))
     cell = _share_of(F.ceil(F.col("group_weight") / cell_bytes))
     return grouped.join(weights, "group").select(
         "group", cell.alias("cell"), "group_weight", "node", "weight", "signature"
@@ -206,7 +208,7 @@ def _close_across_groups(
     partners = F.when(is_apart, blocks).otherwise(blocks + blocks_apart)
     on_diagonal = F.col("block") == F.col("partner")
     tiles = (
-        members.join(mixed, "key")
+        members.join(scratch.store(mixed), "key")
         .select("key", "node", block.alias("block"), partners.alias("partners"))
         .join(cells, "node")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
@@ -247,12 +249,16 @@ def _join_tiles(index: MinHashIndex, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _confirmed_links(
-    probes: DataFrame, cells: DataFrame, texts: DataFrame, index: MinHashIndex, cell_bytes: int
+    texts: DataFrame,
+    index: MinHashIndex,
+    cell_bytes: int,
+    scratch: Scratch,
+    probes: DataFrame,
+    cells: DataFrame,
 ) -> DataFrame:
     """For each probing document, one document of the probed cell that it is like, if any is."""
-    parts = probes.groupBy(*_CELL).agg(
-        F.least(F.ceil(F.sum("weight") / cell_bytes), F.count("*")).alias("parts")
-    )
+    needed = F.least(F.ceil(F.sum("weight") / cell_bytes), F.count("*"))
+    parts = scratch.store(probes.groupBy(*_CELL).agg(needed.alias("parts")))
     visitors = probes.join(parts, _CELL).select(
         *_CELL, _share_of(F.col("parts")).alias("part"), "node", F.lit(True).alias("probes")
     )
