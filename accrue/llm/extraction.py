@@ -3,19 +3,21 @@
 Elements that are page furniture by their tag, role or name are set aside. Each remaining paragraph
 earns points for its length and its commas and passes them to its ancestors, fewer with each level.
 An element's score is its points less the share of its text that lies in links. The best element
-is kept, with those of its siblings that score well or read like prose.
+is kept, with its headline and those of its siblings that score well or read like prose.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from accrue.llm.arrays import per_text
-from accrue.llm.html_tree import HEADINGS, Element, Paragraph, parse_page
+from accrue.llm.furniture import mark_furniture
+from accrue.llm.html_tree import HEADINGS, Element, Paragraph, parse_page, subtree_totals
 from accrue.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,10 +26,17 @@ ship_with_tasks(__name__)
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # Elements that hold a part of an article but never all of it.
 _PARTS = HEADINGS | set("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
+_TABLE_PARTS = _PARTS | set("table tbody td tfoot th thead tr".split())
 _COMMAS = re.compile("[,،、，]")
 _SIBLING_SHARE = 0.2
 _PROSE_LENGTH = 80
 _MOSTLY_LINKS = 0.5
+# The container in which the text goes on after a headline earns so many times its points.
+_HEADLINE_EMPHASIS = 4
+# A headline stands at most so many blocks before its article.
+_HEADLINE_REACH = 4
+# With so many good containers side by side, the article is the element around them.
+_MANY_SIBLINGS = 3
 
 
 def main_text(html: Column | str) -> Column:
@@ -44,77 +53,123 @@ def main_text(html: Column | str) -> Column:
 def extract(html: str) -> str:
     """``main_text`` of one page."""
     elements, paragraphs = parse_page(html)
-    _set_furniture_aside(elements, paragraphs)
-    paragraphs = [paragraph for paragraph in paragraphs if not paragraph.element.is_furniture]
-    if not paragraphs:
+    mark_furniture(elements, paragraphs)
+    content = [paragraph for paragraph in paragraphs if not paragraph.element.is_furniture]
+    if not content:
         return ""
-    length = _subtree_totals(elements, [(p.element, len(p.text)) for p in paragraphs])
-    linked = _subtree_totals(elements, [(p.element, p.linked) for p in paragraphs])
-    density = {each: linked[each] / length[each] for each in elements if length[each]}
-    scores = _scores(paragraphs, density)
-
-    best = max(density, key=scores.__getitem__)
-    best = best.article or best
-    bar = scores[best] * _SIBLING_SHARE
-    kept = {best}
-    while best.parent and length[best.parent] == length[best]:
-        best = best.parent
-
-    def belongs_with_best(sibling: Element) -> bool:
-        if sibling.tag in _PARTS:
-            is_prose = length[sibling] >= _PROSE_LENGTH or not best.article
-            return is_prose and density[sibling] < _MOSTLY_LINKS / 2
-        is_twin = sibling.tag == best.tag and sibling.names == best.names and bool(best.names)
-        return scores[sibling] >= bar or is_twin
-
-    for element in density:
-        if element.parent is best.parent and belongs_with_best(element):
-            kept.add(element)
-        elif element.parent in kept and not _is_link_list(element, density[element]):
-            kept.add(element)
-    return "\n".join(paragraph.text for paragraph in paragraphs if paragraph.element in kept)
+    kept = _ScoredTree(elements, content).article()
+    places = [at for at, p in enumerate(paragraphs) if p.element in kept]
+    article = [paragraphs[at] for at in places]
+    if article and article[0].element.tag not in HEADINGS and not any(map(_is_headline, article)):
+        article = _opening(paragraphs[: places[0]]) + article
+    return "\n".join(paragraph.text for paragraph in article)
 
 
 def _extract_all(pages: pa.Array) -> pa.Array:
     return pa.array([extract(page.decode()) for page in pages.to_pylist()], pa.string())
 
 
-def _set_furniture_aside(elements: list[Element], paragraphs: list[Paragraph]) -> None:
-    """Pass the mark down the tree, but not from an element that wraps the article itself."""
-    prose = [(p.element, len(p.text) - p.linked) for p in paragraphs]
-    length = _subtree_totals(elements, prose)
-    landmarks = _subtree_totals(elements, [(e.parent, 1) for e in elements if e.is_landmark])
-    for element in elements[1:]:
-        is_wrapper = element.may_wrap and (
-            landmarks[element] > 0 or length[element] == length[elements[0]] > _PROSE_LENGTH
-        )
-        if is_wrapper or element.parent.is_furniture:
-            element.is_furniture = element.parent.is_furniture
-
-
-def _subtree_totals(elements: list[Element], amounts: list[tuple[Element, int]]) -> Counter:
-    totals = Counter()
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in reversed(elements[1:]):
-        totals[element.parent] += totals[element]
-    return totals
-
-
-def _scores(paragraphs: list[Paragraph], density: dict[Element, float]) -> Counter:
-    scores = Counter()
+class _ScoredTree:
+    """The elements that hold text, with their length, link density and score."""
+
+    def __init__(self, elements: list[Element], paragraphs: list[Paragraph]):
+        self.length = subtree_totals(elements, [(p.element, len(p.text)) for p in paragraphs])
+        self.elements = [element for element in elements if element in self.length]
+        linked = subtree_totals(self.elements, [(p.element, p.linked) for p in paragraphs])
+        self.density = {each: linked[each] / self.length[each] for each in self.elements}
+
+        own = _own_points(paragraphs)
+        self.points = subtree_totals(self.elements, list(own.items()))
+        # The most points that one container within an element has by itself.
+        self.peak = own.copy()
+        for element in reversed(self.elements[1:]):
+            self.peak[element.parent] = max(self.peak[element.parent], self.peak[element])
+
+        headed = {_container(text) for head, text in pairwise(paragraphs) if _is_headline(head)}
+        self.scores = Counter()
+        for element, points in own.items():
+            shares = (_HEADLINE_EMPHASIS, *_SHARES[1:]) if element in headed else _SHARES
+            for share in shares:
+                if element is None:
+                    break
+                weight = (1 - self.density[element]) * element.emphasis
+                self.scores[element] += points * share * weight
+                element = element.parent
+
+    def article(self) -> set[Element]:
+        """The best element and its good siblings, with all within them but lists of links."""
+        kept = self._containers()
+        for element in self.elements:
+            if element.parent in kept and not self._is_link_list(element):
+                kept.add(element)
+        return {element for element in kept if not element.is_furniture}
+
+    def _containers(self) -> set[Element]:
+        best = max(self.elements, key=self.scores.__getitem__)
+        best = outer = best.article or best
+        while outer.parent and self.length[outer.parent] == self.length[outer]:
+            outer = outer.parent
+        siblings = {
+            element
+            for element in self.elements
+            if element.parent is outer.parent and self._continues(best, outer, element)
+        }
+        is_split = sum(each.tag not in _PARTS for each in siblings) >= _MANY_SIBLINGS
+        if is_split and outer.parent.parent and not best.article:
+            siblings.add(outer.parent)
+        return {best, *siblings}
+
+    def _continues(self, best: Element, outer: Element, sibling: Element) -> bool:
+        """Whether a sibling of ``outer``, the outermost wrapper of ``best``, is of its article."""
+        if best.article and sibling.tag != outer.tag or self._is_link_list(sibling):
+            return False
+        if sibling.tag in _TABLE_PARTS - {"td", "th", "tr"}:
+            return self.density[sibling] < _MOSTLY_LINKS / 2
+        is_twin = (sibling.tag, sibling.classes) == (outer.tag, outer.classes)
+        if is_twin and (outer.classes or outer.tag == "section") and not best.article:
+            return True
+        # The points of a thread or of a column of teasers are spread over many containers.
+        is_one_text = 3 * self.peak[sibling] >= 2 * self.points[sibling]
+        bar = self.points[best] if is_twin and outer is best else self.scores[best]
+        return is_one_text and self.scores[sibling] >= bar * _SIBLING_SHARE
+
+    def _is_link_list(self, element: Element) -> bool:
+        is_list = element.tag in ("div", "ol", "section", "table", "ul")
+        return is_list and self.density[element] > _MOSTLY_LINKS
+
+
+def _own_points(paragraphs: list[Paragraph]) -> Counter:
+    """The points that each container has from its own paragraphs."""
+    points = Counter()
     for paragraph in paragraphs:
-        points = 1 + len(_COMMAS.findall(paragraph.text)) + min(len(paragraph.text) / 100, 3)
-        element = paragraph.element
-        for _ in _SHARES:
-            element = element.parent if element.tag in _PARTS else element
-        for share in _SHARES:
-            if element is None:
-                break
-            scores[element] += points * share * (1 - density[element]) * element.emphasis
-            element = element.parent
-    return scores
-
-
-def _is_link_list(element: Element, density: float) -> bool:
-    return element.tag in ("div", "ol", "section", "table", "ul") and density > _MOSTLY_LINKS
+        text = paragraph.text
+        points[_container(paragraph)] += 1 + len(_COMMAS.findall(text)) + min(len(text) / 100, 3)
+    return points
+
+
+def _container(paragraph: Paragraph) -> Element:
+    """A table is a part of the text around it if its cells are short, and else a layout."""
+    parts = _TABLE_PARTS if len(paragraph.text) < _PROSE_LENGTH else _PARTS
+    element = paragraph.element
+    for _ in _SHARES:
+        element = element.parent if element.tag in parts else element
+    return element
+
+
+def _is_headline(paragraph: Paragraph) -> bool:
+    return paragraph.element.tag == "h1" and not paragraph.linked
+
+
+def _opening(before: list[Paragraph]) -> list[Paragraph]:
+    """The headline that stands just before an article, and the prose between the two."""
+    opening = []
+    for paragraph in before[-_HEADLINE_REACH:]:
+        if paragraph.element.is_furniture:
+            continue
+        if _is_headline(paragraph):
+            opening = [paragraph]
+        elif paragraph.linked > len(paragraph.text) * _MOSTLY_LINKS:
+            opening = []
+        elif opening and len(paragraph.text) >= _PROSE_LENGTH:
+            opening.append(paragraph)
+    return opening

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
 from accrue.runtime import ship_with_tasks
@@ -35,18 +36,26 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 # Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _FURNITURE_NAMES = set(
-    """ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply search share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner
+    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog disclaimer discussion disqus footer gdpr header masthead menu modal nav
+    navigation newsletter notice pager pagination popup promo related replies reply respond search
+    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+# Words of place and of shape that are run together with those, as in topnav or commentlist.
+_AFFIXES = re.compile(
+    "^(?:bottom|left|main|page|right|side|site|sub|top|user)"
+    "|(?:area|bar|block|box|form|links|list|section|slot|wrap|wrapper)$"
+)
+# Tags and words that mark the article itself, and those that may also mark a part of the site.
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
+_CONTENT_NAMES = _ARTICLE_NAMES | {"body", "content", "main", "text"}
+# Classes such as has-sidebar or comments-open say nothing about the element's own part.
+_MODIFIERS = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]\S*|comments[-_](?:closed|open)|ad-free)"
 )
-# Tags and words that mark the article itself.
-_CONTENT_NAMES = {"article", "body", "content", "entry", "main", "post", "story", "text"}
-# Classes such as has-sidebar or tag-cookies say nothing about the element's own part.
-_MODIFIERS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -55,27 +64,31 @@ class Element:
     """A node of the tree, with what its tag and attributes say about its part in the page."""
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None):
-        self.tag, self.parent = tag, parent
-        label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        self.names = {word.lower() for word in _NAME_WORDS.findall(_MODIFIERS.sub("", label))}
-        around = parent.article if parent else None
-        marks = self.names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
+        self.tag, self.parent, self.classes = tag, parent, attributes.get("class")
+        self.block = self if tag in _BLOCKS else parent.block
+        around = parent and parent.article
+        self.article = around or (self if tag == "article" else None)
+        is_main = "main" in (tag, attributes.get("role"))
+        self.main = parent and parent.main or (self if is_main else None)
+        self.is_code = tag in ("code", "pre") or bool(parent and parent.is_code)
+        is_target = "href" not in attributes and ("name" in attributes or "id" in attributes)
+        self.is_link = tag == "a" and not is_target or bool(parent and parent.is_link)
+
+        # Within a listing, classes such as comment name the syntax.
+        names = _names(tag, attributes) if attributes and not self.is_code else set()
+        marks = names & _FURNITURE_NAMES | {tag} & FURNITURE_TAGS
         if around:
             # An article's own header holds its headline, and articles within it are comments.
             marks = marks - {"header"} | {tag} & {"article"}
-        self.is_furniture = bool(marks) and tag != "main"
-        self.may_wrap = tag not in _FURNITURE_TAGS or tag == "form"
-        self.article = around or (self if tag == "article" else None)
-        self.is_landmark = tag == "main" or tag == "h1" and around is not None
-        self.emphasis = 4 if tag == "article" else 2 if _CONTENT_NAMES & {tag, *self.names} else 1
-        self.block = self if tag in _BLOCKS else parent.block
+        elif names & _ARTICLE_NAMES or self.main and "site" not in names:
+            marks.discard("header")
+        self.is_furniture = bool(marks) and not is_main
+        self.emphasis = 4 if tag == "article" else 2 if is_main or names & _CONTENT_NAMES else 1
         self.is_unread = bool(
             (parent and parent.is_unread)
             or tag in _UNREAD
             or (self.is_furniture and self.block is not self)
-            or "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or _HIDDEN_STYLE.search(attributes.get("style") or "")
+            or (attributes and _is_hidden(attributes))
         )
 
 
@@ -96,6 +109,34 @@ def parse_page(html: str) -> tuple[list[Element], list[Paragraph]]:
     return reader.elements, reader.paragraphs
 
 
+def subtree_totals(elements: list[Element], amounts: list[tuple[Element, float]]) -> Counter:
+    """For each element, the sum of its own amounts and those of all elements within it."""
+    totals = Counter()
+    for element, amount in amounts:
+        totals[element] += amount
+    for element in reversed(elements[1:]):
+        if element in totals:
+            totals[element.parent] += totals[element]
+    return totals
+
+
+def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words of the class, id and role, also two at a time and without their affixes."""
+    # A heading's id repeats its text.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "itemprop", "role")
+    label = _MODIFIERS.sub("", " ".join(attributes.get(name) or "" for name in naming))
+    words = [word.lower() for word in _NAME_WORDS.findall(label)]
+    return {*words, *map("".join, pairwise(words)), *(_AFFIXES.sub("", word) for word in words)}
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return (
+        "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+    )
+
+
 class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -109,6 +150,9 @@ class _PageReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
             return
+        if tag == "a" and not self._open[-1].block.is_link:
+            while self._open[-1].is_link:
+                self.handle_endtag("a")
         if tag in _BLOCKS:
             self.end_paragraph()
             while tag != "br" and (block := self._open[-1].block.tag) in {"p", *_ENDS.get(tag, ())}:
@@ -131,7 +175,7 @@ class _PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unread:
             self._texts.append(data)
-            self._linked += len(" ".join(data.split())) if self._open_tags["a"] else 0
+            self._linked += len(" ".join(data.split())) if self._open[-1].is_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take ``<![`` for the start of a comment, while the base class may raise."""

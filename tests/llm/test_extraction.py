@@ -10,6 +10,7 @@ from tests.llm.texts import by_id, documents, prose
 STORY = [prose(n, 40) for n in range(4)]
 PARAGRAPHS = "".join(f"<p>{text}</p>" for text in STORY)
 CHATTER = "".join(f"<div><p>{prose(-n, 60)}</p></div>" for n in range(1, 9))
+REMARK = f"<p>{prose('remark', 60)}</p>"
 LINKS = "".join(f"<li><a href='/'>{prose(n, 8)}</a>" for n in range(20))
 FURNITURE = f"""
     <header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><aside>{CHATTER}</aside>
@@ -33,6 +34,34 @@ LAYOUTS = {
     "split by an advert": f"""
         <div><p>{STORY[0]}<p>{STORY[1]}<p>{STORY[2]}</div><div class='ads'>Buy</div>
         <div><p>{STORY[3]}</div><div>Print</div>""",
+    "names run together": f"""
+        <div id='cookiebar'>{REMARK}</div><div class='topnav'>{REMARK}</div><div>{PARAGRAPHS}</div>
+        <div class='side-bar'>{REMARK}</div><ol class='commentlist'><li>{REMARK}</ol>""",
+    "open for comments": f"<article class='comments-open'>{PARAGRAPHS}</article>{FURNITURE}",
+    "main by role": f"<div class='sidebar-page'><div role='main'>{PARAGRAPHS}</div></div>{REMARK}",
+    "more outside main": f"<main>{PARAGRAPHS}</main><div>{REMARK * 20}</div>",
+    "form and footer": f"<form><div>{PARAGRAPHS}</div></form><footer>End</footer>",
+    "thread by its heading": f"""
+        <main><article>{PARAGRAPHS}</article>
+        <section><h2>Comments (3)</h2>{f'<article>{REMARK * 9}</article>' * 3}</section></main>""",
+    "prose beside an article": f"{REMARK}<article>{PARAGRAPHS}</article><div>{REMARK * 3}</div>",
+    "numbered columns": f"<div class='col-8'>{PARAGRAPHS}</div><div class='col-4'>About</div>",
+    "open link target": f"<a name='top'><div>{PARAGRAPHS}</div><div><ul>{LINKS}</ul></div>",
+}
+HEADLINE = "<h1>Headline</h1>"
+HEADED_LAYOUTS = {
+    "beside the text": f"<div><ul>{LINKS}</ul></div><div>{HEADLINE}<div>{PARAGRAPHS}</div></div>",
+    "wrapped": f"<div><div>{HEADLINE}</div><div>Print</div><div>{PARAGRAPHS}</div></div>",
+    "header of main": f"{FURNITURE}<main><header>{HEADLINE}</header>{PARAGRAPHS}</main>",
+    "header by class": f"<div class='post-header'>{HEADLINE}</div><div>{PARAGRAPHS}</div>",
+    "header left open": f"<header><ul>{LINKS}</ul><main>{HEADLINE}{PARAGRAPHS}</main>",
+    "longer thread without names": f"<div>{HEADLINE}{PARAGRAPHS}</div><div>{CHATTER}</div>",
+    "meaningless names": f"""
+        <div class='x1'>{REMARK}</div><div class='x2'>{HEADLINE}{PARAGRAPHS}</div>
+        <div class='x3'>{REMARK}</div><div class='x4'>{CHATTER}</div>""",
+    "layout named after the sidebar": f"""
+        <div class='content-sidebar-wrap'><div>{HEADLINE}{PARAGRAPHS}</div>
+        <div class='sidebar'>{REMARK}</div></div><footer>End</footer>""",
 }
 
 
@@ -42,6 +71,47 @@ def test_only_the_article_is_kept(layout):
     assert extract(page).split("\n") == STORY
 
 
+@pytest.mark.parametrize("layout", HEADED_LAYOUTS)
+def test_the_headline_is_kept_with_its_article(layout):
+    assert extract(HEADED_LAYOUTS[layout]).split("\n") == ["Headline", *STORY]
+
+
+def test_the_name_of_a_site_is_no_headline():
+    page = f"<div><h1>Site</h1></div><div><a href='/'>Home</a></div><div>{PARAGRAPHS}</div>"
+    assert extract(page).split("\n") == STORY
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<section>{PARAGRAPHS}</section><section><h2>End</h2></section>",
+        "<div>" + "".join(f"<div><div><p>{text}</div></div>" for text in [*STORY, "End"]),
+        f"<article>{PARAGRAPHS}<h2 id='related-work'>End</h2></article>",
+        f"<div>{PARAGRAPHS}<pre><span class='comment'>End</span></pre></div>",
+        f"<div><div>{PARAGRAPHS}</div><table><tr><td>End</table></div>",
+    ],
+    ids=["section", "wrapped paragraphs", "heading", "listing", "table"],
+)
+def test_short_parts_of_an_article_are_kept(page):
+    assert extract(page).split("\n") == [*STORY, "End"]
+
+
+def test_a_table_of_figures_does_not_displace_its_text():
+    rows = "<tr><td>1,000,000<td>2,000,000" * 50
+    found = extract(f"<div><p>{STORY[0]}<table><tbody>{rows}</table></div>").split("\n")
+    assert found == [STORY[0], *["1,000,000", "2,000,000"] * 50]
+
+
+def test_a_section_about_comments_is_no_thread():
+    page = f"<article><p>Syntax<section><h2>Comments</h2>{PARAGRAPHS}</section></article>"
+    assert extract(page).split("\n") == ["Syntax", "Comments", *STORY]
+
+
+def test_a_link_ends_where_the_next_begins():
+    page = f"<div><p><a href='/'>a <a href='/'>b</a> {STORY[0]}</div><div>Print</div>"
+    assert extract(page) == f"a b {STORY[0]}"
+
+
 def test_blocks_references_and_white_space():
     page = """<article><header><h1> A&nbsp;&amp;\n B </h1></header><p>Hi.</p><p> </p>
         <p>x<b>y</b> &lt;p&gt; &#x1F600; &amp;amp; <a href="/">link</a></p>
@@ -54,6 +124,7 @@ def test_blocks_references_and_white_space():
     st.lists(
         st.sampled_from(
             "<p> </p> <div> </div> <a> </a> <li> <ul> <td> <tr> <br/> <p/> <article> <nav> </html>"
+            " <h2> comments <form> <table> <b>"
             " <main> <h1> <script> <![ <!-- <? < > & &# x ,".split()
         )
     )
