@@ -6,25 +6,26 @@ import uuid
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accrue.functions.statistics import array_sum, total
+from accrue.functions.statistics import total
 from accrue.operators.encoding import FeatureEncoding
-from accrue.operators.reshaping import aggregate_each, stacked
+from accrue.operators.reshaping import aggregate_each
 from accrue.operators.selection import REVENUE
 from accrue.operators.training import DEFAULT_SEED, TrainingSet
 from accrue.operators.tree_growth import BROADCAST_NODES, broadcast_trees, grow_trees
-from accrue.operators.tree_tasks import LEAF, GrowthRules, Trees, as_matrix
+from accrue.operators.tree_scoring import leaf_sum, leaf_sums_in_tiles
+from accrue.operators.tree_tasks import LEAF, GrowthRules
 from accrue.runtime import TASK_ROWS, snapshot
 from accrue.sources.warehouse import Warehouse
 
 PREDICTION = f"predicted_{REVENUE}"
 # The deepest tree that is sure to fit into one broadcast.
 MAX_DEPTH = BROADCAST_NODES.bit_length() - 2
+# Several forests may be in use at once, so each gets a part of what a broadcast can hold.
+_SHIPPED_NODES = BROADCAST_NODES // 4
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -73,7 +74,7 @@ class Forest:
     encoding: FeatureEncoding
     label: str
     settings: ForestSettings
-    broadcast_nodes: int = BROADCAST_NODES
+    broadcast_nodes: int = _SHIPPED_NODES
     _shipped: Broadcast | None = field(default=None, init=False, repr=False)
 
     @classmethod
@@ -126,24 +127,20 @@ class Forest:
     def predict_from(self, rows: DataFrame, inputs: Column, output: str = PREDICTION) -> DataFrame:
         """Add the prediction for ``inputs``, an array of the encoded features.
 
-        A forest that is too large for one broadcast is applied a portion at a time. The rows are
-        then stored once, and each portion adds only a partial sum for each of them.
+        A forest of more than ``broadcast_nodes`` is never collected. The rows are then stored once,
+        and only their inputs meet the trees, a portion to a task.
         """
-        tree_count, portions = self._portions
-        if len(portions) <= 1:
+        tree_count, first_trees = self._portions
+        if len(first_trees) <= 1:
             self._shipped = self._shipped or broadcast_trees(self.nodes)
-            return rows.withColumn(output, _leaf_sum(self._shipped, inputs) / max(tree_count, 1))
+            return rows.withColumn(output, leaf_sum(self._shipped, inputs) / max(tree_count, 1))
         added = {"_row": F.monotonically_increasing_id(), "_inputs": inputs}
-        numbered, partial_sums = snapshot(rows.withColumns(added)), []
-        for first, last in portions:
-            shipped = broadcast_trees(self.nodes.where(F.col("tree").between(first, last)))
-            partial_sum = _leaf_sum(shipped, F.col("_inputs")).alias("_sum")
-            partial_sums.append(snapshot(numbered.select("_row", partial_sum)))
-            shipped.destroy()
-        # In a fixed order, the sums add up to the same in every run.
-        mean = array_sum(F.sort_array(F.collect_list("_sum"))) / tree_count
-        means = stacked(partial_sums).groupBy("_row").agg(mean.alias(output))
-        return numbered.drop(output).join(means, "_row").drop(*added)
+        numbered = snapshot(rows.withColumns(added))
+        wanted = numbered.select(*added).dropna().toDF("row", "inputs")
+        means = leaf_sums_in_tiles(self.nodes, first_trees, wanted).select(
+            F.col("row").alias("_row"), (F.col("leaf_sum") / tree_count).alias(output)
+        )
+        return numbered.drop(output).join(means, "_row", "left").drop(*added)
 
     def release(self) -> None:
         """Drop the forest's broadcast. Call it only after its predictions have been computed."""
@@ -194,29 +191,13 @@ class Forest:
         return cls(nodes, encoding, noted["label"], ForestSettings(**noted["settings"]))
 
     @cached_property
-    def _portions(self) -> tuple[int, list[tuple[int, int]]]:
-        """The number of trees, and the first and last tree of each portion to broadcast."""
+    def _portions(self) -> tuple[int, list[int]]:
+        """The number of trees, and the first of each portion of up to ``broadcast_nodes``."""
         sizes = sorted(self.nodes.groupBy("tree").count().collect())
-        portions, room = [], 0
+        first_trees, room = [], 0
         for tree, size in sizes:
             if size > room:
-                portions.append((tree, tree))
+                first_trees.append(tree)
                 room = self.broadcast_nodes
-            portions[-1] = (portions[-1][0], tree)
             room -= size
-        return len(sizes), portions
-
-
-def _leaf_sum(shipped: Broadcast, inputs: Column) -> Column:
-    """The sum of the leaves that ``inputs`` reach in the broadcast trees; null for null inputs."""
-
-    @F.arrow_udf("double")
-    def leaf_sum(batch: pa.Array) -> pa.Array:
-        is_given = batch.is_valid().to_numpy(zero_copy_only=False)
-        trees, sums = Trees(*shipped.value), np.zeros(len(batch))
-        if is_given.any():
-            matrix = as_matrix(batch.drop_null())
-            sums[is_given] = sum(trees.value[trees.leaves(span, matrix)] for span in trees.spans())
-        return pa.array(sums, mask=~is_given)
-
-    return leaf_sum(inputs)
+        return len(sizes), first_trees

@@ -91,6 +91,18 @@ def test_a_forest_too_large_for_one_broadcast_predicts_the_same(rows, forest):
     assert_same_rows(portioned.predict(rows), forest.predict(rows))
 
 
+def test_a_large_forest_scores_blocks_of_rows_without_being_collected(
+    rows, forest, like_a_cluster, monkeypatch
+):
+    some = F.dayofmonth("date") % 3 == 0
+    expected = forest.predict(rows, only=some)
+    monkeypatch.setattr("accrue.operators.tree_scoring.BLOCK_ROWS", rows.count() // 10)
+    monkeypatch.delattr("accrue.operators.forest.broadcast_trees")
+    portioned = replace(forest, broadcast_nodes=1)
+    assert_same_rows(portioned.predict(rows, only=some), expected)
+    assert portioned.predict(rows.limit(0)).collect() == []
+
+
 def test_the_forest_is_as_accurate_as_the_one_in_mllib(rows):
     learning, testing = train_test_split(rows)
     training = TrainingSet.of(learning)
