@@ -70,18 +70,20 @@ def _extract_all(pages: pa.Array) -> pa.Array:
 
 
 class _ScoredTree:
-    """The elements that hold text, with their length, link density and score."""
+    """The elements that hold text, with their length, link density, long paragraphs and score."""
 
     def __init__(self, elements: list[Element], paragraphs: list[Paragraph]):
         self.length = subtree_totals(elements, [(p.element, len(p.text)) for p in paragraphs])
         self.elements = [element for element in elements if element in self.length]
         linked = subtree_totals(self.elements, [(p.element, p.linked) for p in paragraphs])
         self.density = {each: linked[each] / self.length[each] for each in self.elements}
+        prose = [(p.element, 1) for p in paragraphs if len(p.text) >= _PROSE_LENGTH]
+        self.prose = subtree_totals(self.elements, prose)
 
         own = _own_points(paragraphs)
-        self.points = subtree_totals(self.elements, list(own.items()))
-        # The most points that one container within an element has by itself.
-        self.peak = own.copy()
+        # The most points that one container within an element has by itself, and their sum.
+        self.peak = Counter({each: own[each] * (1 - self.density[each]) for each in own})
+        self.points = subtree_totals(self.elements, list(self.peak.items()))
         for element in reversed(self.elements[1:]):
             self.peak[element.parent] = max(self.peak[element.parent], self.peak[element])
 
@@ -130,8 +132,10 @@ class _ScoredTree:
             return True
         # The points of a thread or of a column of teasers are spread over many containers.
         is_one_text = 3 * self.peak[sibling] >= 2 * self.points[sibling]
-        bar = self.points[best] if is_twin and outer is best else self.scores[best]
-        return is_one_text and self.scores[sibling] >= bar * _SIBLING_SHARE
+        # A lone paragraph in a box of its own must also stand up to the emphasis on the best.
+        is_sequel = self.prose[sibling] > 1 or sibling.emphasis > 1 or is_twin and outer is best
+        merit = self.points if is_sequel else self.scores
+        return is_one_text and merit[sibling] >= merit[best] * _SIBLING_SHARE
 
     def _is_link_list(self, element: Element) -> bool:
         is_list = element.tag in ("div", "ol", "section", "table", "ul")

@@ -59,6 +59,10 @@ HEADED_LAYOUTS = {
     "meaningless names": f"""
         <div class='x1'>{REMARK}</div><div class='x2'>{HEADLINE}{PARAGRAPHS}</div>
         <div class='x3'>{REMARK}</div><div class='x4'>{CHATTER}</div>""",
+    "halves with different classes": f"""
+        <div class='first'>{HEADLINE}<p>{STORY[0]}<p>{STORY[1]}</div><div class='ad'>Buy</div>
+        <div class='rest'><div><p>{STORY[2]}<p>{STORY[3]}</div></div>""",
+    "teaser as an article": f"<article>{HEADLINE}{PARAGRAPHS}</article><article>Up, next</article>",
     "layout named after the sidebar": f"""
         <div class='content-sidebar-wrap'><div>{HEADLINE}{PARAGRAPHS}</div>
         <div class='sidebar'>{REMARK}</div></div><footer>End</footer>""",
