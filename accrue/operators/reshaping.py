@@ -53,3 +53,11 @@ def with_every(
     """Add a row for each case that is absent from the column ``name``, with 0 in its ``counts``."""
     every = rows.sparkSession.range(1).select(F.explode(F.lit(list(cases))).alias(name))
     return every.join(rows, name, "left").fillna(0, list(counts))
+
+
+def every_pair(streamed: DataFrame, held: DataFrame) -> DataFrame:
+    """A cross join of stored tables that neither shuffles nor broadcasts them.
+
+    Each task reads one partition of either, and keeps only that of ``held`` in memory.
+    """
+    return streamed.hint("shuffle_replicate_nl").crossJoin(held)

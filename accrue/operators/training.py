@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from accrue.functions.literals import array_literal
 from accrue.functions.statistics import total
 from accrue.operators.encoding import FEATURES, TOP_LEVEL, FeatureEncoding, as_number, is_text
 from accrue.operators.selection import REVENUE
-from accrue.operators.tree_tasks import BIN_BITS, as_matrix
+from accrue.operators.tree_tasks import BIN_BITS, as_matrix, pack_rows
 from accrue.runtime import snapshot, together
 from accrue.sources.schemas import PUBLISHER_DAY
 
@@ -24,6 +26,8 @@ TRAINING_FRACTION = 0.8
 MAX_BINS = 2**BIN_BITS
 CELLS_PER_DOUBLING = 64
 DOUBLE_BITS = 53
+# Tasks condense up to this many packed rows at a time.
+BLOCK_ROWS = 2**19
 
 
 def uniform_draw(keys: Sequence[str], seed: int) -> Column:
@@ -65,6 +69,7 @@ class TrainingSet:
     size: int
     mean_label: float | None
     label_unit: float
+    _storing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(
@@ -116,6 +121,27 @@ class TrainingSet:
         """All that trees learn from: ``row_key``, ``label`` and one byte for each feature."""
         return self.rows.select("row_key", "label", "bins.*")
 
+    @property
+    def block_count(self) -> int:
+        return max(1, math.ceil(self.size / BLOCK_ROWS))
+
+    @property
+    def blocks(self) -> DataFrame:
+        """The ``packed`` rows in blocks of equal size, which are stored once for all fits."""
+        with self._storing:
+            return self._stored_blocks
+
+    def packed(self, partitions: int | None = None) -> DataFrame:
+        """The ``binned`` rows, many to a row of binary ``keys``, ``bins`` and ``labels``."""
+        rows = self.binned.repartition(partitions) if partitions else self.binned
+        unit, block_rows = self.label_unit, BLOCK_ROWS
+        schema = "keys binary, bins binary, labels binary"
+        return rows.mapInArrow(lambda batches: pack_rows(batches, unit, block_rows), schema)
+
+    @cached_property
+    def _stored_blocks(self) -> DataFrame:
+        return snapshot(self.packed(self.block_count)).coalesce(self.block_count)
+
 
 def _bins(inputs: Column, cuts: Sequence[list[float]]) -> Column:
     """A struct of the bin of each input, to be read as unsigned bytes."""

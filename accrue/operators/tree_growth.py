@@ -3,9 +3,10 @@
 Splits minimise the penalised squared error of Chen and Guestrin (2016), which MLlib's forests do
 not offer. The work is divided as in PLANET (Panda, Herbach, Basu and Bayardo, 2009):
 
-1. While a node has more rows than a task should hold, the rows stay where they are. Each task sends
-   one packed histogram for the smaller of two siblings, and that of the other is what remains of
-   their parent's. This takes one pass per level for all trees together, and builds their *crowns*.
+1. While a node has more rows than a task should hold, or more than the histograms under it would
+   weigh, the rows stay in their stored blocks. Each block sends one packed histogram for the
+   smaller of two siblings, and that of the other is what remains of their parent's. This takes one
+   pass per level for many trees together, and builds their *crowns*.
 2. The rows of each smaller node are then shuffled to one task, which grows the *branch* under it.
    If that node is the root, one copy of the rows serves a whole group of trees.
 
@@ -16,7 +17,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accrue.functions.literals import array_literal
-from accrue.operators.reshaping import stacked
+from accrue.operators.reshaping import every_pair, stacked
 from accrue.operators.training import TrainingSet
 from accrue.operators.tree_tasks import (
     BIN_BITS,
@@ -33,7 +33,6 @@ from accrue.operators.tree_tasks import (
     GrowthRules,
     Trees,
     grow_branch,
-    histograms,
     in_bag,
     split_histogram,
 )
@@ -41,8 +40,8 @@ from accrue.runtime import TASK_ROWS, ship_with_tasks, snapshot
 
 # The most nodes in one broadcast, at 40 bytes each.
 BROADCAST_NODES = 2**22
-# Tasks condense this many rows at a time, which is all that a partition usually has.
-_BLOCK_ROWS = 2**21
+# One feature's share of a packed histogram takes about as many bytes as this many rows.
+_HISTOGRAM_ROWS = 40
 _TREES_PER_GROUP = 6
 
 # A crown's node is finished, open to a branch, or waiting for a histogram of either origin.
@@ -55,9 +54,8 @@ _HISTOGRAM = "tree long, node long, cells binary"
 _PARCEL = "tree long, node long, bins binary, labels binary"
 _CELL = np.dtype([("place", "<u4"), ("rows", "<f8"), ("total", "<f8")])
 
-# Turns one tree's rows of one block into output columns. It gets the nodes that the rows reach,
-# each row's node as a position among these, and the rows' bins and labels.
-Visit = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], list]
+# Turns the bins and labels of one node's rows in one block into output columns.
+Visit = Callable[[np.ndarray, np.ndarray], list[bytes]]
 
 
 def grow_trees(
@@ -91,11 +89,7 @@ def broadcast_trees(nodes: DataFrame) -> Broadcast:
 
 def _grow_whole_trees(training: TrainingSet, count: int, rules: GrowthRules) -> DataFrame:
     cores = training.rows.sparkSession.sparkContext.defaultParallelism
-    groups, unit = min(cores, math.ceil(count / _TREES_PER_GROUP)), training.label_unit
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, unit):
-            yield pa.record_batch([[part.tobytes()] for part in block], ["keys", "bins", "labels"])
+    groups = min(cores, math.ceil(count / _TREES_PER_GROUP))
 
     def grow(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = pa.Table.from_batches(batches)
@@ -105,7 +99,7 @@ def _grow_whole_trees(training: TrainingSet, count: int, rules: GrowthRules) ->
                 yield _batch(tree, grow_branch(tree, 1, bins[bag], labels[bag], rules), _NODE)
 
     return (
-        training.binned.mapInArrow(pack, "keys binary, bins binary, labels binary")
+        training.packed()
         .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         .repartitionById(groups, "group")
         .groupBy("group")
@@ -116,41 +110,53 @@ def _grow_whole_trees(training: TrainingSet, count: int, rules: GrowthRules) ->
 def _grow_in_two_phases(
     training: TrainingSet, count: int, rules: GrowthRules, task_rows: int
 ) -> Iterator[DataFrame]:
-    # At each level, only so many nodes of a tree have over ``task_rows`` rows. Each has a sibling.
-    crowded = training.size // task_rows
-    crown_nodes = 1 + sum(2 * min(2**depth, 2 * crowded) for depth in range(rules.max_depth))
+    limits = _branch_limits(training, rules, task_rows)
+    # At each level, only so many nodes of a tree are too large for a branch. Each has a sibling.
+    crowded = [min(2**depth, 2 * (training.size // rows)) for depth, rows in enumerate(limits)]
+    crown_nodes = 1 + 2 * sum(crowded)
     at_once = max(1, BROADCAST_NODES // crown_nodes)
     for first in range(0, count, at_once):
-        crowns = _grow_crowns(training, range(count)[first : first + at_once], rules, task_rows)
+        crowns = _grow_crowns(training, range(count)[first : first + at_once], rules, limits)
         yield crowns.where(F.col("state") == _FINISHED).drop("state", "cells")
         if not crowns.where(F.col("state") == _OPEN).isEmpty():
             yield _grow_branches(training, crowns, rules)
 
 
+def _histogram_weight(training: TrainingSet, levels: int) -> int:
+    """As how many rows the histograms weigh that split a node for so many levels."""
+    # Besides coming from every block, a histogram is stored and sent again as that of a parent.
+    return (training.block_count + 2) * len(training.features) * _HISTOGRAM_ROWS * 2 ** (levels - 1)
+
+
+def _branch_limits(training: TrainingSet, rules: GrowthRules, task_rows: int) -> list[int]:
+    """By depth, the most rows of a node that is grown as a branch."""
+    levels_left = range(rules.max_depth, 0, -1)
+    return [min(task_rows, _histogram_weight(training, levels)) for levels in levels_left]
+
+
 def _grow_crowns(
-    training: TrainingSet, trees: range, rules: GrowthRules, task_rows: int
+    training: TrainingSet, trees: range, rules: GrowthRules, limits: list[int]
 ) -> DataFrame:
-    """Split nodes from histograms until no open one has over ``task_rows`` rows."""
+    """Split nodes from histograms until no open one has more rows than its depth's limit."""
     features = len(training.features)
 
-    def count_cells(nodes, slots, bins, labels):
-        every_feature = np.tile(np.arange(features), (len(nodes), 1))
-        draw, bin_, rows, totals = histograms(slots, every_feature, bins, labels)
-        slot, feature = np.divmod(draw, features)
-        cells = np.rec.fromarrays([feature << BIN_BITS | bin_, rows, totals], _CELL)
-        bounds = np.searchsorted(slot, np.arange(len(nodes) + 1))
-        return [nodes, [cells[start:stop].tobytes() for start, stop in pairwise(bounds)]]
+    def count_cells(bins, labels):
+        sums = np.empty((2, features, 1 << BIN_BITS))
+        for feature in range(features):
+            column = bins[:, feature].astype(np.intp)
+            sums[:, feature] = [np.bincount(column, add, 1 << BIN_BITS) for add in (None, labels)]
+        return [_packed_cells(sums.reshape(2, -1))]
 
     def split(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, node = (part.as_py() for part in key)
         own, parents = sums = np.zeros((2, 2, features << BIN_BITS))
         for batch in batches:
             for is_parents, cells in zip(batch["is_parents"].to_pylist(), batch["cells"]):
-                cells = np.frombuffer(cells.as_buffer(), _CELL)
+                cells = _unpacked_cells(cells.as_buffer())
                 sums[int(is_parents)][:, cells["place"]] += cells["rows"], cells["total"]
-        family = _split_node(tree, node, own, rules, task_rows) if own.any() else []
+        family = _split_node(tree, node, own, rules, limits) if own.any() else []
         if node > 1:
-            family += _split_node(tree, node ^ 1, parents - own, rules, task_rows)
+            family += _split_node(tree, node ^ 1, parents - own, rules, limits)
         if family:
             yield _batch(tree, list(map(list, zip(*family))), _CROWN)
 
@@ -170,7 +176,7 @@ def _grow_crowns(
 
 
 def _split_node(
-    tree: int, node: int, histogram: np.ndarray, rules: GrowthRules, task_rows: int
+    tree: int, node: int, histogram: np.ndarray, rules: GrowthRules, limits: list[int]
 ) -> list[tuple]:
     """The finished node, and its children if its best split pays."""
     rows, total = histogram[:, : 1 << BIN_BITS].sum(axis=1)
@@ -182,10 +188,9 @@ def _split_node(
     smaller, larger = sorted(children, key=lambda child: child[1])
     finished = (node, feature, cut, gain, int(rows), total, _FINISHED, b"")
     is_last_level = node.bit_length() == rules.max_depth
-    if is_last_level or larger[1] <= task_rows:
+    if is_last_level or larger[1] <= limits[node.bit_length()]:
         return [finished, *(_leaf(*c, _FINISHED if is_last_level else _OPEN) for c in children)]
-    places = np.flatnonzero(histogram[0])
-    cells = np.rec.fromarrays([places, *histogram[:, places]], _CELL).tobytes()
+    cells = _packed_cells(histogram)
     return [finished, _leaf(*smaller, _COUNTED, cells), _leaf(*larger, _SUBTRACTED)]
 
 
@@ -196,10 +201,8 @@ def _leaf(node: int, rows: float, total: float, state: int, cells: bytes = b"")
 def _grow_branches(training: TrainingSet, crowns: DataFrame, rules: GrowthRules) -> DataFrame:
     """The nodes at and under the crowns' open leaves, each of which one task can hold."""
 
-    def pack(nodes, slots, bins, labels):
-        members = np.split(np.argsort(slots, kind="stable"), np.cumsum(np.bincount(slots))[:-1])
-        packed_bins = [bins.take(rows, axis=0).tobytes() for rows in members]
-        return [nodes, packed_bins, [labels[rows].tobytes() for rows in members]]
+    def pack(bins, labels):
+        return [bins.tobytes(), labels.tobytes()]
 
     def grow(key: tuple, parcels: pa.Table) -> pa.Table:
         tree, node = (part.as_py() for part in key)
@@ -221,43 +224,42 @@ def _visit_leaves(
     """One pass over the rows, which hands ``visit`` those that reach a leaf in that ``state``."""
     # As trees over bins whose leaves say whether they are wanted, crowns route like any forest.
     routes = {"threshold": F.col("bin"), "value": F.col("state") == state}
-    shipped, unit = broadcast_trees(crowns.withColumns(routes)), training.label_unit
+    shipped, spark = broadcast_trees(crowns.withColumns(routes)), crowns.sparkSession
+    # Few large blocks condense best, so spare cores share a block's trees instead of its rows.
+    groups = max(1, spark.sparkContext.defaultParallelism // training.block_count)
 
-    def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visit_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = Trees(*shipped.value)
-        for keys, bins, labels in _blocks(batches, unit):
-            for span in trees.spans():
-                tree = int(trees.tree[span.start])
-                bag = in_bag(keys, tree, rules)
-                leaves = trees.leaves(span, bins.take(bag, axis=0))
-                wanted = trees.value[leaves]
-                if wanted.any():
-                    bag, leaves = bag[wanted], leaves[wanted] - span.start
-                    is_reached = np.bincount(leaves) > 0
-                    nodes = trees.node[span][np.flatnonzero(is_reached)].astype(np.int64)
-                    slots = (np.cumsum(is_reached) - 1)[leaves]
-                    found = visit(nodes, slots, bins.take(bag, axis=0), labels[bag])
-                    yield _batch(tree, found, schema)
-
-    return training.binned.mapInArrow(visit_partition, schema)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], unit: float) -> Iterator[list[np.ndarray]]:
-    """The keys, bins and labels of many rows at once, since they condense into fewer results."""
-    held = []
-    for batch in filter(len, batches):
-        bins = np.column_stack([column.to_numpy() for column in batch.columns[2:]])
-        labels = np.round(batch["label"].to_numpy() / unit) * unit
-        held.append((batch["row_key"].to_numpy(), bins.view(np.uint8), labels))
-        if sum(len(keys) for keys, _, _ in held) >= _BLOCK_ROWS:
-            yield list(map(np.concatenate, zip(*held)))
-            held = []
-    if held:
-        yield list(map(np.concatenate, zip(*held)))
-
-
-def _unpacked(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(parts.to_pylist()), kind)
+        for block in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            keys, (bins, labels) = _unpacked(block["keys"], np.int64), _unpacked_rows(block)
+            columns = np.ascontiguousarray(bins.T)
+            for span in trees.spans()[block["group"][0].as_py() :: groups]:
+                tree, found = int(trees.tree[span.start]), []
+                for node, rows in trees.members(span, columns):
+                    if len(bag := rows[in_bag(keys[rows], tree, rules)]):
+                        found.append((node, *visit(bins.take(bag, axis=0), labels[bag])))
+                if found:
+                    yield _batch(tree, list(map(list, zip(*found))), schema)
+
+    shares = spark.range(0, groups, 1, groups).toDF("group")
+    return every_pair(training.blocks, shares).mapInArrow(visit_blocks, schema)
+
+
+def _packed_cells(histogram: np.ndarray) -> bytes:
+    """The cells that have rows. Their like bytes lie together, where they compress well."""
+    places = np.flatnonzero(histogram[0])
+    cells = np.empty(len(places), _CELL)
+    cells["place"], (cells["rows"], cells["total"]) = places, histogram[:, places]
+    return cells.view(np.uint8).reshape(-1, _CELL.itemsize).T.tobytes()
+
+
+def _unpacked_cells(packed: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(_CELL.itemsize, -1).T.flatten().view(_CELL)
+
+
+def _unpacked(parts: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    arrays = [np.frombuffer(part.as_buffer(), kind) for part in parts]
+    return arrays[0] if len(arrays) == 1 else np.concatenate(arrays)
 
 
 def _unpacked_rows(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ Nodes are numbered as in a heap: the root is 1 and node n has the children 2n an
 random choice is a hash of the seed and of what is being chosen, so a retried task repeats it.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -65,6 +66,47 @@ class Trees(NamedTuple):
             at = self.left[at] + (flat[row_start + self.feature[at]] > self.threshold[at])
         return at
 
+    def members(self, span: slice, columns: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf of one tree over bins whose value is true, and the rows that reach it.
+
+        ``columns`` holds the bins feature by feature. Rows are followed only towards such leaves.
+        """
+        leaves = self.node[span][self.value[span]].tolist()
+        on_the_way = {leaf >> up for leaf in leaves for up in range(leaf.bit_length())}
+        pending = [(span.start, np.arange(columns.shape[1]))] if leaves else []
+        while pending:
+            at, rows = pending.pop()
+            node, left = int(self.node[at]), self.left[at]
+            if left == at:
+                yield node, rows
+                continue
+            goes_right = columns[self.feature[at]].take(rows) > int(self.threshold[at])
+            for side, goes in enumerate((~goes_right, goes_right)):
+                if 2 * node + side in on_the_way:
+                    pending.append((left + side, rows.compress(goes)))
+
+
+def pack_rows(
+    batches: Iterator[pa.RecordBatch], unit: float, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """One row of packed ``keys``, ``bins`` and ``labels`` for about every ``block_rows`` rows."""
+
+    def packed() -> pa.RecordBatch:
+        columns = [[b"".join(parts)] for parts in zip(*held)]
+        return pa.record_batch(columns, ["keys", "bins", "labels"])
+
+    held, count = [], 0
+    for batch in filter(len, batches):
+        bins = np.column_stack([column.to_numpy() for column in batch.columns[2:]])
+        labels = np.round(batch["label"].to_numpy() / unit) * unit
+        held.append((batch["row_key"].to_numpy().tobytes(), bins.tobytes(), labels.tobytes()))
+        count += len(batch)
+        if count >= block_rows:
+            yield packed()
+            held, count = [], 0
+    if held:
+        yield packed()
+
 
 def as_matrix(arrays: pa.Array) -> np.ndarray:
     """Arrays of equal length as the rows of a matrix."""

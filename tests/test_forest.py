@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from accrue.operators import tree_growth
 from accrue.operators.alternatives import fit_and_predict
 from accrue.operators.encoding import FEATURES
 from accrue.operators.evaluation import evaluate
@@ -86,6 +87,23 @@ def test_crowns_too_large_for_one_broadcast_are_grown_in_turns(training, forest,
     assert sorted(in_turns.nodes.collect()) == sorted(forest.nodes.collect())
 
 
+def test_rows_stay_in_place_where_histograms_are_smaller(spark, monkeypatch):
+    rows = spark.range(40_000).selectExpr("id", "id % 200 AS x", "id DIV 200 AS y", "x * y AS area")
+    training = TrainingSet.of(snapshot(rows), "area", ["x", "y"], ["id"])
+    expected, shipped = Forest.fit(training, SMALL), []
+    grow_branches = tree_growth._grow_branches
+
+    def watched(training, crowns, rules):
+        shipped.extend(node.rows for node in crowns.collect() if node.state == tree_growth._OPEN)
+        return grow_branches(training, crowns, rules)
+
+    monkeypatch.setattr(tree_growth, "_grow_branches", watched)
+    monkeypatch.setattr("accrue.operators.training.BLOCK_ROWS", 15_000, raising=False)
+    divided = Forest.fit(training, SMALL, task_rows=20_000)
+    assert sorted(divided.nodes.collect()) == sorted(expected.nodes.collect())
+    assert sum(shipped) < training.size
+
+
 def test_a_forest_too_large_for_one_broadcast_predicts_the_same(rows, forest):
     portioned = replace(forest, broadcast_nodes=forest.nodes.count() // 2)
     assert_same_rows(portioned.predict(rows), forest.predict(rows))
