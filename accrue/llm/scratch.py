@@ -1,62 +1,5 @@
 """Intermediate tables of operators that work in several steps."""
 
-from __future__ import annotations
+from accrue.runtime import Scratch
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import count
-
-from pyspark.sql import DataFrame, SparkSession
-
-from accrue.runtime import scratch_folder, snapshot
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-class Scratch:
-    """A new folder of its own within the shared one, removed at the end of the ``with`` block.
-
-    Stored tables outlive any executor and cut the lineage, so the shuffle files that led to them
-    are released at once, and a job needs disk only for its largest step.
-
-    An aggregate that is joined back to its own rows is stored as well. Otherwise the join would
-    reuse the aggregate's partitioning, and Spark could not split a frequent key.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = scratch_folder(spark)
-        self._numbers = count()
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self.clear()
-
-    def clear(self) -> None:
-        """Remove the tables that were stored so far."""
-        context = self._spark.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, for use within the block."""
-        path = f"{self._folder}/{next(self._numbers)}"
-        with self._releasing_shuffles():
-            rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, for use after the block."""
-        with self._releasing_shuffles():
-            return snapshot(rows)
-
-    @contextmanager
-    def _releasing_shuffles(self) -> Iterator[None]:
-        before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            yield
-        finally:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, before)
+__all__ = ["Scratch"]

@@ -14,7 +14,7 @@ from accrue.operators.selection import REVENUE, feature_rows
 from accrue.operators.training import MAX_BINS, TrainingSet, train_test_split
 from accrue.operators.tree_tasks import GrowthRules, in_bag
 from accrue.periods import ALL_DAYS, DEFAULT_CALENDAR
-from accrue.runtime import snapshot
+from accrue.runtime import Scratch, snapshot
 from accrue.sources.tables import read_metrics
 from accrue.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, table
@@ -104,6 +104,19 @@ def test_rows_stay_in_place_where_histograms_are_smaller(spark, monkeypatch):
     assert sum(shipped) < training.size
 
 
+def test_a_forest_grown_in_turns_is_stored_and_scores_the_same(
+    spark, training, forest, monkeypatch
+):
+    monkeypatch.setattr(tree_growth, "TURN_ROWS", 4 * training.size)
+    warehouse, inputs = Warehouse(spark), F.col("inputs")
+    Forest.plan(training, SMALL).save(warehouse, "forest")
+    assert sorted(warehouse.read("forest").collect()) == sorted(forest.nodes.collect())
+    expected = forest.predict_from(training.rows, inputs).select("row_key", PREDICTION)
+    with Scratch(spark) as scratch:
+        scored = Forest.fit_and_predict(training, SMALL, training.rows, inputs, scratch)
+        assert_same_rows(scored.select(*expected.columns), expected)
+
+
 def test_a_forest_too_large_for_one_broadcast_predicts_the_same(rows, forest):
     portioned = replace(forest, broadcast_nodes=forest.nodes.count() // 2)
     assert_same_rows(portioned.predict(rows), forest.predict(rows))

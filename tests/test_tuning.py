@@ -1,6 +1,7 @@
 import threading
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from accrue.operators.forest import PREDICTION, Forest
@@ -20,6 +21,7 @@ from tests.odd_data import odd_tables
 from tests.support import assert_same_rows, frame, table, write_sources
 
 SHORT_SEARCH = Search(num_trials=5)
+TINY_SEARCH = Search({"max_tree_depth": (2, 3), "num_parallel_tree": (2,)})
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +86,16 @@ def test_test_rows_play_no_part_in_the_search(spark, refitted, tmp_path):
     assert_same_rows(again, warehouse.read(TRIALS))
 
 
+@pytest.mark.parametrize("job", [forest_tuning_leaderboard])
+def test_a_search_leaves_no_trees_in_scratch_space(spark, odd_dir, tmp_path, monkeypatch, job):
+    scratch, output_dir = tmp_path / "scratch", str(tmp_path / "output")
+    monkeypatch.setattr("accrue.runtime.shared_folder", lambda _: str(scratch))
+    assert job(spark, odd_dir, output_dir=output_dir, search=TINY_SEARCH).count() == 2
+    left = [pq.read_schema(file).names for file in scratch.rglob("*.parquet")]
+    assert left and not any("node" in columns for columns in left)
+    assert Forest.load(Warehouse(spark, output_dir), BEST_TRIAL).nodes.count() > 2
+
+
 def test_no_more_work_overlaps_than_is_allowed(spark):
     slots = threading.Semaphore(3)
 
