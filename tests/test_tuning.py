@@ -86,7 +86,7 @@ def test_test_rows_play_no_part_in_the_search(spark, refitted, tmp_path):
     assert_same_rows(again, warehouse.read(TRIALS))
 
 
-@pytest.mark.parametrize("job", [forest_tuning_leaderboard])
+@pytest.mark.parametrize("job", [forest_tuning_leaderboard, best_trial_refit])
 def test_a_search_leaves_no_trees_in_scratch_space(spark, odd_dir, tmp_path, monkeypatch, job):
     scratch, output_dir = tmp_path / "scratch", str(tmp_path / "output")
     monkeypatch.setattr("accrue.runtime.shared_folder", lambda _: str(scratch))
