@@ -69,6 +69,21 @@ def cluster_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the tasks of ``action`` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        # Totals are brought up to date when a stage ends.
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def run_jobs(spark: SparkSession, source_dir: str, jobs: dict[str, Callable]) -> dict[str, Future]:
     """Run jobs side by side, since each leaves most cores idle. Futures hold the rows or errors."""
 

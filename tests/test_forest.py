@@ -17,7 +17,7 @@ from accrue.periods import ALL_DAYS, DEFAULT_CALENDAR
 from accrue.runtime import Scratch, snapshot
 from accrue.sources.tables import read_metrics
 from accrue.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, shuffled_bytes, table
 
 SMALL = ForestSettings(num_parallel_tree=6, max_tree_depth=5, l1_reg=0.5, l2_reg=0.1)
 ONE_TREE = ForestSettings(num_parallel_tree=1, max_tree_depth=4, subsample=1, feature_share=1)
@@ -134,6 +134,17 @@ def test_a_large_forest_scores_blocks_of_rows_without_being_collected(
     assert portioned.predict(rows.limit(0)).collect() == []
 
 
+def test_rows_are_not_shuffled_again_for_each_portion_of_a_forest(spark, forest):
+    inputs = F.array(*[F.rand(seed) * 30_000 for seed in range(len(FEATURES))])
+    rows = snapshot(spark.range(600_000).select(inputs.alias("inputs")))
+
+    def score():
+        scored = replace(forest, broadcast_nodes=1).predict_from(rows, F.col("inputs"))
+        assert scored.dropna().count() == 600_000
+
+    assert 0 < shuffled_bytes(spark, score) < 3 * 600_000 * 8 * len(FEATURES)
+
+
 def test_the_forest_is_as_accurate_as_the_one_in_mllib(rows):
     learning, testing = train_test_split(rows)
     training = TrainingSet.of(learning)
