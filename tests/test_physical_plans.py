@@ -5,11 +5,12 @@ import re
 import pytest
 
 from accrue.catalog import jobs
-from accrue.operators.report import build_report
+from accrue.operators.report import build_report, settled_days
 from accrue.periods import DEFAULT_CALENDAR
 from accrue.plans.forests.finalists import load_production_models, store_production_models
-from accrue.sources.tables import ReportSources
+from accrue.sources.tables import ReportSources, read_metrics
 from accrue.sources.warehouse import Warehouse
+from tests.support import day, metric, write_sources
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -74,3 +75,13 @@ def test_only_exchange_rates_are_broadcast_regardless_of_size(plan_of):
     plan = plan_of("direct_formula_report")
     (broadcast,) = re.findall(r"^\(\d+\) BroadcastExchange\n(.*)", plan, re.MULTILINE)
     assert "cad#" in broadcast
+
+
+def test_history_loses_its_copies_without_a_hash_table_of_all_days(spark, tmp_path, capsys):
+    days = [("a", -6), ("a", -5), ("b", -5)]
+    source_dir = write_sources(tmp_path, daily_metrics=[metric(*one) for one in 3 * days])
+    history = settled_days(read_metrics(spark, source_dir), DEFAULT_CALENDAR)
+    history.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and not re.search(r"\bHashAggregate", plan)
+    assert sorted(row[:2] for row in history.collect()) == [(name, day(at)) for name, at in days]
