@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from accrue.functions.literals import wall_clock
 from accrue.operators.versions import extract_versions, merge_versions, update_versions
-from accrue.runtime import TASK_ROWS, together
+from accrue.runtime import TASK_ROWS, Store, keep, together
 from accrue.sources.origins import fingerprint
 from accrue.sources.warehouse import Warehouse
 
@@ -45,14 +45,18 @@ class UpsertTable:
             self.warehouse.replace_parts(self.name, folded, due)
         return days
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """One row per key. Days that consist of one part are read without a shuffle."""
+    def read(self, days: Iterable[date] | None = None, store: Store | None = None) -> DataFrame:
+        """One row per key. Days that consist of one part are read without a shuffle.
+
+        The other days are merged at every use of the rows, or just once if given a ``store``.
+        """
         by_day = self.warehouse.parts(self.name, days).values()
         whole = self.warehouse.read_parts(self.name, [one for one, *more in by_day if not more])
         split = [folder for parts in by_day if len(parts) > 1 for folder in parts]
         if not split:
             return whole
-        return whole.unionByName(self.merge(self.warehouse.read_parts(self.name, split)))
+        merged = self.merge(self.warehouse.read_parts(self.name, split))
+        return whole.unionByName(store(merged) if store else merged)
 
     def _worth_folding(self, parts: list[str]) -> list[str]:
         """The newest parts, back to one that is larger than all of them together.
@@ -103,7 +107,7 @@ def source_as_of(
     """Store and return a source with the updates that had been received by that morning."""
     table = stored_source(warehouse, name, extract, keys, morning)
     table.add(update_versions(updates.where(F.col("received_at") < wall_clock(morning)), keys))
-    return table.read()
+    return table.read(store=keep)
 
 
 def _distinct_by_day(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:

@@ -145,15 +145,15 @@ def refresh_report(
         # These tables stop at the run date, so they are not those that take in the whole feed.
         return source_as_of(warehouse, f"as_of/{name}", extract, updates, keys, calendar.run_date)
 
-    old = warehouse.read(REPORT).withColumnRenamed("is_estimated", "was_estimated")
+    old = warehouse.read(REPORT)
     metrics, share = together(
         warehouse.spark,
         lambda: updated(DAILY_METRICS.name, sources.metrics, metric_updates, PUBLISHER_DAY),
         lambda: updated(REVENUE_SHARE.name, sources.share, share_updates, PAGE_DAY),
     )
     store_production_models(metrics, calendar, warehouse)
-    new = publish_report(replace(sources, metrics=metrics, share=share), calendar, warehouse)
-    return new.join(old.select(*PUBLISHER_DAY, "was_estimated"), PUBLISHER_DAY, "left")
+    current = replace(sources, metrics=metrics, share=share)
+    return publish_report(current, calendar, warehouse, previous=old)
 
 
 def revenue_report_refresh(

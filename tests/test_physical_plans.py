@@ -85,3 +85,13 @@ def test_history_loses_its_copies_without_a_hash_table_of_all_days(spark, tmp_pa
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and not re.search(r"\bHashAggregate", plan)
     assert sorted(row[:2] for row in history.collect()) == [(name, day(at)) for name, at in days]
+
+
+def test_the_report_shuffles_its_history_only_once(spark, odd_dir, capsys):
+    sources, warehouse = ReportSources.read(spark, odd_dir), Warehouse(spark)
+    store_production_models(sources.metrics, DEFAULT_CALENDAR, warehouse)
+    models = load_production_models(warehouse)
+    previous = sources.metrics.selectExpr("*", "revenue_cad IS NULL AS is_estimated")
+    build_report(sources, *models, DEFAULT_CALENDAR, previous=previous).explain()
+    after_history, _ = capsys.readouterr().out.split("Union", 1)
+    assert "SortMergeJoin" in after_history and "Exchange" not in after_history
