@@ -16,6 +16,8 @@ LEAF = -1
 BIN_BITS = 8
 # Gains below this share of a node's score are float noise.
 GAIN_NOISE = 1e-12
+# Several nodes are split together only up to this many rows, since each row may add cells.
+_SLAB_ROWS = 2**15
 
 
 class GrowthRules(NamedTuple):
@@ -162,8 +164,9 @@ def grow_branch(
     tree: int, root: int, bins: np.ndarray, labels: np.ndarray, rules: GrowthRules
 ) -> list[np.ndarray]:
     """Grow all that lies under ``root``: columns of node, feature, bin, gain, rows and total."""
-    nodes, slots, levels = np.array([root]), np.zeros(len(labels), np.int64), []
-    while len(nodes):
+    pending, levels = [(np.array([root]), np.zeros(len(labels), np.int64), bins, labels)], []
+    while pending:
+        nodes, slots, bins, labels = pending.pop()
         rows, totals = np.bincount(slots), np.bincount(slots, labels)
         feature, cut, gain = np.full(len(nodes), LEAF), np.zeros_like(nodes), np.zeros(len(nodes))
         if int(nodes[0]).bit_length() <= rules.max_depth:
@@ -179,6 +182,12 @@ def grow_branch(
         goes_right = bins[np.arange(len(slots)), feature[slots]] > cut[slots]
         slots = (2 * np.cumsum(is_split) - 2)[slots] + goes_right
         nodes = (2 * nodes[is_split, None] + [0, 1]).ravel()
+        if len(slots) > _SLAB_ROWS:
+            for slot in range(len(nodes)):
+                own = np.flatnonzero(slots == slot)
+                pending.append((nodes[[slot]], 0 * own, bins.take(own, axis=0), labels[own]))
+        elif len(nodes):
+            pending.append((nodes, slots, bins, labels))
     return [np.concatenate(column) for column in zip(*levels)]
 
 

@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -12,7 +13,7 @@ from accrue.operators.evaluation import evaluate
 from accrue.operators.forest import PREDICTION, Forest, ForestSettings
 from accrue.operators.selection import REVENUE, feature_rows
 from accrue.operators.training import MAX_BINS, TrainingSet, train_test_split
-from accrue.operators.tree_tasks import GrowthRules, in_bag
+from accrue.operators.tree_tasks import GrowthRules, grow_branch, in_bag
 from accrue.periods import ALL_DAYS, DEFAULT_CALENDAR
 from accrue.runtime import Scratch, snapshot
 from accrue.sources.tables import read_metrics
@@ -173,6 +174,22 @@ def test_each_tree_gets_its_own_share_of_the_rows():
     assert len(first & second) == pytest.approx(4900, abs=150)
 
 
+def test_a_deep_branch_needs_little_more_memory_than_a_shallow_one():
+    bins = np.random.default_rng(1).integers(0, 256, (250_000, 7), np.uint8)
+    labels = bins.sum(axis=1, dtype=float)
+
+    def peak(depth):
+        rules = GrowthRules(1, depth, subsample=1, features_per_node=5, l1=0, l2=0, min_gain=0)
+        tracemalloc.start()
+        try:
+            grow_branch(0, 1, bins, labels, rules)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(15) < 1.5 * peak(2)
+
+
 def test_strangers_and_null_features_get_a_prediction(rows, forest):
     blanks = {name: F.lit(None).cast("double") for name in FEATURES[2:]}
     strangers = rows.withColumns({"publisher_name": F.lit("stranger"), **blanks})
