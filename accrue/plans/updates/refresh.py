@@ -20,7 +20,7 @@ from accrue.operators.versions import (
     unkeyed,
     update_versions,
 )
-from accrue.periods import DEFAULT_CALENDAR, RunCalendar
+from accrue.periods import ALL_DAYS, DEFAULT_CALENDAR, RunCalendar
 from accrue.plans.forests.finalists import store_production_models
 from accrue.plans.reports.revenue import REPORT, publish_report
 from accrue.runtime import concurrently, together
@@ -153,7 +153,7 @@ def refresh_report(
     )
     store_production_models(metrics, calendar, warehouse)
     current = replace(sources, metrics=metrics, share=share)
-    return publish_report(current, calendar, warehouse, previous=old)
+    return publish_report(current, calendar, warehouse, ALL_DAYS, old)
 
 
 def revenue_report_refresh(
