@@ -118,6 +118,45 @@ def test_a_forest_grown_in_turns_is_stored_and_scores_the_same(
         assert_same_rows(scored.select(*expected.columns), expected)
 
 
+def random_sales(spark, count: int) -> TrainingSet:
+    """Sales that follow the visits, beside features that have no bearing on them."""
+    features = ["visits", "price", "rain", "wind", "heat", "stock"]
+    rows = spark.range(0, count, 1, 4).select(
+        "id", *[F.rand(10 * seed).alias(name) for seed, name in enumerate(features)]
+    )
+    sales = rows.withColumn("sales", F.expr("1000 * visits * (1 + price / 10)"))
+    return TrainingSet.of(snapshot(sales), "sales", features, ["id"])
+
+
+def test_the_branches_of_many_trees_share_their_shuffled_rows(spark, monkeypatch):
+    monkeypatch.setattr("accrue.operators.training.BLOCK_ROWS", 25_000)
+    monkeypatch.setattr(tree_growth, "BUNDLE_ROWS", 400_000, raising=False)
+    training, settings = random_sales(spark, 60_000), ForestSettings(num_parallel_tree=30)
+    assert training.blocks.count() == 3
+    fits = []
+    moved = shuffled_bytes(spark, lambda: fits.append(Forest.fit(training, settings, 20_000)))
+    assert sorted(fits[0].nodes.collect()) == sorted(Forest.fit(training, settings).nodes.collect())
+    assert 0 < moved < 4 * training.size * settings.num_parallel_tree
+
+
+def test_scratch_space_does_not_grow_with_the_turns_of_a_trial(
+    spark, training, tmp_path, monkeypatch
+):
+    rows, held = training.rows, []
+
+    def watched(*arguments, **options):
+        for nodes in tree_growth.grow_trees(*arguments, **options):
+            yield nodes
+            held.append(len(list(tmp_path.rglob("_SUCCESS"))))
+
+    monkeypatch.setattr("accrue.operators.forest.grow_trees", watched)
+    monkeypatch.setattr("accrue.runtime.shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(tree_growth, "TURN_ROWS", 2 * training.size)
+    with Scratch(spark) as scratch:
+        Forest.fit_and_predict(training, SMALL, rows, F.col("inputs"), scratch)
+    assert len(held) == 3 and 0 < held[0] == held[-1]
+
+
 def test_a_forest_too_large_for_one_broadcast_predicts_the_same(rows, forest):
     portioned = replace(forest, broadcast_nodes=forest.nodes.count() // 2)
     assert_same_rows(portioned.predict(rows), forest.predict(rows))
