@@ -88,7 +88,7 @@ class Forest:
     ) -> Forest:
         """Grow the trees, now, into shared scratch space or wherever ``store`` puts them."""
         rules, count = _growth_rules(training, settings), settings.num_parallel_tree
-        with Scratch(training.rows.sparkSession) as crowns:
+        with Scratch(training.spark) as crowns:
             nodes = store(*grow_trees(training, count, rules, task_rows, crowns.store))
         return cls(nodes, training.encoding, training.label, settings)
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accrue.functions.literals import array_literal
@@ -18,7 +17,7 @@ from accrue.functions.statistics import total
 from accrue.operators.encoding import FEATURES, TOP_LEVEL, FeatureEncoding, as_number, is_text
 from accrue.operators.selection import REVENUE
 from accrue.operators.tree_tasks import BIN_BITS, as_matrix, pack_rows
-from accrue.runtime import snapshot, together
+from accrue.runtime import keep, together
 from accrue.sources.schemas import PUBLISHER_DAY
 
 DEFAULT_SEED = 42
@@ -60,15 +59,19 @@ class TrainingSet:
 
     ``cuts`` holds each feature's ascending bin boundaries. Labels rounded to multiples of
     ``label_unit`` add up exactly, so their sums do not depend on the order of the rows.
+
+    Each form of the ``encoded`` rows is stored when it is first asked for, once for all fits.
+    Forests ask only for packed ones, which leave out the ``inputs``.
     """
 
-    rows: DataFrame
+    encoded: DataFrame
     encoding: FeatureEncoding
     label: str
     cuts: tuple[list[float], ...]
     size: int
     mean_label: float | None
     label_unit: float
+    _stored: dict = field(default_factory=dict, init=False, repr=False, compare=False)
     _storing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
@@ -103,7 +106,7 @@ class TrainingSet:
         )
         _, exponent = math.frexp(magnitude * len(features))
         return cls(
-            rows=snapshot(encoded.withColumn("bins", _bins(F.col("inputs"), cuts))),
+            encoded=encoded.withColumn("bins", _bins(F.col("inputs"), cuts)),
             encoding=encoding,
             label=label,
             cuts=cuts,
@@ -116,10 +119,19 @@ class TrainingSet:
     def features(self) -> tuple[str, ...]:
         return self.encoding.features
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.encoded.sparkSession
+
+    @property
+    def rows(self) -> DataFrame:
+        """The encoded rows with all their columns."""
+        return self._stored_once("rows", lambda: self.encoded)
+
     @property
     def binned(self) -> DataFrame:
         """All that trees learn from: ``row_key``, ``label`` and one byte for each feature."""
-        return self.rows.select("row_key", "label", "bins.*")
+        return self.encoded.select("row_key", "label", "bins.*")
 
     @property
     def block_count(self) -> int:
@@ -127,9 +139,14 @@ class TrainingSet:
 
     @property
     def blocks(self) -> DataFrame:
-        """The ``packed`` rows in blocks of equal size, which are stored once for all fits."""
-        with self._storing:
-            return self._stored_blocks
+        """The ``packed`` rows in blocks of equal size."""
+        count = self.block_count
+        return self._stored_once("blocks", lambda: self.packed(count)).coalesce(count)
+
+    @property
+    def parcels(self) -> DataFrame:
+        """The rows ``packed`` where they lie, which takes no shuffle."""
+        return self._stored_once("parcels", self.packed)
 
     def packed(self, partitions: int | None = None) -> DataFrame:
         """The ``binned`` rows, many to a row of binary ``keys``, ``bins`` and ``labels``."""
@@ -138,9 +155,11 @@ class TrainingSet:
         schema = "keys binary, bins binary, labels binary"
         return rows.mapInArrow(lambda batches: pack_rows(batches, unit, block_rows), schema)
 
-    @cached_property
-    def _stored_blocks(self) -> DataFrame:
-        return snapshot(self.packed(self.block_count)).coalesce(self.block_count)
+    def _stored_once(self, form: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        with self._storing:
+            if form not in self._stored:
+                self._stored[form] = keep(rows())
+            return self._stored[form]
 
 
 def _bins(inputs: Column, cuts: Sequence[list[float]]) -> Column:

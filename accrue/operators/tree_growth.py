@@ -60,7 +60,8 @@ _NODE = "tree long, node long, feature long, bin long, gain double, rows long, t
 _CROWN = f"{_NODE}, state long, cells binary"
 _HISTOGRAM = "tree long, node long, cells binary"
 _PARCEL = "bundle int, keys binary, bins binary, labels binary"
-_CELL = np.dtype([("place", "<u4"), ("rows", "<f8"), ("total", "<f8")])
+# ``step`` is how far a cell lies from the one before.
+_CELL = np.dtype([("step", "<u4"), ("rows", "<f8"), ("total", "<f8")])
 
 
 def grow_trees(
@@ -112,7 +113,7 @@ def _with_values(nodes: DataFrame, training: TrainingSet, rules: GrowthRules) ->
 
 
 def _grow_whole_trees(training: TrainingSet, trees: range, rules: GrowthRules) -> DataFrame:
-    cores = training.rows.sparkSession.sparkContext.defaultParallelism
+    cores = training.spark.sparkContext.defaultParallelism
     groups = min(cores, math.ceil(len(trees) / _TREES_PER_GROUP))
 
     def grow(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,8 +123,7 @@ def _grow_whole_trees(training: TrainingSet, trees: range, rules: GrowthRules) -
                 yield _batch(tree, grow_branch(tree, 1, bins[bag], labels[bag], rules), _NODE)
 
     return (
-        training.packed()
-        .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        training.parcels.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         .repartitionById(groups, "group")
         .groupBy("group")
         .applyInArrow(grow, _NODE)
@@ -133,7 +133,7 @@ def _grow_whole_trees(training: TrainingSet, trees: range, rules: GrowthRules) -
 def _grow_in_two_phases(
     training: TrainingSet, trees: range, rules: GrowthRules, limits: list[int], store: Store
 ) -> DataFrame:
-    with Scratch(training.rows.sparkSession) as levels:
+    with Scratch(training.spark) as levels:
         crowns = store(_grow_crowns(training, trees, rules, limits, levels).drop("cells"))
     finished = crowns.where(F.col("state") == _FINISHED).drop("state")
     if crowns.where(F.col("state") == _OPEN).isEmpty():
@@ -157,22 +157,22 @@ def _grow_crowns(
     training: TrainingSet, trees: range, rules: GrowthRules, limits: list[int], scratch: Scratch
 ) -> DataFrame:
     """Split nodes from histograms until no open one has more rows than its depth's limit."""
-    features = len(training.features)
+    features, unit = len(training.features), training.label_unit
 
     def split(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, node = (part.as_py() for part in key)
         own, parents = sums = np.zeros((2, 2, features << BIN_BITS))
         for batch in batches:
             for is_parents, cells in zip(batch["is_parents"].to_pylist(), batch["cells"]):
-                cells = _unpacked_cells(cells.as_buffer())
-                sums[int(is_parents)][:, cells["place"]] += cells["rows"], cells["total"]
-        family = _split_node(tree, node, own, rules, limits) if own.any() else []
+                places, added = _unpacked_cells(cells.as_buffer(), unit)
+                sums[int(is_parents)][:, places] += added
+        family = _split_node(tree, node, own, rules, limits, unit) if own.any() else []
         if node > 1:
-            family += _split_node(tree, node ^ 1, parents - own, rules, limits)
+            family += _split_node(tree, node ^ 1, parents - own, rules, limits, unit)
         if family:
             yield _batch(tree, list(map(list, zip(*family))), _CROWN)
 
-    spark, state = training.rows.sparkSession, F.col("state")
+    spark, state = training.spark, F.col("state")
     roots = [(tree, *_leaf(1, training.size, 0, _COUNTED)) for tree in trees]
     crowns = spark.createDataFrame(roots, _CROWN)
     while not (counted := crowns.where(state == _COUNTED)).isEmpty():
@@ -190,7 +190,7 @@ def _grow_crowns(
 
 
 def _split_node(
-    tree: int, node: int, histogram: np.ndarray, rules: GrowthRules, limits: list[int]
+    tree: int, node: int, histogram: np.ndarray, rules: GrowthRules, limits: list[int], unit: float
 ) -> list[tuple]:
     """The finished node, and its children if its best split pays."""
     rows, total = histogram[:, : 1 << BIN_BITS].sum(axis=1)
@@ -204,7 +204,7 @@ def _split_node(
     is_last_level = node.bit_length() == rules.max_depth
     if is_last_level or larger[1] <= limits[node.bit_length()]:
         return [finished, *(_leaf(*c, _FINISHED if is_last_level else _OPEN) for c in children)]
-    cells = _packed_cells(histogram)
+    cells = _packed_cells(histogram, unit)
     return [finished, _leaf(*smaller, _COUNTED, cells), _leaf(*larger, _SUBTRACTED)]
 
 
@@ -258,7 +258,7 @@ def _routes(crowns: DataFrame, mark: Column) -> Broadcast:
 
 def _count_cells(training: TrainingSet, routes: Broadcast, rules: GrowthRules) -> DataFrame:
     """One pass over the rows, for each block's histogram of every leaf whose mark is true."""
-    spark = training.rows.sparkSession
+    spark, unit = training.spark, training.label_unit
     # Few large blocks condense best, so spare cores share a block's trees instead of its rows.
     groups = max(1, spark.sparkContext.defaultParallelism // training.block_count)
 
@@ -267,7 +267,7 @@ def _count_cells(training: TrainingSet, routes: Broadcast, rules: GrowthRules) -
         for feature in range(bins.shape[1]):
             column = bins[:, feature].astype(np.intp)
             sums[:, feature] = [np.bincount(column, add, 1 << BIN_BITS) for add in (None, labels)]
-        return _packed_cells(sums.reshape(2, -1))
+        return _packed_cells(sums.reshape(2, -1), unit)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = Trees(*routes.value)
@@ -303,16 +303,23 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
 
 
-def _packed_cells(histogram: np.ndarray) -> bytes:
+def _packed_cells(histogram: np.ndarray, unit: float) -> bytes:
     """The cells that have rows. Their like bytes lie together, where they compress well."""
     places = np.flatnonzero(histogram[0])
     cells = np.empty(len(places), _CELL)
-    cells["place"], (cells["rows"], cells["total"]) = places, histogram[:, places]
+    cells["step"] = np.diff(places, prepend=0)
+    cells["rows"], cells["total"] = histogram[:, places] + _cell_offsets(unit)
     return cells.view(np.uint8).reshape(-1, _CELL.itemsize).T.tobytes()
 
 
-def _unpacked_cells(packed: pa.Buffer) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(_CELL.itemsize, -1).T.flatten().view(_CELL)
+def _unpacked_cells(packed: pa.Buffer, unit: float) -> tuple[np.ndarray, np.ndarray]:
+    cells = np.frombuffer(packed, np.uint8).reshape(_CELL.itemsize, -1).T.flatten().view(_CELL)
+    return np.cumsum(cells["step"]), np.stack([cells["rows"], cells["total"]]) - _cell_offsets(unit)
+
+
+def _cell_offsets(unit: float) -> np.ndarray:
+    """What makes the high bytes of counts and of multiples of ``unit`` alike, without rounding."""
+    return np.array([[2.0**52], [2.0**51 * unit]])
 
 
 def _unpacked(parts: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:

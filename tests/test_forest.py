@@ -139,6 +139,22 @@ def test_the_branches_of_many_trees_share_their_shuffled_rows(spark, monkeypatch
     assert 0 < moved < 4 * training.size * settings.num_parallel_tree
 
 
+@pytest.mark.parametrize("task_rows", [5_000, 30_000])
+def test_a_fit_stores_the_bins_of_its_rows_but_not_their_inputs(
+    spark, tmp_path, monkeypatch, task_rows
+):
+    features = list("abcdef")
+    drawn = [F.randn(10 * seed).alias(name) for seed, name in enumerate(features)]
+    rows = snapshot(spark.range(0, 30_000, 1, 2).select("id", *drawn).selectExpr("*", "a - b AS y"))
+    monkeypatch.setattr("accrue.runtime.shared_folder", lambda _: str(tmp_path))
+    forest = Forest.fit(TrainingSet.of(rows, "y", features, ["id"]), ONE_TREE, task_rows)
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 30_000 * 8 * len(features)
+    means = forest.predict(rows).groupBy("predicted_y").agg(F.avg("y")).collect()
+    assert len(means) == 2**ONE_TREE.max_tree_depth
+    np.testing.assert_allclose(*zip(*means), atol=1e-9)
+
+
 def test_scratch_space_does_not_grow_with_the_turns_of_a_trial(
     spark, training, tmp_path, monkeypatch
 ):
