@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from accrue.functions.literals import wall_clock
 from accrue.operators.versions import extract_versions, merge_versions, update_versions
-from accrue.runtime import TASK_ROWS, Store, keep, together
+from accrue.runtime import TASK_ROWS, Store, keep
 from accrue.sources.origins import fingerprint
 from accrue.sources.warehouse import Warehouse
 
@@ -82,13 +82,13 @@ def stored_source(
     What an earlier run stored is built on only if it began with the same extract and holds no
     later updates. Otherwise the table starts afresh.
     """
-    daily_rows = extract.groupBy("date").count()
-    origin, (most_rows,) = together(
-        warehouse.spark, lambda: fingerprint(extract), daily_rows.agg(F.max("count")).first
-    )
+    # The fingerprint's scan also counts the fullest day. That count only sizes the tasks.
+    seen, fullest_day = Observation(), F.expr("approx_top_k(date, 1)").alias("fullest_day")
+    origin = fingerprint(extract.observe(seen, fullest_day))
     noted, cutoff = warehouse.properties(name), received_before.isoformat()
     if noted.get("extract") != origin or noted["received_before"] > cutoff:
-        rows = extract_versions(_distinct_by_day(extract, keys, (most_rows or 0) // TASK_ROWS + 1))
+        most_rows = max((day["count"] for day in seen.get["fullest_day"]), default=0)
+        rows = extract_versions(_distinct_by_day(extract, keys, most_rows // TASK_ROWS + 1))
         start = {"extract": origin, "received_before": cutoff}
         warehouse.replace(name, rows, "date", start, is_gathered=True)
     elif noted["received_before"] < cutoff:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from accrue.functions.literals import day_is_among, wall_clock
@@ -48,11 +48,15 @@ def merge_metric_updates(table: UpsertTable, updates: DataFrame, batches: int) -
     Each batch notes with the table which one comes next. A later run over the same feed takes up
     there, so it does nothing if all batches are in.
     """
-    arrival = F.col("received_at")
-    first, last = updates.agg(F.min(arrival), F.max(arrival)).first()
+    # The fingerprint's scan also finds the span of the arrivals.
+    arrival, span = F.col("received_at"), Observation()
+    arrivals = updates.select("update_id", arrival).observe(
+        span, F.min(arrival).alias("first"), F.max(arrival).alias("last")
+    )
+    plan = f"{batches} batches of {fingerprint(arrivals)}"
+    first, last = span.get["first"], span.get["last"]
     if first is None:
         return
-    plan = f"{batches} batches of {fingerprint(updates.select('update_id', arrival))}"
     starts = [first + (last - first) * batch / batches for batch in range(batches)]
     noted = table.warehouse.properties(table.name)
     for batch in range(noted["next_batch"] if noted.get("plan") == plan else 0, batches):

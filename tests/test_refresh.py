@@ -15,6 +15,7 @@ from tests.support import (
     day,
     metric,
     moment,
+    rows_read,
     run_sql,
     stop_before_call,
     table,
@@ -43,6 +44,26 @@ def test_a_stopped_merge_resumes_with_the_next_batch(spark, tmp_path, monkeypatc
     assert {"missing date", "missing publisher_name"} <= set(set_aside.reason)
 
 
+def test_a_merge_learns_about_each_input_in_one_scan(spark, tmp_path):
+    extract = [metric(f"p{n}", -2) for n in range(30)]
+    feed = [update(n, metric("a", -1), moment(n)) for n in range(7)]
+    source_dir = write_sources(tmp_path, daily_metrics=extract, metric_updates=feed)
+    read = rows_read(spark, lambda: refresh.metric_updates_merge(spark, source_dir, batches=2))
+    # Besides, the extract is read to be stored, and the feed for each batch and its unkeyed rows.
+    assert len(extract) + len(feed) <= read <= 2 * len(extract) + 4 * len(feed)
+
+
+@pytest.mark.parametrize("extract", [[], [metric("a", -1, None)] * 2])
+@pytest.mark.parametrize("keys", [[], [(None, -1), ("a", None)], [("a", -1), (None, None)]])
+def test_a_merge_takes_empty_repeated_and_unkeyed_input(spark, tmp_path, extract, keys):
+    feed = [update(n, metric(*key), moment(0)) for n, key in enumerate(keys)]
+    source_dir = write_sources(tmp_path, daily_metrics=extract, metric_updates=feed * 2)
+    warehouse = Warehouse(spark)
+    merged = refresh.metric_updates_merge(spark, source_dir, warehouse.root)
+    assert_same_rows(merged, run_sql(sql_statements()["metric_updates_merge"], source_dir))
+    assert warehouse.read(refresh.UNKEYED_UPDATES).count() == sum(None in key for key in keys)
+
+
 def test_an_older_update_that_arrives_later_changes_nothing(spark, tmp_path):
     newer = update(1, metric("a", -1, revenue=None), moment(2))
     source_dir = write_sources(tmp_path, daily_metrics=[metric("a", -1)], metric_updates=[newer])

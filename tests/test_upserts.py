@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from accrue.operators import upserts
 from accrue.operators.upserts import MOST_PARTS_OF_A_DAY, stored_source
 from accrue.operators.versions import apply_updates, update_versions
 from accrue.sources.schemas import METRIC_UPDATES, PUBLISHER_DAY
 from accrue.sources.tables import read_metrics, read_table
 from accrue.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, metric, moment, update, write_sources
+from tests.support import assert_same_rows, day, metric, moment, update, write_sources
 
 
 def test_many_small_batches_give_the_same_table_and_write_few_rows(spark, tmp_path):
@@ -44,3 +45,13 @@ def test_the_first_load_takes_one_shuffle(spark, odd_dir, monkeypatch, capsys):
     monkeypatch.setattr(Warehouse, "replace", explain_and_write)
     stored_source(Warehouse(spark), "t", read_metrics(spark, odd_dir), PUBLISHER_DAY)
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_the_first_load_spreads_a_large_day_over_tasks(
+    spark, tmp_path, monkeypatch, like_a_cluster
+):
+    monkeypatch.setattr(upserts, "TASK_ROWS", 10)
+    extract = [metric("a", -2), *(metric(f"p{n}", -1) for n in range(100))]
+    metrics = read_metrics(spark, write_sources(tmp_path, daily_metrics=extract))
+    stored = stored_source(Warehouse(spark), "t", metrics, PUBLISHER_DAY).read([day(-1)])
+    assert stored.count() == 100 and len(stored.inputFiles()) > 1
