Shuffle the history of direct_formula_report once

Symptom: direct_formula_report shuffled about four times the bytes that it read.
Evidence: On 0.05 GB it shuffled 221 MB: metrics (102) and proceeds (53) by publisher and day, with the name on every row, then the joined rows again by publisher for the window (66).
Fix: Gather metrics and proceeds by publisher, so that one shuffle serves dropping copies, the window and all lookups. Proceeds are scanned in two halves, because gathering them whole took more memory per task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 392 -> 376 s, shuffle 2.28 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.35 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 607 -> 338 MB; at 6 GB of input CPU 1427 -> 1252 s, shuffle 14.65 -> 3.38 GB, spill 0.09 -> 0.00 GB, read 1.67 -> 2.08 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 872 -> 422 MB; with hot keys, at 1 GB of input CPU 356 -> 333 s, shuffle 2.28 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.35 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 607 -> 338 MB.

@@ -6,11 +6,13 @@ Spark drops copies within each task before the shuffle, so a flood of copies mak
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accrue.functions.measures import audience_share, retained_revenue, unit_rate
-from accrue.operators.series import by_series
+from accrue.operators.series import by_series, one_per_day
 from accrue.periods import ALL_DAYS, Period, RunCalendar
 from accrue.sources.schemas import AGE_COLUMNS, MATURE_AGE_COLUMNS, PUBLISHER, PUBLISHER_DAY
 
@@ -66,11 +68,21 @@ def with_measures(metrics: DataFrame) -> DataFrame:
 
 
 def publisher_days(
-    metrics: DataFrame, period: Period = ALL_DAYS, where: Column | None = None
+    metrics: DataFrame,
+    period: Period = ALL_DAYS,
+    where: Column | None = None,
+    series_columns: Sequence[str | Column] = (),
 ) -> DataFrame:
-    """One row per publisher-day of ``period`` that meets ``where``, with the derived measures."""
+    """One row per publisher-day of ``period`` that meets ``where``, with the derived measures.
+
+    Given ``series_columns``, the rows hold only these and their keys, and are partitioned by
+    publisher. The shuffle that drops copies then serves windows and lookups by publisher too.
+    """
     wanted = period.holds() if where is None else period.holds() & where
-    return with_measures(metrics.where(wanted)).dropDuplicates(PUBLISHER_DAY)
+    days = with_measures(metrics.where(wanted))
+    if series_columns:
+        return one_per_day(days.select(*PUBLISHER_DAY, *series_columns))
+    return days.dropDuplicates(PUBLISHER_DAY)
 
 
 def tvv_points(metrics: DataFrame, period: Period) -> DataFrame:

@@ -71,14 +71,16 @@ def by_series(rows: DataFrame, series: Series = TVV) -> DataFrame:
 
 
 def one_per_day(rows: DataFrame, series: Series = TVV) -> DataFrame:
-    """One of the rows of each series and day, partitioned by series. Dates must not be null.
+    """One of the rows of each series and day, partitioned by series. Null counts as one day.
 
     A series travels as one record with one copy of its key, and no task keeps a hash table of all
     its days. Spark cannot prune or filter that record, so select columns and days beforehand.
     """
     others = [name for name in rows.columns if name not in (*series.keys, "date")]
     in_order, days = F.sort_array(F.collect_set(F.struct("date", *others))), F.col("_days")
-    firsts = F.filter(days, lambda day, at: ~day.date.eqNullSafe(F.get(days, at - 1).date))
+    firsts = F.filter(
+        days, lambda day, at: (at == 0) | ~day.date.eqNullSafe(F.get(days, at - 1).date)
+    )
     folded = rows.groupBy(*series.keys).agg(in_order.alias("_days"))
     return folded.select(*series.keys, firsts.alias("_days")).select(
         *series.keys, F.inline_outer("_days")

@@ -31,7 +31,7 @@ SHUFFLES = {
     "estimate_replay": 3,
     "enriched_actuals": 4,
     "proceeds_reconciliation": 4,
-    "direct_formula_report": 5,
+    "direct_formula_report": 4,
 }
 
 
@@ -77,6 +77,12 @@ def test_only_exchange_rates_are_broadcast_regardless_of_size(plan_of):
     assert "cad#" in broadcast
 
 
+def test_the_formula_report_sorts_its_days_only_for_the_window(spark, sample_dir, capsys):
+    jobs()["direct_formula_report"](spark, sample_dir).explain()
+    after_window, _ = capsys.readouterr().out.split("Window [")
+    assert "SortMergeJoin" in after_window and not re.search(r"\bSort\b|Exchange", after_window)
+
+
 def test_history_loses_its_copies_without_a_hash_table_of_all_days(spark, tmp_path, capsys):
     days = [("a", -6), ("a", -5), ("b", -5)]
     source_dir = write_sources(tmp_path, daily_metrics=[metric(*one) for one in 3 * days])
