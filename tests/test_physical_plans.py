@@ -29,7 +29,7 @@ SHUFFLES = {
     "revenue_completion_curve": 3,
     "lookup_coverage": 3,
     "estimate_replay": 3,
-    "enriched_actuals": 4,
+    "enriched_actuals": 3,
     "proceeds_reconciliation": 4,
     "direct_formula_report": 4,
 }
